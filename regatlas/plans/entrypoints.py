@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
-from regatlas.operators import locations, marts
+from regatlas.operators import geo_checks, locations, marts, profiles, trends
 from regatlas.plans import pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
@@ -208,3 +208,130 @@ def dedupe_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.geojson_features(registry.read_geocodes(spark, data_dir))
 
+
+
+# --- trends and breakdowns ----------------------------------------------------
+
+def labeled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.labeled_registrations(_reg(spark, data_dir))
+
+
+def expiries_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.expiries_per_month(_reg(spark, data_dir))
+
+
+def expiring_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.expiring_by_manufacturer(_reg(spark, data_dir))
+
+
+def valid_registrations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.valid_registrations_by_country(_reg(spark, data_dir))
+
+
+def registrations_per_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.registrations_per_year_by_category(_reg(spark, data_dir))
+
+
+def manufacturer_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.manufacturer_share_by_origin(_reg(spark, data_dir))
+
+
+def registrations_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.registrations_growth_by_year(_reg(spark, data_dir))
+
+
+def cumulative_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cumulative_registrations(_reg(spark, data_dir))
+
+
+def dosage_form_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.dosage_form_by_category(_reg(spark, data_dir))
+
+
+def top_manufacturers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.top_manufacturers_by_year(_reg(spark, data_dir))
+
+
+def registrations_per_year_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-year counts kept up to date from records loaded since the previous refresh."""
+    return pipeline.yearly_counts_incremental(spark, data_dir, store_for(spark, data_dir, "incremental"))
+
+
+# --- data quality --------------------------------------------------------------
+
+def _raw(spark, data_dir):
+    return registry.raw_registrations(spark, data_dir)
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.column_null_profile(_raw(spark, data_dir))
+
+
+def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.date_anomalies(_raw(spark, data_dir))
+
+
+def manufacturer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.manufacturer_name_variants(_raw(spark, data_dir))
+
+
+def manufacturer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.manufacturer_sites(_raw(spark, data_dir))
+
+
+def duplicate_registration_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duplicate_registration_numbers(_raw(spark, data_dir))
+
+
+def current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.current_registrations(_raw(spark, data_dir))
+
+
+def distinct_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.distinct_registrations(_raw(spark, data_dir))
+
+
+def ingredient_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.ingredient_frequency(_raw(spark, data_dir))
+
+
+# --- geocode checks and map aggregates ------------------------------------------
+
+def geocode_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.geocode_coverage_by_country(_reg(spark, data_dir), registry.read_geocodes(spark, data_dir))
+
+
+def sites_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.sites_per_country(registry.read_geocodes(spark, data_dir))
+
+
+def production_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.production_grid_density(_reg(spark, data_dir), registry.read_geocodes(spark, data_dir))
+
+
+def registrations_per_place_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.registrations_per_place_suffix(_reg(spark, data_dir))
+
+
+def geocode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.geocode_conflicts(registry.read_geocodes(spark, data_dir))
+
+
+def geocode_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.geocode_distance_outliers(registry.read_geocodes(spark, data_dir),
+                                                registry.read_table(spark, data_dir, registry.LOCALITIES))
+
+
+def stale_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    addresses = registry.read_addresses(spark, data_dir)
+    resolved = geo.resolve_addresses(addresses, geo.candidates(addresses), _places(spark, data_dir))
+    return geo_checks.stale_geocodes(registry.read_geocodes(spark, data_dir), resolved)
+
+
+def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.nearest_locality(registry.read_geocodes(spark, data_dir),
+                                       registry.read_table(spark, data_dir, registry.LOCALITIES))
+
+
+def unresolved_backlog_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo_checks.unresolved_backlog_by_impact(pending_addresses(spark, data_dir), _reg(spark, data_dir))
