@@ -47,39 +47,39 @@ def load_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the eight marts, each written as a table --------------------------------
 
-def total_registrations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "total_registrations", marts.total_registrations(_reg(spark, data_dir)))
 
 
-def valid_registrations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "valid_registrations", marts.valid_registrations(_reg(spark, data_dir)))
 
 
-def expired_registrations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def expired_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "expired_registrations",
                     marts.expired_registrations(_reg(spark, data_dir)))
 
 
-def expiring_registrations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiring_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "expiring_registrations",
                     marts.expiring_registrations(_reg(spark, data_dir)))
 
 
-def registrations_per_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def registrations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "registrations_per_year",
                     marts.registrations_per_year(_reg(spark, data_dir)))
 
 
-def top_manufacturers_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "top_manufacturers", marts.top_manufacturers(_reg(spark, data_dir)))
 
 
-def category_by_origin_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _publish(spark, data_dir, "category_by_origin", marts.category_by_origin(_reg(spark, data_dir)))
     return out.orderBy("category_code", "manufacturing_origin")
 
 
-def production_locations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     geocodes = registry.read_geocodes(spark, data_dir)
     return _publish(spark, data_dir, "production_locations",
                     locations.production_locations(_reg(spark, data_dir), geocodes))
