@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from regatlas.functions.geo import EARTH_RADIUS_KM, haversine_km
 from regatlas.functions.numbers import usable
-from regatlas.functions.text import (address_key, address_parts, address_suffixes, is_blank,
-                                     strip_white_space)
+from regatlas.functions.text import address_key, address_parts, address_suffixes, strip_white_space
 from regatlas.operators.locations import dedupe_geocodes, usable_geocodes
 
 # Largest locality list shipped whole to every task for the nearest-locality search.
@@ -184,12 +183,3 @@ def unresolved_backlog_by_impact(pending: DataFrame, reg: DataFrame) -> DataFram
                     F.coalesce("registrations", F.lit(0)).cast("bigint").alias("registrations"))
             .orderBy(F.desc("registrations"), "address_id"))
 
-
-def manufacturer_address_links(reg: DataFrame) -> DataFrame:
-    """Distinct (manufacturer, address key) links; blank keys link nothing."""
-    key = address_key(F.col("site_address"))
-    return (reg.where(F.col("manufacturer").isNotNull() & F.col("site_address").isNotNull())
-            .select("manufacturer", key.alias("address_key"))
-            .where(~is_blank(F.col("address_key")))
-            .distinct())
-

@@ -10,16 +10,17 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
-from regatlas.operators import geo_checks, locations, marts, profiles, trends
+from regatlas.operators import approx, entities, geo_checks, locations, marts, ml, profiles, trends
 from regatlas.plans import pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
-from regatlas.session import warehouse_root
+from regatlas.session import scratch_path, warehouse_root
 
 
 def store_for(spark: SparkSession, data_dir: str, area: str = "tables") -> TableStore:
@@ -335,3 +336,52 @@ def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_backlog_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo_checks.unresolved_backlog_by_impact(pending_addresses(spark, data_dir), _reg(spark, data_dir))
+
+
+# --- identity, sampling, approximate and learned reports -------------------------
+
+def manufacturer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.manufacturer_clusters(_reg(spark, data_dir))
+
+
+def manufacturer_entity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.manufacturer_entity_matching(_reg(spark, data_dir))
+
+
+def geocode_rounds_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-by-round geocoding statistics; rounds are persisted in a fresh work area."""
+    work = TableStore(spark, scratch_path(spark, "geocode-rounds"))
+    return pipeline.geocode_rounds(registry.read_addresses(spark, data_dir), _places(spark, data_dir), work)
+
+
+def approx_distinct_manufacturers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_manufacturers_per_year(_reg(spark, data_dir))
+
+
+def approx_validity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_validity_quantiles(_reg(spark, data_dir))
+
+
+def approx_top_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_ingredients(_raw(spark, data_dir))
+
+
+def sampled_registration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_registration_audit(_reg(spark, data_dir))
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on records loaded before the cutoff, save the model, predict the later records."""
+    raw = _raw(spark, data_dir)
+    model = ml.train_category_model(raw)
+    path = store_for(spark, data_dir, "models").next_path("category_classifier")
+    model.write().save(path)
+    return ml.predict_categories(PipelineModel.load(path), raw)
+
+
+def site_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.site_clusters(registry.read_geocodes(spark, data_dir))
+
+
+def registration_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.volume_forecast(ml.monthly_issue_counts(_reg(spark, data_dir)))

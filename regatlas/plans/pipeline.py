@@ -147,3 +147,41 @@ def yearly_counts_incremental(spark: SparkSession, source_dir: str, store: Table
                           marts.registrations_per_year(reg.where(F.col("loaded_at") < bound)))
     update = marts.registrations_per_year(reg.where(F.col("loaded_at") >= bound))
     return store.replace("registrations_per_year", merge_yearly_counts(state, update))
+
+
+def geocode_rounds(addresses: DataFrame, places: DataFrame, work: TableStore) -> DataFrame:
+    """Geocode in rounds by fallback level and report each round's work.
+
+    Round r looks up the priority-r candidate of every address that has one
+    and no hit in an earlier round.  Each round's lookups are written to
+    ``work`` before the next round starts; a rerun with the same ``work``
+    store skips finished rounds.  Returns (round, looked_up, resolved,
+    distinct_places) for rounds 0 to the largest priority.
+    """
+    spark = addresses.sparkSession
+    cands = geo.candidates(addresses).select("address_id", "priority", "place")
+    top = cands.agg(F.max("priority")).first()[0]
+    known = places.select("place", F.lit(True).alias("hit")).distinct()
+    rounds = []
+    for r in range(0 if top is None else top + 1):
+        name = f"round_{r:04d}"
+        done = work.read(name)
+        if done is None:
+            todo = cands.where(F.col("priority") == r)
+            for earlier in rounds:
+                todo = todo.join(earlier.where(F.col("hit")).select("address_id"), "address_id", "left_anti")
+            looked = (todo.join(known, "place", "left")
+                      .select("address_id", "place", F.coalesce("hit", F.lit(False)).alias("hit")))
+            done = work.replace(name, looked)
+        rounds.append(done)
+    if not rounds:
+        return spark.createDataFrame([], "round int, looked_up bigint, resolved bigint, distinct_places bigint")
+    stats = [df.agg(F.lit(r).cast("int").alias("round"),
+                    F.count(F.lit(1)).cast("bigint").alias("looked_up"),
+                    F.count(F.when(F.col("hit"), 1)).cast("bigint").alias("resolved"),
+                    F.countDistinct("place").cast("bigint").alias("distinct_places"))
+             for r, df in enumerate(rounds)]
+    out = stats[0]
+    for s in stats[1:]:
+        out = out.unionByName(s)
+    return out

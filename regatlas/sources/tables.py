@@ -58,10 +58,14 @@ class TableStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new complete version of ``name`` and return it read back."""
+    def next_path(self, name: str) -> str:
+        """Folder for the next version of ``name`` (for writers other than DataFrames, e.g. models)."""
         folders = self._version_folders(name)
         version = (folders[-1][0] + 1) if folders else 1
-        path = f"{self.table_dir(name)}/v{version:06d}"
+        return f"{self.table_dir(name)}/v{version:06d}"
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new complete version of ``name`` and return it read back."""
+        path = self.next_path(name)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
