@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space characters (as str.isspace sees them, minus U+001C-U+001F).
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# White_Space plus the four separator controls U+001C-U+001F, which str.strip also removes.
-STRIP_CHARS = WHITE_SPACE + "\x1c-\x1f"
 
-_STRIP_PATTERN = f"^[{STRIP_CHARS}]+|[{STRIP_CHARS}]+\\z"
-_WS_STRIP_PATTERN = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\\z"
+# The same set spelled out character by character, for trimming without a regular expression,
+# and with the four separator controls U+001C-U+001F added, which Python's str.strip also removes.
+WHITE_SPACE_SET = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + \
+    "\u2028\u2029\u202f\u205f\u3000"
+STRIP_SET = WHITE_SPACE_SET + "\x1c\x1d\x1e\x1f"
 
 
 def strip_text(col: Column) -> Column:
     """Remove White_Space and U+001C-U+001F at both ends."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(STRIP_SET))
 
 
 def strip_white_space(col: Column) -> Column:
     """Remove Unicode White_Space at both ends."""
-    return F.regexp_replace(col, _WS_STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(WHITE_SPACE_SET))
 
 
 def address_parts(address: Column) -> Column:
@@ -52,4 +53,4 @@ def name_key(name: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for a string holding nothing but White_Space and commas (empty included)."""
-    return F.regexp_replace(col, f"[{WHITE_SPACE},]", "") == F.lit("")
+    return F.btrim(col, F.lit(WHITE_SPACE_SET + ",")) == F.lit("")
