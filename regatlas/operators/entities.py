@@ -92,18 +92,20 @@ def manufacturer_entity_matching(reg: DataFrame, bands: int = 12, rows_per_band:
              .groupBy(F.col("manufacturer").alias("node"))
              .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"))
              .withColumn("canonical_name", canonical_name(F.col("node"))))
-    grams = _shingles(F.col("canonical_name"))
+    # Each trigram is hashed once; the signature's values re-hash those longs with one seed each.
+    hashed = (names.where(F.length("canonical_name") > 0)
+              .select("node", "canonical_name",
+                      F.transform(_shingles(F.col("canonical_name")), lambda g: F.xxhash64(g)).alias("_h")))
 
     def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform(grams, lambda g: F.xxhash64(g, F.lit(seed))))
-
-    sig = F.array(*[min_hash(seed) for seed in range(bands * rows_per_band)])
-    band_keys = F.array(*[
-        F.concat_ws(":", F.lit(b), F.xxhash64(F.slice(sig, b * rows_per_band + 1, rows_per_band)).cast("string"))
-        for b in range(bands)])
-    usable = names.where(F.length("canonical_name") > 0)
-    links = (usable.select("node", F.explode(F.array_union(
-        band_keys, F.array(F.concat(F.lit("name:"), F.col("canonical_name"))))).alias("key")))
+        return F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, F.lit(seed))))
+
+    signed = hashed.select("node", "canonical_name",
+                           F.array(*[min_hash(seed) for seed in range(bands * rows_per_band)]).alias("_sig"))
+    band_keys = [F.concat_ws(":", F.lit(b), F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band))
+                             .cast("string")) for b in range(bands)]
+    links = signed.select("node", F.explode(F.array(
+        *band_keys, F.concat(F.lit("name:"), F.col("canonical_name")))).alias("key"))
     labels = connected_components(names.select("node"), links)
     entities = _with_sizes(labels, "manufacturer", "entity", "entity_size")
     return (entities.join(names.select(F.col("node").alias("manufacturer"), "canonical_name", "registrations"),

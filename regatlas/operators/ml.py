@@ -36,7 +36,15 @@ def product_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", F.concat_ws(" ", *[tagged(c) for c in TEXT_COLUMNS]))
 
 
-def category_pipeline(features: int = 1 << 18, iterations: int = 25) -> Pipeline:
+def spread_out(df: DataFrame) -> DataFrame:
+    """Repartition a training set read from few input splits, so every core works each iteration."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def category_pipeline(features: int = 1 << 16, iterations: int = 15) -> Pipeline:
     """Tokens of the product text, hashed term counts, multinomial logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=" +"),
@@ -54,7 +62,7 @@ def train_category_model(raw: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) ->
     train = (product_text(raw.where((F.col("loaded_at") < bound) & F.col("phanloaithuocenum").between(lo, hi)))
              .withColumn("_label", (F.col("phanloaithuocenum") - lo).cast("double"))
              .select("_text", "_label"))
-    return category_pipeline().fit(train)
+    return category_pipeline().fit(spread_out(train))
 
 
 def predict_categories(model: PipelineModel, raw: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
