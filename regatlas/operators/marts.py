@@ -86,13 +86,13 @@ def total_registrations(reg: DataFrame) -> DataFrame:
 
 
 def valid_registrations(reg: DataFrame, as_of=REPORTING_DATE) -> DataFrame:
-    """One row: records whose expiry is strictly after midnight of ``as_of``."""
-    return reg.agg(F.count(F.when(valid_filter(F.col("expires_at"), as_of), 1))
-                   .cast("bigint").alias("valid_count"))
+    """One row: records whose expiry is strictly after midnight of ``as_of``.
 
-
-def with_registrant_origin(reg: DataFrame) -> DataFrame:
-    return reg.withColumn("registrant_origin", registrant_origin(F.col("registrant_country")))
+    Filtering before the global count lets the date bound reach the Parquet
+    scan; a global aggregate still yields one row (0) on no input.
+    """
+    return (reg.where(valid_filter(F.col("expires_at"), as_of))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("valid_count")))
 
 
 def registrations_per_year(reg: DataFrame) -> DataFrame:
