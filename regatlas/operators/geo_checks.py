@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from regatlas.functions.geo import EARTH_RADIUS_KM, haversine_km
 from regatlas.functions.numbers import usable
 from regatlas.functions.text import address_key, address_parts, address_suffixes, strip_white_space
 from regatlas.operators.locations import dedupe_geocodes, usable_geocodes
+from regatlas.session import checkpoint_root
 
 # Largest locality list shipped whole to every task for the nearest-locality search.
 MAX_BROADCAST_LOCALITIES = 200_000
@@ -133,11 +136,12 @@ def nearest_locality(geocodes: DataFrame, localities: DataFrame,
     The locality list is a bounded reference table: its size is checked, then
     it is shipped once to every task and each Arrow batch of geocodes is
     matched with vectorised haversine distances, so no pairs are materialised
-    as rows and geocodes never move between executors.
+    as rows and geocodes never move between executors.  A list above
+    ``max_localities`` rows is searched with :func:`nearest_locality_by_grid`.
     """
     n = localities.count()
     if n > max_localities:
-        raise ValueError(f"locality list has {n} rows, above the {max_localities} shipped to each task")
+        return nearest_locality_by_grid(geocodes, localities)
     if n == 0:
         return geocodes.sparkSession.createDataFrame(
             [], "address_id bigint, place string, level string, distance_km double")
@@ -173,6 +177,72 @@ def nearest_locality(geocodes: DataFrame, localities: DataFrame,
     return points.mapInPandas(match, "address_id bigint, place string, level string, distance_km double")
 
 
+_FAR = 1.0e9
+
+
+def _ring(r: int) -> list[tuple[int, int]]:
+    """Grid offsets at Chebyshev distance exactly ``r``."""
+    if r == 0:
+        return [(0, 0)]
+    return [(di, dj) for di in range(-r, r + 1) for dj in range(-r, r + 1) if max(abs(di), abs(dj)) == r]
+
+
+def nearest_locality_by_grid(geocodes: DataFrame, localities: DataFrame, cell: float = 1.0,
+                             radius: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Exact nearest locality for locality lists too large to ship to every task.
+
+    Localities are bucketed into ``cell``-degree grid cells.  Round r joins
+    every still-open geocode with the localities of the cells at ring distance
+    r around its own cell (an equi-join on the cell), and keeps the closest so
+    far.  A geocode is settled once its best distance is below a lower bound
+    on the distance to anything outside the searched block: the latitude
+    distance to the block's north and south edges, and the distance to the
+    meridians bounding it east and west.  Each round is checkpointed.
+    """
+    spark = geocodes.sparkSession
+    checkpoint_root(spark)
+    lat_cells, lon_cells = int(math.ceil(180 / cell)), int(math.ceil(360 / cell))
+    low_row, high_row = int(math.floor(-90 / cell)), int(math.floor(90 / cell))
+    points = (geocodes.where(usable(F.col("latitude"), F.col("longitude")))
+              .select("address_id", "latitude", "longitude",
+                      F.floor(F.col("latitude") / cell).cast("int").alias("_pi"),
+                      F.floor(F.col("longitude") / cell).cast("int").alias("_pj"))
+              .checkpoint())
+    places = localities.select("place", "level", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon"),
+                               F.floor(F.col("latitude") / cell).cast("int").alias("_ci"),
+                               F.pmod(F.floor(F.col("longitude") / cell).cast("int"), F.lit(lon_cells)).alias("_cj"))
+    best = spark.createDataFrame([], "address_id bigint, best struct<d:double,place:string,level:string>")
+    open_points = points
+    lat_r = F.radians("latitude")
+    for r in range(0, max(lat_cells, lon_cells) + 1):
+        offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in _ring(r)])
+        cells = (open_points.select("address_id", "latitude", "longitude", "_pi", "_pj",
+                                    F.explode(offsets).alias("_o"))
+                 .select("address_id", "latitude", "longitude", (F.col("_pi") + F.col("_o.di")).alias("_ci"),
+                         F.pmod(F.col("_pj") + F.col("_o.dj"), F.lit(lon_cells)).alias("_cj")))
+        hits = (cells.join(places, ["_ci", "_cj"])
+                .select("address_id", F.struct(
+                    haversine_km(F.col("latitude"), F.col("longitude"), F.col("_llat"), F.col("_llon"), radius)
+                    .alias("d"), "place", "level").alias("best")))
+        best = best.unionByName(hits).groupBy("address_id").agg(F.min("best").alias("best")).checkpoint()
+        lat_lo, lat_hi = (F.col("_pi") - r) * cell, (F.col("_pi") + r + 1) * cell
+        south = F.when(F.col("_pi") - r <= low_row, F.lit(_FAR)).otherwise(
+            F.lit(radius) * F.radians(F.col("latitude") - lat_lo))
+        north = F.when(F.col("_pi") + r >= high_row, F.lit(_FAR)).otherwise(
+            F.lit(radius) * F.radians(lat_hi - F.col("latitude")))
+        gap = F.radians(F.least(F.col("longitude") - (F.col("_pj") - r) * cell,
+                                (F.col("_pj") + r + 1) * cell - F.col("longitude")))
+        side = (F.when(F.lit((2 * r + 1) * cell >= 360), F.lit(_FAR))
+                .when(gap < F.lit(math.pi / 2), F.lit(radius) * F.asin(F.sin(gap) * F.cos(lat_r)))
+                .otherwise(F.lit(radius) * (F.lit(math.pi / 2) - F.abs(lat_r))))
+        bounds = open_points.select("address_id", F.least(south, north, side).alias("_bound"))
+        settled = best.join(bounds, "address_id").where(F.col("best.d") < F.col("_bound")).select("address_id")
+        open_points = open_points.join(settled, "address_id", "left_anti").checkpoint()
+        if open_points.limit(1).count() == 0:
+            break
+    return best.select("address_id", "best.place", "best.level", F.col("best.d").alias("distance_km"))
+
+
 def unresolved_backlog_by_impact(pending: DataFrame, reg: DataFrame) -> DataFrame:
     """Pending addresses with the number of registrations naming their exact pair, most first."""
     counts = (reg.where(F.col("site_address").isNotNull() & F.col("site_country").isNotNull())

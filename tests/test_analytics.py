@@ -48,11 +48,11 @@ def test_manufacturer_clusters_match_union_find(spark, request, folder):
         "SELECT DISTINCT tencongtysanxuat FROM pharmaceutical_data WHERE tencongtysanxuat IS NOT NULL").fetchall()]
     rows = con.execute("SELECT tencongtysanxuat, diachisanxuat FROM pharmaceutical_data "
                        "WHERE tencongtysanxuat IS NOT NULL AND diachisanxuat IS NOT NULL").fetchall()
-    blank = set(" \t\n\r\x0b\x0c\x85\xa0     　,") | {chr(c) for c in range(0x2000, 0x200b)}
     links = set()
     for name, address in rows:
         key = address.lower().strip(" ")
-        if any(ch not in blank for ch in key):
+        # Unicode White_Space is str.isspace() without the separators U+001C-U+001F.
+        if any(not ((ch.isspace() and ch not in "\x1c\x1d\x1e\x1f") or ch == ",") for ch in key):
             links.add((name, key))
     # Python's lower() and Spark's lower() agree on these texts; keys only group rows.
     expected = _union_find(nodes, sorted(links))
@@ -213,3 +213,14 @@ def test_volume_forecast_beats_flat_history_on_held_out_year(spark):
     err = sum(abs(fc[k] - v) for k, v in held.items())
     flat_err = sum(abs(flat[k[0]] - v) for k, v in held.items())
     assert err <= 1.5 * flat_err
+
+
+def test_grid_search_finds_the_same_nearest_locality(spark, sf_small):
+    from regatlas.operators import geo_checks
+    geocodes = registry.read_geocodes(spark, sf_small)
+    localities = registry.read_table(spark, sf_small, registry.LOCALITIES)
+    shipped = {r["address_id"]: (r["place"], round(r["distance_km"], 6))
+               for r in geo_checks.nearest_locality(geocodes, localities).collect()}
+    grid = {r["address_id"]: (r["place"], round(r["distance_km"], 6))
+            for r in geo_checks.nearest_locality_by_grid(geocodes, localities, cell=2.0).collect()}
+    assert grid == shipped
