@@ -112,3 +112,29 @@ def merge_yearly_counts(state: DataFrame, update: DataFrame) -> DataFrame:
     keys = ["year", "registrant_origin"]
     return (state.unionByName(update)
             .groupBy(*keys).agg(F.sum("registration_count").cast("bigint").alias("registration_count")))
+
+
+def renewal_gaps(reg: DataFrame) -> DataFrame:
+    """Per registration number, the gap in days between each validity period's end and the next issue.
+
+    Exact reloads are collapsed first, so a number's rows are its distinct
+    (issue, expiry) periods, a handful per number however often it was loaded.
+    A negative gap is a renewal before expiry; the last period has no next one.
+    """
+    periods = (reg.where(F.col("registration_no").isNotNull() & F.col("issued_at").isNotNull())
+               .select("registration_no", "issued_at", "expires_at").distinct())
+    order = Window.partitionBy("registration_no").orderBy("issued_at", F.asc_nulls_last("expires_at"))
+    nxt = F.lead("issued_at").over(order)
+    return (periods.withColumn("next_issued_at", nxt)
+            .withColumn("gap_days", F.expr("timestampdiff(MICROSECOND, expires_at, next_issued_at)")
+                        / F.lit(86_400_000_000.0))
+            .select("registration_no", "issued_at", "expires_at", "next_issued_at", "gap_days"))
+
+
+def registrant_manufacturer_links(reg: DataFrame) -> DataFrame:
+    """Registrant companies and the manufacturers whose products they register, with counts."""
+    return (reg.where(F.col("congtydangky").isNotNull() & F.col("manufacturer").isNotNull())
+            .groupBy(F.col("congtydangky").alias("registrant"), "manufacturer")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"),
+                 F.min("issued_at").alias("first_issued"), F.max("issued_at").alias("last_issued"))
+            .withColumn("same_company", F.col("registrant") == F.col("manufacturer")))

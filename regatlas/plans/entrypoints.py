@@ -385,3 +385,11 @@ def site_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.volume_forecast(ml.monthly_issue_counts(_reg(spark, data_dir)))
+
+
+def renewal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.renewal_gaps(_reg(spark, data_dir))
+
+
+def registrant_manufacturer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.registrant_manufacturer_links(_reg(spark, data_dir))
