@@ -3,9 +3,9 @@
 An address is looked up by falling back from the full address to ever shorter
 suffixes of its comma-separated parts and finally to its country.  Instead of
 one remote call per row, every candidate place of every address becomes a row,
-distinct places are looked up once with an equi-join against the place lists,
-and the first hit per address is an aggregation.  The retry policy of a flaky
-lookup service is reproduced the same way, from a table of faulty calls.
+candidates are equi-joined with the place lists, and the first hit per address
+is an aggregation.  The retry policy of a flaky lookup service is reproduced
+the same way, from a table of faulty calls.
 """
 
 from __future__ import annotations
@@ -84,12 +84,13 @@ def lookup_places(cands: DataFrame, places: DataFrame) -> DataFrame:
 def resolve_addresses(addresses: DataFrame, cands: DataFrame, places: DataFrame) -> DataFrame:
     """Per dimension row, the lowest-priority candidate that the place lists know.
 
-    Candidates are first reduced to distinct places, so a place shared by many
-    addresses (a country, a province) is looked up once; the first hit per
-    address is a ``min`` over (priority, ...) that aggregates partially before
-    its shuffle.  Addresses without a hit keep null place and coordinates.
+    Candidates are equi-joined with the place lists (one row per place, so a
+    hit never multiplies rows; a place shared by very many addresses is a
+    skewed key that adaptive execution splits).  The first hit per address is
+    a ``min`` over (priority, ...) that aggregates partially before its
+    shuffle.  Addresses without a hit keep null place and coordinates.
     """
-    hits = (cands.join(lookup_places(cands, places).where(F.col("latitude").isNotNull()), "place")
+    hits = (cands.join(places.select("place", "latitude", "longitude"), "place")
             .groupBy("address_id")
             .agg(F.min(F.struct("priority", "place", "latitude", "longitude", "is_country")).alias("h")))
     return (addresses.select(F.col("id").alias("address_id"))

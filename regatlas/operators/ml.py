@@ -44,7 +44,7 @@ def spread_out(df: DataFrame) -> DataFrame:
     return df
 
 
-def category_pipeline(features: int = 1 << 16, iterations: int = 15) -> Pipeline:
+def category_pipeline(features: int = 1 << 16, iterations: int = 10) -> Pipeline:
     """Tokens of the product text, hashed term counts, multinomial logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=" +"),
