@@ -248,3 +248,15 @@ def test_geocode_batch_is_bounded_and_ordered(spark, reg, places):
     written, table = pipeline.geocode_backlog(dim, empty, places, batch_size=2)
     assert sorted(r["address_id"] for r in written.collect()) == [2]
     assert table.count() == 1
+
+
+def test_sources_by_name(spark, sf_small):
+    from regatlas.sources import connectors
+    raw = connectors.read_source(spark, f"parquet:{sf_small}/pharmaceutical_data.parquet")
+    assert raw.count() == spark.read.parquet(f"{sf_small}/pharmaceutical_data.parquet").count()
+    small = marts.registrations_per_year(to_working_names(raw))
+    connectors.write_target(small, "table:registrations_per_year_copy")
+    back = connectors.read_source(spark, "table:registrations_per_year_copy")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, small.collect()))
+    with pytest.raises(ValueError):
+        connectors.read_source(spark, "jdbc:derby:memory:x")
