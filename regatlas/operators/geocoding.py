@@ -184,3 +184,41 @@ def lookup_with_retries(addresses: DataFrame, cands: DataFrame, places: DataFram
             .select("address_id", F.coalesce(used, F.lit(0)).cast("int").alias("calls"),
                     F.col("h.place").alias("place"), F.col("h.priority").cast("int").alias("priority"),
                     F.col("h.latitude").alias("latitude"), F.col("h.longitude").alias("longitude")))
+
+
+SERVICE_SCHEMA = "place string, is_country boolean, latitude double, longitude double, calls int"
+
+
+def service_lookup(places: DataFrame, resolver, partitions: int = 2) -> DataFrame:
+    """Look up (place, is_country) rows with a caller's geocoding function, under the retry policy.
+
+    ``resolver(place)`` returns ``(latitude, longitude)``, or None for an empty
+    answer, and raises ``TimeoutError`` on a timeout; any other exception is an
+    error.  A suffix gets a second attempt after a timeout or an empty answer
+    and is abandoned after an error; a country gets one attempt.  Failures are
+    misses, never job failures.  ``partitions`` bounds how many lookups run at
+    once, which is what a rate-limited service needs.
+    """
+    def call(batches):
+        import pandas as pd
+
+        for frame in batches:
+            rows = []
+            for place, is_country in zip(frame["place"], frame["is_country"]):
+                lat = lon = None
+                calls = 0
+                for _ in range(1 if is_country else 2):
+                    calls += 1
+                    try:
+                        hit = resolver(place)
+                    except TimeoutError:
+                        continue
+                    except Exception:
+                        break
+                    if hit:
+                        lat, lon = float(hit[0]), float(hit[1])
+                        break
+                rows.append((place, bool(is_country), lat, lon, calls))
+            yield pd.DataFrame(rows, columns=["place", "is_country", "latitude", "longitude", "calls"])
+
+    return places.repartition(partitions).mapInPandas(call, SERVICE_SCHEMA)

@@ -185,3 +185,33 @@ def geocode_rounds(addresses: DataFrame, places: DataFrame, work: TableStore) ->
     for s in stats[1:]:
         out = out.unionByName(s)
     return out
+
+
+def resolve_with_service(addresses: DataFrame, resolver, work: TableStore, partitions: int = 2) -> DataFrame:
+    """Resolve addresses with a caller's geocoding function, in rounds by fallback level.
+
+    Round r sends each distinct priority-r candidate of the addresses still
+    unresolved to :func:`~regatlas.operators.geocoding.service_lookup`, so the
+    search stops at the first hit as the one-address-at-a-time loop does, and
+    a place shared by many addresses is requested once.  Each round's answers
+    are written to ``work`` before the next round, so later actions (and a
+    rerun with the same ``work``) never call the service again for them.
+    Returns (address_id, place, priority, latitude, longitude), nulls when
+    nothing hit.
+    """
+    cands = geo.candidates(addresses)
+    top = cands.agg(F.max("priority")).first()[0]
+    hits = addresses.sparkSession.createDataFrame(
+        [], "address_id bigint, place string, priority int, latitude double, longitude double")
+    for r in range(0 if top is None else top + 1):
+        todo = cands.where(F.col("priority") == r).join(hits.select("address_id"), "address_id", "left_anti")
+        name = f"service_round_{r:04d}"
+        answers = work.read(name)
+        if answers is None:
+            answers = work.replace(name, geo.service_lookup(todo.select("place", "is_country").distinct(),
+                                                            resolver, partitions))
+        found = (todo.join(answers.where(F.col("latitude").isNotNull()), ["place", "is_country"])
+                 .select("address_id", "place", F.col("priority").cast("int"), "latitude", "longitude"))
+        hits = work.replace(f"service_hits_{r:04d}", hits.unionByName(found))
+    return (addresses.select(F.col("id").alias("address_id"))
+            .join(hits, "address_id", "left"))

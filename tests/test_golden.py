@@ -260,3 +260,27 @@ def test_sources_by_name(spark, sf_small):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, small.collect()))
     with pytest.raises(ValueError):
         connectors.read_source(spark, "jdbc:derby:memory:x")
+
+
+def test_caller_resolver_with_retries_and_rounds(spark):
+    import tempfile
+
+    from regatlas.sources.tables import TableStore
+    # A scripted stand-in for a remote geocoding service, made up for the test.
+    known = {"b": (1.0, 2.0), "X": (3.0, 4.0)}
+
+    def resolver(place):
+        if place == "slow, b":
+            raise TimeoutError
+        if place == "broken, q":
+            raise RuntimeError("service error")
+        return known.get(place)
+
+    dim = spark.createDataFrame([(1, "a, b", "X"), (2, "slow, b", "Y"), (3, "broken, q", "X/Z"), (4, "zz", "W")],
+                                ADDRESS_SCHEMA)
+    work = TableStore(spark, tempfile.mkdtemp(prefix="service-"))
+    got = {r["address_id"]: (r["place"], r["priority"]) for r in
+           pipeline.resolve_with_service(dim, resolver, work).collect()}
+    assert got == {1: ("b", 1), 2: ("b", 1), 3: ("X", 2), 4: (None, None)}
+    calls = {r["place"]: r["calls"] for r in work.read("service_round_0000").collect()}
+    assert calls == {"a, b": 2, "slow, b": 2, "broken, q": 1, "zz": 2}
