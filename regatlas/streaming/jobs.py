@@ -87,9 +87,14 @@ class BatchFolders:
                     ids.append(batch)
         return sorted(ids)
 
-    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame:
+    def read_latest(self, schema: T.StructType, before: int) -> DataFrame:
+        """Rows of the newest committed batch below ``before`` (empty when there is none)."""
+        ids = [b for b in self.batch_ids() if b < before]
+        return self.read(schema, only=ids[-1:]) if ids else self.read(schema, only=[])
+
+    def read(self, schema: T.StructType, before: int | None = None, only: list[int] | None = None) -> DataFrame:
         """Rows of all committed batches (those below ``before`` when given), with ``batch_id``."""
-        ids = [b for b in self.batch_ids() if before is None or b < before]
+        ids = only if only is not None else [b for b in self.batch_ids() if before is None or b < before]
         if not ids:
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
         return (self.spark.read.option("basePath", self.root).schema(schema)
@@ -190,22 +195,30 @@ def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, che
     """Append each unseen (address, country) pair to the dimension as records arrive.
 
     ``dropDuplicates`` keeps every pair seen in the state store, so a pair is
-    handed on once; each batch then drops pairs already in the dimension and
-    numbers the rest above the largest id of the committed batches.  The
-    starting dimension is stored as batch -1.  Returns the whole dimension.
+    handed on once across batches and restarts.  Each batch drops pairs of the
+    starting dimension and numbers the rest above the high-water id, which is
+    kept per batch in a one-row side table.  The starting dimension is stored
+    as batch -1.  Returns the whole dimension.
     """
     spark = stream.sparkSession
-    folders = BatchFolders(spark, out_root)
-    folders.write(-1, start.select("id", *addr.PAIR))
+    folders = BatchFolders(spark, f"{out_root}/dimension")
+    marks = BatchFolders(spark, f"{out_root}/high_water")
+    start = start.select("id", *addr.PAIR)
+    folders.write(-1, start)
+    marks.write(-1, start.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("high")))
+    high_schema = T.StructType([T.StructField("high", T.LongType())])
     pairs = (stream.where(F.col("diachisanxuat").isNotNull() & F.col("nuocsanxuat").isNotNull())
              .select(*addr.PAIR).dropDuplicates(addr.PAIR))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if folders.committed(batch_id):
+        if folders.committed(batch_id) and marks.committed(batch_id):
             return
-        prior = folders.read(ADDRESS_SCHEMA, before=batch_id)
-        fresh = addr.unseen_pairs(batch, prior)
-        folders.write(batch_id, addr.assign_address_ids(fresh, addr.max_id(prior)))
+        high = marks.read_latest(high_schema, before=batch_id).collect()[0]["high"]
+        fresh = addr.assign_address_ids(addr.unseen_pairs(batch, start), high)
+        if not folders.committed(batch_id):
+            folders.write(batch_id, fresh)
+        written = folders.read(ADDRESS_SCHEMA, only=[batch_id])
+        marks.write(batch_id, written.agg(F.coalesce(F.max("id"), F.lit(high)).cast("bigint").alias("high")))
 
     _run(pairs.writeStream.outputMode("append").foreachBatch(append), checkpoint)
     return folders.read(ADDRESS_SCHEMA).drop("batch_id")
@@ -252,7 +265,7 @@ def daily_issue_counts_stream(stream: DataFrame, out_root: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         if counts.committed(batch_id) and late_rows.committed(batch_id) and states.committed(batch_id):
             return
-        prior = states.read(_STATE_SCHEMA, before=batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
+        prior = states.read_latest(_STATE_SCHEMA, before=batch_id).collect()
         last, before_last, top = (prior[0]["last_loaded"], prior[0]["max_before_last"], prior[0]["max_issue"]) \
             if prior else (None, None, None)
         inside = exclusive_prefix_max(batch, "loaded_at", "ngaycapsodangky", "_inside")
