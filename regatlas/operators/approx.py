@@ -49,8 +49,9 @@ def top_ingredients(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     rows = raw.where(F.col("hoatchat").isNotNull())
     total = rows.count()
-    counts = (rows.select(F.explode(ingredient_list(F.col("hoatchat"))).alias("ingredient"))
-              .groupBy("ingredient").agg(F.count(F.lit(1)).alias("n")))
+    per_text = rows.groupBy("hoatchat").agg(F.count(F.lit(1)).alias("w"))
+    counts = (per_text.select(F.explode(ingredient_list(F.col("hoatchat"))).alias("ingredient"), "w")
+              .groupBy("ingredient").agg(F.sum("w").alias("n")))
     return (counts.where(F.col("n") >= F.lit(total * min_share))
             .select("ingredient", F.col("n").cast("double").alias("registrations")))
 
