@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -37,21 +37,26 @@ def product_text(df: DataFrame) -> DataFrame:
 
 
 def spread_out(df: DataFrame) -> DataFrame:
-    """Repartition a training set read from few input splits, so every core works each iteration."""
+    """Repartition a training set read from few input splits, so every core takes part."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
-def category_pipeline(features: int = 1 << 16, iterations: int = 10) -> Pipeline:
-    """Tokens of the product text, hashed term counts, multinomial logistic regression."""
+def category_pipeline(features: int = 1 << 18, smoothing: float = 0.01) -> Pipeline:
+    """Tokens of the product text, hashed term counts, multinomial naive Bayes.
+
+    Naive Bayes trains in a single aggregation pass (per-class term sums), so
+    its cost stays one scan of the training records however large they grow,
+    where an iterative optimiser would rescan them every iteration.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=" +"),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
-        LogisticRegression(featuresCol="_tf", labelCol="_label", predictionCol="_prediction",
-                           probabilityCol="_probability", rawPredictionCol="_raw",
-                           maxIter=iterations, regParam=0.001, family="multinomial"),
+        NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_prediction",
+                   probabilityCol="_probability", rawPredictionCol="_raw",
+                   modelType="multinomial", smoothing=smoothing),
     ])
 
 
