@@ -58,17 +58,17 @@ def read_source(spark: SparkSession, spec: str, partition_column: str | None = N
 
 def write_target(df: DataFrame, spec: str, options: dict[str, str] | None = None,
                  partitions: int | None = None) -> None:
-    """Replace the target named by ``spec`` with ``df``.
+    """Write ``df`` to the target named by ``spec``.
 
-    Catalog tables and JDBC tables are overwritten in place (JDBC with
-    ``truncate`` so grants and indexes survive); for Parquet paths use
-    :class:`~regatlas.sources.tables.TableStore`, which keeps the previous
-    version readable until the new one is complete.  ``partitions`` caps the
-    number of concurrent JDBC connections.
+    A catalog table is created and must not exist yet (name each version,
+    or use :class:`~regatlas.sources.tables.TableStore` for versioned Parquet
+    tables, which keeps the previous version readable until the new one is
+    complete).  A JDBC table is replaced by truncating it, so grants and
+    indexes survive; ``partitions`` caps the number of concurrent connections.
     """
     kind, name = _split(spec)
     if kind == "table":
-        df.write.mode("overwrite").saveAsTable(name)
+        df.write.mode("errorifexists").saveAsTable(name)
         return
     if kind == "parquet":
         raise ValueError("write Parquet tables through TableStore, which versions them")
