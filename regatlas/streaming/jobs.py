@@ -160,35 +160,33 @@ def production_locations_stream(stream: DataFrame, geocodes: DataFrame, out_dir:
     return stream.sparkSession.read.parquet(out_dir)
 
 
-def dedupe_registrations_stream(stream: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+def dedupe_registrations_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Emit only the first arrival of each (registration number, issue date).
 
-    A streaming aggregation per key keeps, in the state store, the earliest
-    record (smallest load time, then smallest row) together with the batch
-    time at which the key was first and last seen.  A key whose first and last
-    sightings fall in the current batch is new, and its earliest record is
-    appended; keys seen before are never emitted again.  Everything stays in
-    the JVM.  Records missing either key pass through a second, stateless
-    query.  Returns all emitted records.
+    Two chained stateful operators, both in the JVM.  A per-batch aggregation
+    keyed by (number, issue date, batch time) picks each key's earliest record
+    within the batch (smallest load time, then smallest row); a watermark on
+    the batch time finalises and evicts those groups right after their batch,
+    so this state never outlives a batch.  ``dropDuplicates`` on the key then
+    passes a key's first batch winner and remembers only the key itself,
+    across batches and restarts.  Records missing either key pass through a
+    second, stateless query.  Returns all emitted records.
     """
     spark = stream.sparkSession
     cols = EXPORT_COLUMNS
+    key = ["sodangky", "ngaycapsodangky"]
     keyed = (stream.where(F.col("sodangky").isNotNull() & F.col("ngaycapsodangky").isNotNull())
-             .withColumn("_seen", F.current_timestamp()))
-    firsts = (keyed.groupBy("sodangky", "ngaycapsodangky")
-              .agg(F.min(F.struct("loaded_at", F.struct(*cols).alias("row"))).alias("_first"),
-                   F.min("_seen").alias("_since"), F.max("_seen").alias("_until")))
-    folders = BatchFolders(spark, f"{out_root}/keyed")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_since") == F.col("_until")).select("_first.row.*")
-        folders.write(batch_id, fresh)
-
-    _run(firsts.writeStream.outputMode("update").foreachBatch(append), f"{checkpoint}/keyed")
+             .withColumn("_batch_time", F.current_timestamp())
+             .withWatermark("_batch_time", "0 seconds"))
+    per_batch = (keyed.groupBy(*key, "_batch_time")
+                 .agg(F.min(F.struct("loaded_at", F.struct(*cols).alias("row"))).alias("_first")))
+    firsts = per_batch.dropDuplicates(key).select("_first.row.*")
+    _run(firsts.writeStream.format("parquet").option("path", f"{out_dir}/keyed").outputMode("append"),
+         f"{checkpoint}/keyed")
     unkeyed = stream.where(F.col("sodangky").isNull() | F.col("ngaycapsodangky").isNull()).select(*cols)
-    _run(unkeyed.writeStream.format("parquet").option("path", f"{out_root}/unkeyed").outputMode("append"),
+    _run(unkeyed.writeStream.format("parquet").option("path", f"{out_dir}/unkeyed").outputMode("append"),
          f"{checkpoint}/unkeyed")
-    return folders.read(EXPORT_SCHEMA).drop("batch_id").unionByName(spark.read.parquet(f"{out_root}/unkeyed"))
+    return spark.read.parquet(f"{out_dir}/keyed").unionByName(spark.read.parquet(f"{out_dir}/unkeyed"))
 
 
 def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
