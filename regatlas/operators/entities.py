@@ -58,13 +58,22 @@ LEGAL_FORMS = [
     "incorporated", "corp", "corporation", "company", "gmbh", "ag", "sa", "spa", "srl", "llc", "plc",
     "bv", "nv", "kg", "kft", "oy", "ab", "as", "the", "and", "of",
 ]
+# Industry words shared by many unrelated companies, also dropped so that matching rests on the
+# distinctive part of a name (after accent folding).
+INDUSTRY_WORDS = [
+    "duoc", "pham", "pharma", "pharm", "pharmaceutical", "pharmaceuticals", "laboratories",
+    "laboratory", "labs", "lab", "life", "sciences", "science", "healthcare", "health", "medical",
+    "medicine", "medicines", "biotech", "biotechnology", "thuoc", "trang", "thiet", "bi", "y", "te",
+]
+_DROPPED = LEGAL_FORMS + INDUSTRY_WORDS
 
 
 def canonical_name(name: Column) -> Column:
-    """Name folded for matching: lower case, accents removed, punctuation and legal forms dropped."""
+    """Name folded for matching: lower case, accents removed, punctuation, legal forms and
+    industry words dropped."""
     folded = F.translate(F.lower(name), _ACCENTED, _PLAIN)
     words = F.split(F.trim(F.regexp_replace(folded, f"[^a-z0-9]+|[{WHITE_SPACE}]+", " ")), " ")
-    kept = F.filter(words, lambda w: (w != F.lit("")) & ~w.isin(*LEGAL_FORMS))
+    kept = F.filter(words, lambda w: (w != F.lit("")) & ~w.isin(*_DROPPED))
     return F.array_join(kept, " ")
 
 
