@@ -49,38 +49,47 @@ def load_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the eight marts, each written as a table --------------------------------
 
 def total_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count of records that carry a registration number; written as a table."""
     return _publish(spark, data_dir, "total_registrations", marts.total_registrations(_reg(spark, data_dir)))
 
 
 def valid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records still valid on the reporting date (expiry after its midnight); written as a table."""
     return _publish(spark, data_dir, "valid_registrations", marts.valid_registrations(_reg(spark, data_dir)))
 
 
 def expired_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records expired at midnight of the reporting date; written as a table."""
     return _publish(spark, data_dir, "expired_registrations",
                     marts.expired_registrations(_reg(spark, data_dir)))
 
 
 def expiring_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records valid on the reporting date that expire within six months; written as a table."""
     return _publish(spark, data_dir, "expiring_registrations",
                     marts.expiring_registrations(_reg(spark, data_dir)))
 
 
 def registrations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per issue year, domestic or foreign by registrant country; written as a table."""
     return _publish(spark, data_dir, "registrations_per_year",
                     marts.registrations_per_year(_reg(spark, data_dir)))
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten manufacturers with most records per registrant origin; written as a table."""
     return _publish(spark, data_dir, "top_manufacturers", marts.top_manufacturers(_reg(spark, data_dir)))
 
 
 def category_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per category code and manufacturing origin with the category name, in code order;
+    written as a table."""
     out = _publish(spark, data_dir, "category_by_origin", marts.category_by_origin(_reg(spark, data_dir)))
     return out.orderBy("category_code", "manufacturing_origin")
 
 
 def production_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with an address, with the coordinates and GeoJSON point of its address key; written as a table."""
     geocodes = registry.read_geocodes(spark, data_dir)
     return _publish(spark, data_dir, "production_locations",
                     locations.production_locations(_reg(spark, data_dir), geocodes))
@@ -100,6 +109,7 @@ def refresh_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- address dimension -------------------------------------------------------
 
 def distinct_site_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct exact (address, country) pairs named by the registrations."""
     return addr.distinct_addresses(_reg(spark, data_dir))
 
 
@@ -115,23 +125,28 @@ def extract_manufacturing_addresses(spark: SparkSession, data_dir: str) -> DataF
 
 
 def pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension addresses with no stored geocode row: the geocoding backlog."""
     return addr.pending_addresses(registry.read_addresses(spark, data_dir),
                                   registry.read_geocodes(spark, data_dir))
 
 
 def next_geocode_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty pending addresses with the lowest ids."""
     return addr.next_geocode_batch(pending_addresses(spark, data_dir))
 
 
 def addresses_without_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension addresses whose exact pair no registration names any more."""
     return addr.addresses_without_registrations(registry.read_addresses(spark, data_dir), _reg(spark, data_dir))
 
 
 def orphan_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored geocode rows whose address id left the dimension."""
     return addr.orphan_geocodes(registry.read_geocodes(spark, data_dir), registry.read_addresses(spark, data_dir))
 
 
 def address_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address texts the dimension keeps apart but the map join treats as one."""
     return addr.address_key_conflicts(registry.read_addresses(spark, data_dir))
 
 
@@ -143,36 +158,43 @@ def _places(spark, data_dir, check_unique=True):
 
 
 def address_suffix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every suffix of every dimension address, longest first: the places to try."""
     return geo.address_suffix_candidates(registry.read_addresses(spark, data_dir))
 
 
 def country_fallback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-resort country place of every dimension address."""
     return geo.country_fallback_candidates(registry.read_addresses(spark, data_dir))
 
 
 def lookup_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct candidate place with its coordinates from the place lists, or a miss."""
     addresses = registry.read_addresses(spark, data_dir)
     return geo.lookup_places(geo.candidates(addresses), _places(spark, data_dir))
 
 
 def resolve_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first candidate of every dimension address that the place lists know."""
     addresses = registry.read_addresses(spark, data_dir)
     return geo.resolve_addresses(addresses, geo.candidates(addresses), _places(spark, data_dir)).drop("is_country")
 
 
 def accepted_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved addresses with non-zero real coordinates and the location text to store."""
     addresses = registry.read_addresses(spark, data_dir)
     resolved = geo.resolve_addresses(addresses, geo.candidates(addresses), _places(spark, data_dir))
     return geo.accepted_geocodes(addresses, resolved)
 
 
 def resolution_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses resolve by full address, shorter suffix, country, or not at all."""
     addresses = registry.read_addresses(spark, data_dir)
     return geo.resolution_levels(
         geo.resolve_addresses(addresses, geo.candidates(addresses), _places(spark, data_dir)))
 
 
 def lookup_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution against the lookup service's recorded faults, with its retry and fallback policy."""
     addresses = registry.read_addresses(spark, data_dir)
     return geo.lookup_with_retries(addresses, geo.candidates(addresses), _places(spark, data_dir),
                                    registry.read_faults(spark, data_dir))
@@ -195,6 +217,7 @@ def geocode_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regeocode_all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-resolve every dimension address and upsert the accepted results as a new geocode table."""
     table = pipeline.regeocode_all(registry.read_addresses(spark, data_dir),
                                    registry.read_geocodes(spark, data_dir), _places(spark, data_dir))
     return store_for(spark, data_dir, "regeocode").replace(registry.GEOCODES, table)
@@ -203,10 +226,12 @@ def regeocode_all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- map data -------------------------------------------------------------------
 
 def dedupe_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One usable stored geocode per normalised address text, as the map consumes them."""
     return locations.dedupe_geocodes(registry.read_geocodes(spark, data_dir))
 
 
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A GeoJSON point feature text for every stored geocode with real coordinates."""
     return locations.geojson_features(registry.read_geocodes(spark, data_dir))
 
 
@@ -214,42 +239,52 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- trends and breakdowns ----------------------------------------------------
 
 def labeled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with both origin labels and its category name: a reusable fact table."""
     return trends.labeled_registrations(_reg(spark, data_dir))
 
 
 def expiries_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expiries per calendar month, for the renewal workload calendar."""
     return trends.expiries_per_month(_reg(spark, data_dir))
 
 
 def expiring_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer, records expiring within six months of the reporting date."""
     return trends.expiring_by_manufacturer(_reg(spark, data_dir))
 
 
 def valid_registrations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records valid on the reporting date per exact manufacturing-country text."""
     return trends.valid_registrations_by_country(_reg(spark, data_dir))
 
 
 def registrations_per_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per issue year, category code and manufacturing origin."""
     return trends.registrations_per_year_by_category(_reg(spark, data_dir))
 
 
 def manufacturer_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manufacturer's share of the records of its registrant origin."""
     return trends.manufacturer_share_by_origin(_reg(spark, data_dir))
 
 
 def registrations_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change in records per registrant origin."""
     return trends.registrations_growth_by_year(_reg(spark, data_dir))
 
 
 def cumulative_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of records over issue years per registrant origin."""
     return trends.cumulative_registrations(_reg(spark, data_dir))
 
 
 def dosage_form_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per category code and exact dosage form."""
     return trends.dosage_form_by_category(_reg(spark, data_dir))
 
 
 def top_manufacturers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten manufacturers with most records issued in each year."""
     return trends.top_manufacturers_by_year(_reg(spark, data_dir))
 
 
@@ -265,86 +300,105 @@ def _raw(spark, data_dir):
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export column: nulls, blank strings and distinct values."""
     return profiles.column_null_profile(_raw(spark, data_dir))
 
 
 def date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with missing or implausible dates, per kind of problem."""
     return profiles.date_anomalies(_raw(spark, data_dir))
 
 
 def manufacturer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manufacturer names that differ only in case or spacing."""
     return profiles.manufacturer_name_variants(_raw(spark, data_dir))
 
 
 def manufacturer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer: records, distinct sites and countries, first and last issue."""
     return profiles.manufacturer_sites(_raw(spark, data_dir))
 
 
 def duplicate_registration_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration numbers on several records, with how the records differ."""
     return profiles.duplicate_registration_numbers(_raw(spark, data_dir))
 
 
 def current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of every registration number."""
     return profiles.current_registrations(_raw(spark, data_dir))
 
 
 def distinct_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with exact reloads removed."""
     return profiles.distinct_registrations(_raw(spark, data_dir))
 
 
 def ingredient_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct manufacturers per active ingredient."""
     return profiles.ingredient_frequency(_raw(spark, data_dir))
 
 
 # --- geocode checks and map aggregates ------------------------------------------
 
 def geocode_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of records with an address that the map can place, per manufacturing country."""
     return geo_checks.geocode_coverage_by_country(_reg(spark, data_dir), registry.read_geocodes(spark, data_dir))
 
 
 def sites_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded sites and distinct map points per manufacturing country."""
     return geo_checks.sites_per_country(registry.read_geocodes(spark, data_dir))
 
 
 def production_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and manufacturers per one-degree cell of production location."""
     return geo_checks.production_grid_density(_reg(spark, data_dir), registry.read_geocodes(spark, data_dir))
 
 
 def registrations_per_place_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records under every place level of their address, for drill-down maps."""
     return geo_checks.registrations_per_place_suffix(_reg(spark, data_dir))
 
 
 def geocode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address keys whose usable stored geocodes disagree, with their largest distance."""
     return geo_checks.geocode_conflicts(registry.read_geocodes(spark, data_dir))
 
 
 def geocode_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored geocodes over 1,500 km from their country's reference point."""
     return geo_checks.geocode_distance_outliers(registry.read_geocodes(spark, data_dir),
                                                 registry.read_table(spark, data_dir, registry.LOCALITIES))
 
 
 def stale_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored geocodes whose coordinates differ from today's resolution of the address."""
     addresses = registry.read_addresses(spark, data_dir)
     resolved = geo.resolve_addresses(addresses, geo.candidates(addresses), _places(spark, data_dir))
     return geo_checks.stale_geocodes(registry.read_geocodes(spark, data_dir), resolved)
 
 
 def nearest_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known locality of every usable stored geocode."""
     return geo_checks.nearest_locality(registry.read_geocodes(spark, data_dir),
                                        registry.read_table(spark, data_dir, registry.LOCALITIES))
 
 
 def unresolved_backlog_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending addresses ranked by how many records name them."""
     return geo_checks.unresolved_backlog_by_impact(pending_addresses(spark, data_dir), _reg(spark, data_dir))
 
 
 # --- identity, sampling, approximate and learned reports -------------------------
 
 def manufacturer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manufacturer spellings grouped by shared production addresses."""
     return entities.manufacturer_clusters(_reg(spark, data_dir))
 
 
 def manufacturer_entity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manufacturer spellings of one company matched across typos, legal forms and accents."""
     return entities.manufacturer_entity_matching(_reg(spark, data_dir))
 
 
@@ -355,18 +409,22 @@ def geocode_rounds_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_manufacturers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct manufacturers per issue year (HyperLogLog++)."""
     return approx.approx_distinct_manufacturers_per_year(_reg(spark, data_dir))
 
 
 def approx_validity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile validity days per category."""
     return approx.approx_validity_quantiles(_reg(spark, data_dir))
 
 
 def approx_top_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredients named by at least one percent of the records that list ingredients."""
     return approx.top_ingredients(_raw(spark, data_dir))
 
 
 def sampled_registration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exact one-percent random sample per origin and category, for manual audit."""
     return approx.sampled_registration_audit(_reg(spark, data_dir))
 
 
@@ -380,16 +438,20 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded sites grouped into regional clusters for map aggregation."""
     return ml.site_clusters(registry.read_geocodes(spark, data_dir))
 
 
 def registration_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new registrations per origin forecast for the next twelve months."""
     return ml.volume_forecast(ml.monthly_issue_counts(_reg(spark, data_dir)))
 
 
 def renewal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each validity period's end to the next issue of the same number."""
     return trends.renewal_gaps(_reg(spark, data_dir))
 
 
 def registrant_manufacturer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrant companies and the manufacturers whose products they register."""
     return trends.registrant_manufacturer_links(_reg(spark, data_dir))
