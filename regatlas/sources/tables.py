@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.session import warehouse_root
@@ -64,8 +65,18 @@ class TableStore:
         version = (folders[-1][0] + 1) if folders else 1
         return f"{self.table_dir(name)}/v{version:06d}"
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new complete version of ``name`` and return it read back."""
-        path = self.next_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+    def replace(self, name: str, df: DataFrame, attempts: int = 3) -> DataFrame:
+        """Write ``df`` as the new complete version of ``name`` and return it read back.
+
+        Two writers racing for the same version number cannot overwrite each
+        other: the loser finds the folder taken and moves on to the next number.
+        """
+        for attempt in range(attempts):
+            path = self.next_path(name)
+            try:
+                df.write.mode("errorifexists").parquet(path)
+                return self.spark.read.parquet(path)
+            except AnalysisException as err:
+                if "already exists" not in str(err) or attempt == attempts - 1:
+                    raise
+        raise RuntimeError("unreachable")

@@ -284,3 +284,17 @@ def test_caller_resolver_with_retries_and_rounds(spark):
     assert got == {1: ("b", 1), 2: ("b", 1), 3: ("X", 2), 4: (None, None)}
     calls = {r["place"]: r["calls"] for r in work.read("service_round_0000").collect()}
     assert calls == {"a, b": 2, "slow, b": 2, "broken, q": 1, "zz": 2}
+
+
+def test_table_versions_never_overwrite(spark):
+    import tempfile
+
+    from regatlas.sources.tables import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.read("t") is None
+    first = store.replace("t", spark.range(3))
+    # A folder left by a competing writer takes the next number; the write moves past it.
+    spark.range(1).write.parquet(store.next_path("t"))
+    second = store.replace("t", spark.range(5))
+    assert first.count() == 3 and second.count() == 5 and store.read("t").count() == 5
+    assert store.latest_path("t").endswith("v000003")
