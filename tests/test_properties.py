@@ -72,3 +72,32 @@ def test_missing_required_columns_are_named(spark):
     named = set(str(err.value).split(": ", 1)[1].split(", "))
     assert named == {"ngaycapsodangky", "ngayhethansodangky", "nuocdangky", "tencongtysanxuat",
                      "diachisanxuat", "nuocsanxuat"}
+
+
+# Address texts built from letters, commas and every kind of space the registry shows.
+PIECES = ["a", "B", "Huế", ",", ", ", ",,", " ", "\t", "\xa0", "　", "\x1c", " ", "x y"]
+address = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
+country = st.one_of(st.none(), st.lists(st.sampled_from(["X", " ", "/", "Y", "\t", "Việt Nam"]), max_size=5).map("".join))
+
+
+def python_candidates(text, nation):
+    parts = [p.strip() for p in text.split(",") if p.strip()]
+    out = [(i, ", ".join(parts[i:])) for i in range(len(parts))]
+    if nation:
+        first = nation.split("/")[0].strip()
+        if first:
+            out.append((len(parts), first))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(address, country), min_size=1, max_size=25))
+def test_candidates_match_python_string_rules(spark, rows):
+    from regatlas.operators import geocoding as geo
+    from regatlas.schema import ADDRESS_SCHEMA
+    dim = spark.createDataFrame([(i + 1, a, c if c is not None else "") for i, (a, c) in enumerate(rows)],
+                                ADDRESS_SCHEMA)
+    got = sorted((r["address_id"], r["priority"], r["place"]) for r in geo.candidates(dim).collect())
+    expected = sorted((i + 1, p, place) for i, (a, c) in enumerate(rows)
+                      for p, place in python_candidates(a, c if c is not None else ""))
+    assert got == expected
