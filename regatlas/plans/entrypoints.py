@@ -12,7 +12,6 @@ import re
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
