@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions of about this size after coalescing; skewed ones are split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -26,6 +28,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution only coalesces partitions, so the initial count must
+    be large enough that the biggest shuffle's partitions fit in executor
+    memory: about one per ``target_bytes`` of input (100 TB gives about
+    400,000; a cluster deployment usually caps this near its total cores x 4).
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "regatlas",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings (existing sessions are reused)."""
