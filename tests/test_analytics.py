@@ -224,3 +224,20 @@ def test_grid_search_finds_the_same_nearest_locality(spark, sf_small):
     grid = {r["address_id"]: (r["place"], round(r["distance_km"], 6))
             for r in geo_checks.nearest_locality_by_grid(geocodes, localities, cell=2.0).collect()}
     assert grid == shipped
+
+
+def test_refresh_after_a_stop_converges(spark, sf_small):
+    import tempfile
+
+    from regatlas.plans import pipeline
+    from regatlas.sources.tables import TableStore
+    fresh = TableStore(spark, tempfile.mkdtemp(prefix="refresh-"))
+    expected = sorted(map(tuple, pipeline.refresh_registry(spark, sf_small, fresh).collect()))
+    # A run that stopped after writing the dimension, then a full rerun.
+    stopped = TableStore(spark, tempfile.mkdtemp(prefix="refresh-"))
+    pipeline.extract_addresses(registry.load_registrations(spark, sf_small),
+                               registry.read_addresses(spark, sf_small), stopped)
+    resumed = sorted(map(tuple, pipeline.refresh_registry(spark, sf_small, stopped).collect()))
+    assert resumed == expected
+    ids = stopped.read(registry.ADDRESSES).groupBy("id").count().where("count > 1").count()
+    assert ids == 0
