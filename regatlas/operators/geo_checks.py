@@ -75,26 +75,47 @@ def registrations_per_place_suffix(reg: DataFrame) -> DataFrame:
     return places.groupBy("place").agg(F.sum("n").cast("bigint").alias("registrations"))
 
 
-def geocode_conflicts(geocodes: DataFrame) -> DataFrame:
+# Most distinct points of one address key handled as a single array in one task.
+MAX_POINTS_PER_BLOCK = 2048
+
+
+def _farthest(left, right):
+    """Largest haversine distance between two arrays of (latitude, longitude) structs."""
+    return F.array_max(F.transform(left, lambda p: F.array_max(F.transform(
+        right, lambda q: haversine_km(p["latitude"], p["longitude"], q["latitude"], q["longitude"])))))
+
+
+def geocode_conflicts(geocodes: DataFrame, block: int = MAX_POINTS_PER_BLOCK) -> DataFrame:
     """Address keys whose usable stored geocodes hold two or more distinct points.
 
-    Points are deduplicated per key before anything is gathered, so a key
-    carries only its distinct coordinates; the largest great-circle distance
-    among them is taken with array functions inside the JVM.
+    Points are deduplicated per key first, so a key carries only its distinct
+    coordinates.  The largest great-circle distance is taken over blocks of at
+    most about ``block`` points: a key's points are hashed into
+    ceil(points / block) blocks, and every pair of its blocks is compared in
+    its own partition with array functions in the JVM.  No task holds more
+    than two blocks of one key, however many points that key has.
     """
     rows = (usable_geocodes(geocodes)
             .select(address_key(F.col("diachisanxuat")).alias("address_key"), "latitude", "longitude")
             .where(F.col("address_key").isNotNull()))
     per_point = rows.groupBy("address_key", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
     per_key = (per_point.groupBy("address_key")
-               .agg(F.sum("n").cast("bigint").alias("rows"),
-                    F.count(F.lit(1)).cast("bigint").alias("points"),
-                    F.collect_list(F.struct("latitude", "longitude")).alias("pts"))
+               .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("points"))
                .where(F.col("points") >= 2))
-    pts = F.col("pts")
-    farthest = F.array_max(F.transform(pts, lambda p: F.array_max(F.transform(
-        pts, lambda q: haversine_km(p["latitude"], p["longitude"], q["latitude"], q["longitude"])))))
-    return per_key.select("address_key", "rows", "points", farthest.alias("max_km"))
+    blocks = F.ceil(F.col("points") / F.lit(block))
+    keyed = per_point.join(per_key.select("address_key", blocks.alias("_blocks")), "address_key")
+    grouped = (keyed.withColumn("_block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_blocks")))
+               .groupBy("address_key", "_block", "_blocks")
+               .agg(F.collect_list(F.struct("latitude", "longitude")).alias("pts")))
+    # Each block is sent to every pair it belongs to, keyed by (key, first block, second block),
+    # so each pair of blocks meets in its own partition.
+    left = grouped.select("address_key", F.col("_block").alias("_b1"), F.col("pts").alias("_p1"),
+                          F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_b2"))
+    right = grouped.select("address_key", F.col("_block").alias("_b2"), F.col("pts").alias("_p2"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_block"))).alias("_b1"))
+    farthest = (left.join(right, ["address_key", "_b1", "_b2"])
+                .groupBy("address_key").agg(F.max(_farthest(F.col("_p1"), F.col("_p2"))).alias("max_km")))
+    return per_key.join(farthest, "address_key").select("address_key", "rows", "points", "max_km")
 
 
 def geocode_distance_outliers(geocodes: DataFrame, localities: DataFrame,

@@ -241,3 +241,13 @@ def test_refresh_after_a_stop_converges(spark, sf_small):
     assert resumed == expected
     ids = stopped.read(registry.ADDRESSES).groupBy("id").count().where("count > 1").count()
     assert ids == 0
+
+
+def test_geocode_conflicts_blocks_give_the_same_distances(spark, odd_dir):
+    from regatlas.operators import geo_checks
+    geocodes = registry.read_geocodes(spark, odd_dir)
+    whole = {r["address_key"]: (r["rows"], r["points"], round(r["max_km"], 6))
+             for r in geo_checks.geocode_conflicts(geocodes).collect()}
+    split = {r["address_key"]: (r["rows"], r["points"], round(r["max_km"], 6))
+             for r in geo_checks.geocode_conflicts(geocodes, block=1).collect()}
+    assert whole and whole == split
