@@ -41,8 +41,22 @@ def registration_stream(spark: SparkSession, landing_dir: str, files_per_batch:
             .parquet(landing_dir))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a query over everything available, then stop.
+
+    ``state_partitions`` sets the number of state-store partitions of a
+    stateful query when it first starts (Spark keeps that number in the
+    checkpoint); size it to the expected state, not to the session default.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -105,7 +119,8 @@ class BatchFolders:
 # --- jobs ------------------------------------------------------------------------
 
 def registrations_per_year_stream(stream: DataFrame, out: TableStore, checkpoint: str,
-                                  name: str = "stream_registrations_per_year") -> DataFrame:
+                                  name: str = "stream_registrations_per_year",
+                                  state_partitions: int | None = None) -> DataFrame:
     """Registrations per issue year and registrant origin, kept current as records arrive.
 
     A streaming aggregation keeps the running counts in the state store; after
@@ -120,7 +135,7 @@ def registrations_per_year_stream(stream: DataFrame, out: TableStore, checkpoint
     def publish(batch: DataFrame, batch_id: int) -> None:
         out.replace(name, batch)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, state_partitions)
     return out.read(name, T.StructType([T.StructField("year", T.IntegerType()),
                                         T.StructField("registrant_origin", T.StringType()),
                                         T.StructField("registration_count", T.LongType())]))
@@ -160,7 +175,8 @@ def production_locations_stream(stream: DataFrame, geocodes: DataFrame, out_dir:
     return stream.sparkSession.read.parquet(out_dir)
 
 
-def dedupe_registrations_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def dedupe_registrations_stream(stream: DataFrame, out_dir: str, checkpoint: str,
+                                state_partitions: int | None = None) -> DataFrame:
     """Emit only the first arrival of each (registration number, issue date).
 
     Two chained stateful operators, both in the JVM.  A per-batch aggregation
@@ -182,14 +198,15 @@ def dedupe_registrations_stream(stream: DataFrame, out_dir: str, checkpoint: str
                  .agg(F.min(F.struct("loaded_at", F.struct(*cols).alias("row"))).alias("_first")))
     firsts = per_batch.dropDuplicates(key).select("_first.row.*")
     _run(firsts.writeStream.format("parquet").option("path", f"{out_dir}/keyed").outputMode("append"),
-         f"{checkpoint}/keyed")
+         f"{checkpoint}/keyed", state_partitions)
     unkeyed = stream.where(F.col("sodangky").isNull() | F.col("ngaycapsodangky").isNull()).select(*cols)
     _run(unkeyed.writeStream.format("parquet").option("path", f"{out_dir}/unkeyed").outputMode("append"),
          f"{checkpoint}/unkeyed")
     return spark.read.parquet(f"{out_dir}/keyed").unionByName(spark.read.parquet(f"{out_dir}/unkeyed"))
 
 
-def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, checkpoint: str,
+                         state_partitions: int | None = None) -> DataFrame:
     """Append each unseen (address, country) pair to the dimension as records arrive.
 
     ``dropDuplicates`` keeps every pair seen in the state store, so a pair is
@@ -218,7 +235,7 @@ def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, che
         written = folders.read(ADDRESS_SCHEMA, only=[batch_id])
         marks.write(batch_id, written.agg(F.coalesce(F.max("id"), F.lit(high)).cast("bigint").alias("high")))
 
-    _run(pairs.writeStream.outputMode("append").foreachBatch(append), checkpoint)
+    _run(pairs.writeStream.outputMode("append").foreachBatch(append), checkpoint, state_partitions)
     return folders.read(ADDRESS_SCHEMA).drop("batch_id")
 
 
