@@ -138,3 +138,38 @@ def registrant_manufacturer_links(reg: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"),
                  F.min("issued_at").alias("first_issued"), F.max("issued_at").alias("last_issued"))
             .withColumn("same_company", F.col("registrant") == F.col("manufacturer")))
+
+
+def decision_date(text) -> F.Column:
+    """The approval date written in a decision number such as '43/QĐ-QLD ngày 21/03/2020' (null if none)."""
+    found = F.regexp_extract(text, r"ngày ([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})", 1)
+    return F.to_date(F.try_to_timestamp(F.nullif(found, F.lit("")), F.lit("d/M/yyyy")))
+
+
+def decision_lag_by_year(reg: DataFrame) -> DataFrame:
+    """Per issue year: records, records whose decision text carries a date, and the mean and
+    largest number of days from that decision to the issue date."""
+    lag = F.datediff(F.to_date("issued_at"), decision_date(F.col("soquyetdinh")))
+    return (reg.where(F.col("issued_at").isNotNull())
+            .groupBy(F.year("issued_at").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"),
+                 F.count(lag).cast("bigint").alias("decided"),
+                 F.avg(lag).cast("double").alias("mean_lag_days"),
+                 F.max(lag).cast("int").alias("max_lag_days")))
+
+
+def shelf_life_months(text) -> F.Column:
+    """Shelf life in months from texts such as '36 tháng' (null when not in that form)."""
+    months = F.regexp_extract(text, r"^\s*([0-9]{1,4})\s*tháng\s*$", 1)
+    return F.nullif(months, F.lit("")).cast("int")
+
+
+def shelf_life_by_dosage_form(reg: DataFrame) -> DataFrame:
+    """Per exact dosage form (null is a value): records, those with a readable shelf life, and its
+    mean, shortest and longest length in months."""
+    months = shelf_life_months(F.col("tuoitho"))
+    return (reg.groupBy(F.col("dangbaoche").alias("dosage_form"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"),
+                 F.count(months).cast("bigint").alias("with_shelf_life"),
+                 F.avg(months).cast("double").alias("mean_months"),
+                 F.min(months).alias("min_months"), F.max(months).alias("max_months")))

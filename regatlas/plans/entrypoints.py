@@ -454,3 +454,13 @@ def renewal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def registrant_manufacturer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrant companies and the manufacturers whose products they register."""
     return trends.registrant_manufacturer_links(_reg(spark, data_dir))
+
+
+def decision_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the approving decision to the issue date, per issue year."""
+    return trends.decision_lag_by_year(_reg(spark, data_dir))
+
+
+def shelf_life_by_dosage_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shelf life in months per dosage form."""
+    return trends.shelf_life_by_dosage_form(_reg(spark, data_dir))
