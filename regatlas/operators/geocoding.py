@@ -158,8 +158,10 @@ def lookup_with_retries(addresses: DataFrame, cands: DataFrame, places: DataFram
     """
     distinct_places = cands.select("place").distinct()
     known = places.select("place", "latitude", "longitude")
-    f1 = faults.where(F.col("attempt") == 1).select("place", F.col("outcome").alias("fault1"))
-    f2 = faults.where(F.col("attempt") == 2).select("place", F.col("outcome").alias("fault2"))
+    # A fault may be recorded more than once (copies); one outcome per (place, attempt).
+    outcome = faults.groupBy("place", "attempt").agg(F.min("outcome").alias("outcome"))
+    f1 = outcome.where(F.col("attempt") == 1).select("place", F.col("outcome").alias("fault1"))
+    f2 = outcome.where(F.col("attempt") == 2).select("place", F.col("outcome").alias("fault2"))
     answers = (distinct_places.join(known, "place", "left").join(f1, "place", "left").join(f2, "place", "left")
                .select("place", "latitude", "longitude",
                        F.coalesce("fault1", F.when(F.col("latitude").isNotNull(), "hit").otherwise("empty"))

@@ -22,8 +22,8 @@ WITH parts AS (
          coalesce(f2.outcome, CASE WHEN p.place IS NOT NULL THEN 'hit' ELSE 'empty' END) AS o2
   FROM (SELECT DISTINCT place FROM cands) c
   LEFT JOIN places p ON p.place = c.place
-  LEFT JOIN geocoder_faults f1 ON f1.place = c.place AND f1.attempt = 1
-  LEFT JOIN geocoder_faults f2 ON f2.place = c.place AND f2.attempt = 2
+  LEFT JOIN (SELECT DISTINCT place, attempt, outcome FROM geocoder_faults) f1 ON f1.place = c.place AND f1.attempt = 1
+  LEFT JOIN (SELECT DISTINCT place, attempt, outcome FROM geocoder_faults) f2 ON f2.place = c.place AND f2.attempt = 2
 ), tried AS (
   SELECT c.address_id, c.priority, c.place, a.latitude, a.longitude,
          CASE WHEN NOT c.is_country AND a.o1 IN ('timeout', 'empty') THEN 2 ELSE 1 END AS calls,

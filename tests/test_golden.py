@@ -298,3 +298,12 @@ def test_table_versions_never_overwrite(spark):
     second = store.replace("t", spark.range(5))
     assert first.count() == 3 and second.count() == 5 and store.read("t").count() == 5
     assert store.latest_path("t").endswith("v000003")
+
+
+def test_repeated_fault_records_count_once(spark):
+    dim = spark.createDataFrame([(1, "a, b", "X")], ADDRESS_SCHEMA)
+    places = spark.createDataFrame([("b", 1.0, 2.0)], "place string, latitude double, longitude double")
+    faults = spark.createDataFrame([("a, b", 1, "timeout"), ("a, b", 1, "timeout")],
+                                   "place string, attempt int, outcome string")
+    row = geo.lookup_with_retries(dim, geo.candidates(dim), places, faults).collect()
+    assert [(r["calls"], r["priority"]) for r in row] == [(3, 1)]
