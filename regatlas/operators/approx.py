@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regatlas.functions.labels import registrant_origin
 from regatlas.operators.profiles import ingredient_list
+from regatlas.session import checkpoint_root
 
 QUANTILE_ACCURACY = 10_000
 
@@ -43,13 +44,16 @@ def approx_validity_quantiles(reg: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def top_ingredients(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Ingredients named by at least ``min_share`` of the records that list ingredients.
 
-    The ingredient vocabulary is small next to the records, so a single scan
-    with map-side partial counts yields counts for every ingredient; the share
-    threshold is then applied against the record total from the same scan.
+    One pass over the records: they are counted per distinct ingredient text
+    (map-side partial counts), and that much smaller table is checkpointed.
+    The record total and the per-ingredient counts both come from it, so the
+    counts are exact, which more than meets any error bound.
     """
-    rows = raw.where(F.col("hoatchat").isNotNull())
-    total = rows.count()
-    per_text = rows.groupBy("hoatchat").agg(F.count(F.lit(1)).alias("w"))
+    checkpoint_root(raw.sparkSession)
+    per_text = (raw.where(F.col("hoatchat").isNotNull())
+                .groupBy("hoatchat").agg(F.count(F.lit(1)).alias("w"))
+                .checkpoint())
+    total = per_text.agg(F.sum("w")).first()[0] or 0
     counts = (per_text.select(F.explode(ingredient_list(F.col("hoatchat"))).alias("ingredient"), "w")
               .groupBy("ingredient").agg(F.sum("w").alias("n")))
     return (counts.where(F.col("n") >= F.lit(total * min_share))
