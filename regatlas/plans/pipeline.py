@@ -46,7 +46,7 @@ def publish(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     return store.replace(name, df)
 
 
-def publish_all(store: TableStore, frames: dict[str, DataFrame], threads: int = 4) -> DataFrame:
+def publish_all(store: TableStore, frames: dict[str, DataFrame], threads: int = 8) -> DataFrame:
     """Write several tables as concurrent Spark jobs; one (table_name, row_count) row each.
 
     A failed table keeps its previous version readable; the others still commit.
