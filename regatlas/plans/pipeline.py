@@ -106,23 +106,32 @@ def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
     """Bring the dimension, the geocodes and the eight marts up to date, in that order.
 
     State tables are taken from ``store`` when it holds them and seeded from
-    ``source_dir`` on the first run.  Every step recomputes from its inputs and
-    writes a complete new version, so a rerun (also after a stop) converges to
-    the same tables without duplicates.
+    ``source_dir`` on the first run.  New addresses and new geocodes are then
+    appended (they never conflict with stored rows), while the marts are
+    written as complete new versions; a rerun, also after a stop, adds only
+    what is still missing, so it converges to the same tables without
+    duplicates.
     """
     reg = registry.load_registrations(spark, source_dir)
-    dimension = store.read(registry.ADDRESSES)
-    if dimension is None:
-        dimension = registry.read_optional(spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
-    geocodes = store.read(registry.GEOCODES)
-    if geocodes is None:
-        geocodes = registry.read_optional(spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
+    stored_dimension = store.read(registry.ADDRESSES)
+    dimension = stored_dimension if stored_dimension is not None else registry.read_optional(
+        spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
+    stored_geocodes = store.read(registry.GEOCODES)
+    geocodes = stored_geocodes if stored_geocodes is not None else registry.read_optional(
+        spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
     gazetteer, localities = registry.read_places(spark, source_dir)
     places = geo.place_index(gazetteer, localities)
 
-    dimension = extract_addresses(reg, dimension, store)
-    _, updated = geocode_backlog(dimension, geocodes, places, now)
-    geocodes = store.replace(registry.GEOCODES, updated)
+    # Once the store holds the state, both steps only insert rows, so they append.
+    if stored_dimension is None:
+        dimension = extract_addresses(reg, dimension, store)
+    else:
+        dimension = store.append(registry.ADDRESSES, addr.new_address_rows(reg, dimension))
+    written, updated = geocode_backlog(dimension, geocodes, places, now)
+    if stored_geocodes is None:
+        geocodes = store.replace(registry.GEOCODES, updated)
+    else:
+        geocodes = store.append(registry.GEOCODES, written)
     counts = [(registry.ADDRESSES, dimension.count()), (registry.GEOCODES, geocodes.count())]
     mart_counts = rebuild_marts(spark, reg, geocodes, store, as_of)
     head = spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -1,11 +1,13 @@
 """Parquet tables kept as numbered, complete versions.
 
 Parquet has no transactions, and Spark cannot overwrite a folder it is reading
-from.  Each write therefore lands in a new folder ``<root>/<table>/v<NNNNNN>``;
+from.  Each full write therefore lands in a new folder ``<root>/<table>/v<NNNNNN>``;
 Spark's commit protocol drops ``_SUCCESS`` there once every task has committed,
 and readers take the newest folder that has it.  A failed write leaves the
-previous version readable, and a rerun never sees half a table.  Old versions
-are kept; retention is left to the operator of the warehouse.
+previous version readable, and a rerun never sees half a table.  Insert-only
+changes (new addresses, new geocodes) are appended to the newest version
+instead of rewriting it.  Old versions are kept; retention is left to the
+operator of the warehouse.
 """
 
 from __future__ import annotations
@@ -59,6 +61,19 @@ class TableStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add ``df``'s rows to the newest version of ``name`` (creating it when absent).
+
+        Spark's commit protocol moves the new files into the version folder
+        only when every task has finished, so readers see all of the appended
+        rows or none; rows already stored are not rewritten.
+        """
+        path = self.latest_path(name)
+        if path is None:
+            return self.replace(name, df)
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
     def next_path(self, name: str) -> str:
         """Folder for the next version of ``name`` (for writers other than DataFrames, e.g. models)."""
         folders = self._version_folders(name)

@@ -307,3 +307,15 @@ def test_repeated_fault_records_count_once(spark):
                                    "place string, attempt int, outcome string")
     row = geo.lookup_with_retries(dim, geo.candidates(dim), places, faults).collect()
     assert [(r["calls"], r["priority"]) for r in row] == [(3, 1)]
+
+
+def test_appends_add_rows_without_rewriting(spark):
+    import tempfile
+
+    from regatlas.sources.tables import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append("t", spark.range(2))
+    path = store.latest_path("t")
+    grown = store.append("t", spark.range(2, 5))
+    assert store.latest_path("t") == path
+    assert sorted(r["id"] for r in grown.collect()) == [0, 1, 2, 3, 4]
