@@ -13,7 +13,7 @@ from regatlas.functions.geo import EARTH_RADIUS_KM, haversine_km
 from regatlas.functions.numbers import usable
 from regatlas.functions.text import address_key, address_parts, address_suffixes, strip_white_space
 from regatlas.operators.locations import dedupe_geocodes, usable_geocodes
-from regatlas.session import checkpoint_root
+from regatlas.session import checkpoint_root, materialize
 
 # Largest locality list shipped whole to every task for the nearest-locality search.
 MAX_BROADCAST_LOCALITIES = 200_000
@@ -218,7 +218,8 @@ def nearest_locality_by_grid(geocodes: DataFrame, localities: DataFrame, cell: f
     far.  A geocode is settled once its best distance is below a lower bound
     on the distance to anything outside the searched block: the latitude
     distance to the block's north and south edges, and the distance to the
-    meridians bounding it east and west.  Each round is checkpointed.
+    meridians bounding it east and west.  Each round is written to the
+    checkpoint folder.
     """
     spark = geocodes.sparkSession
     checkpoint_root(spark)
@@ -245,7 +246,8 @@ def nearest_locality_by_grid(geocodes: DataFrame, localities: DataFrame, cell: f
                 .select("address_id", F.struct(
                     haversine_km(F.col("latitude"), F.col("longitude"), F.col("_llat"), F.col("_llon"), radius)
                     .alias("d"), "place", "level").alias("best")))
-        best = best.unionByName(hits).groupBy("address_id").agg(F.min("best").alias("best")).checkpoint()
+        best = materialize(best.unionByName(hits).groupBy("address_id").agg(F.min("best").alias("best")),
+                           "nearest-best")
         lat_lo, lat_hi = (F.col("_pi") - r) * cell, (F.col("_pi") + r + 1) * cell
         south = F.when(F.col("_pi") - r <= low_row, F.lit(_FAR)).otherwise(
             F.lit(radius) * F.radians(F.col("latitude") - lat_lo))
@@ -258,7 +260,7 @@ def nearest_locality_by_grid(geocodes: DataFrame, localities: DataFrame, cell: f
                 .otherwise(F.lit(radius) * (F.lit(math.pi / 2) - F.abs(lat_r))))
         bounds = open_points.select("address_id", F.least(south, north, side).alias("_bound"))
         settled = best.join(bounds, "address_id").where(F.col("best.d") < F.col("_bound")).select("address_id")
-        open_points = open_points.join(settled, "address_id", "left_anti").checkpoint()
+        open_points = materialize(open_points.join(settled, "address_id", "left_anti"), "nearest-open")
         if open_points.limit(1).count() == 0:
             break
     return best.select("address_id", "best.place", "best.level", F.col("best.d").alias("distance_km"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regatlas.session import checkpoint_root
+from regatlas.session import materialize
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 500
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -18,22 +18,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     of every key's nodes back to those nodes and then jumps each label to its
     own label (pointer jumping), which shortens long chains quickly.  Both
     steps are min-aggregations, so a key shared by very many nodes is reduced
-    map-side.  Labels are checkpointed each round to keep the plan short and
-    to survive executor loss.  Returns (node, component).
+    map-side.  Labels are written to the checkpoint folder each round, which
+    keeps the plan and its size estimates short and survives executor loss.
+    Returns (node, component).
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    links = links.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    links = materialize(links.select("node", "key").distinct(), "component-links")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
     for _ in range(max_rounds):
         key_min = (links.join(labels, "node").groupBy("key").agg(F.min("label").alias("kmin")))
         via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("kmin").alias("kmin"))
         stepped = (labels.join(via_keys, "node", "left")
                    .select("node", F.least("label", F.coalesce("kmin", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("parent", "label")).alias("label"))
-                  .checkpoint())
+        jumped = materialize(stepped.join(parent, "label", "left")
+                             .select("node", F.least("label", F.coalesce("parent", "label")).alias("label")),
+                             "component-labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -74,3 +74,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the checkpoint root and return it read back.
+
+    Used by iterative jobs in place of ``checkpoint()``: the written table cuts
+    the lineage and survives executor loss like a checkpoint, and its size
+    estimate is the file size, whereas a checkpoint keeps the estimate of the
+    plan it replaced, which grows with every round of joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -251,3 +251,14 @@ def test_geocode_conflicts_blocks_give_the_same_distances(spark, odd_dir):
     split = {r["address_key"]: (r["rows"], r["points"], round(r["max_km"], 6))
              for r in geo_checks.geocode_conflicts(geocodes, block=1).collect()}
     assert whole and whole == split
+
+
+def test_components_of_a_long_chain(spark):
+    from regatlas.operators.graph import connected_components
+    # A chain n0 - n1 - ... - n199 linked through keys k0..k198, node names in scrambled order.
+    names = [f"n{(i * 37) % 200:03d}" for i in range(200)]
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    links = spark.createDataFrame([(names[i], f"k{i}") for i in range(199)] +
+                                  [(names[i + 1], f"k{i}") for i in range(199)], "node string, key string")
+    labels = {r["node"]: r["component"] for r in connected_components(nodes, links).collect()}
+    assert set(labels.values()) == {min(names)}
