@@ -7,35 +7,55 @@ from pyspark.sql import functions as F
 
 from regatlas.session import materialize
 
-MAX_ROUNDS = 500
+MAX_ROUNDS = 200
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to that node's smallest neighbour (or itself)."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (both.join(smallest, "a").where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    smallest = down.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    joined = down.join(smallest, "a")
+    return (joined.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .unionByName(joined.where(F.col("a") != F.col("m")).select("a", F.col("m").alias("b"))))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``links`` has (``node``, ``key``) and two
-    nodes are linked when they share a key.  Each round sends the smallest label
-    of every key's nodes back to those nodes and then jumps each label to its
-    own label (pointer jumping), which shortens long chains quickly.  Both
-    steps are min-aggregations, so a key shared by very many nodes is reduced
-    map-side.  Labels are written to the checkpoint folder each round, which
-    keeps the plan and its size estimates short and survives executor loss.
-    Returns (node, component).
+    nodes are linked when they share a key.  Each key first becomes a star: its
+    nodes are joined to the key's smallest node (an aggregation, so a key
+    shared by very many nodes is reduced map-side and no pairs are formed).
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) then
+    shrink every component to a star around its smallest node in a
+    logarithmic number of rounds, each a few aggregations and joins.  Edges
+    are written to the checkpoint folder each round, which keeps plans short
+    and survives executor loss.  Returns (node, component).
     """
-    links = materialize(links.select("node", "key").distinct(), "component-links")
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
+    links = links.select("node", "key").distinct()
+    hub = links.groupBy("key").agg(F.min("node").alias("b"))
+    edges = materialize(links.join(hub, "key").where(F.col("node") != F.col("b"))
+                        .select(F.col("node").alias("a"), "b").distinct(), "component-edges")
     for _ in range(max_rounds):
-        key_min = (links.join(labels, "node").groupBy("key").agg(F.min("label").alias("kmin")))
-        via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("kmin").alias("kmin"))
-        stepped = (labels.join(via_keys, "node", "left")
-                   .select("node", F.least("label", F.coalesce("kmin", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = materialize(stepped.join(parent, "label", "left")
-                             .select("node", F.least("label", F.coalesce("parent", "label")).alias("label")),
-                             "component-labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        large = materialize(_large_star(edges).distinct(), "component-edges")
+        small = materialize(_small_star(large).distinct(), "component-edges")
+        changed = (small.join(edges, ["a", "b"], "left_anti").limit(1).count()
+                   + edges.join(small, ["a", "b"], "left_anti").limit(1).count())
+        edges = small
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+            break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    smallest = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("b")))
+                .groupBy("a").agg(F.min("b").alias("component")))
+    return (nodes.select("node").distinct()
+            .join(smallest.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
