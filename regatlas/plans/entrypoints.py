@@ -19,7 +19,7 @@ from regatlas.operators import approx, entities, geo_checks, locations, marts, m
 from regatlas.plans import pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
-from regatlas.session import scratch_path, warehouse_root
+from regatlas.session import warehouse_root
 
 
 def store_for(spark: SparkSession, data_dir: str, area: str = "tables") -> TableStore:
@@ -402,8 +402,14 @@ def manufacturer_entity_matching(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def geocode_rounds_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round-by-round geocoding statistics; rounds are persisted in a fresh work area."""
-    work = TableStore(spark, scratch_path(spark, "geocode-rounds"))
+    """Round-by-round geocoding statistics.
+
+    Rounds are persisted in a work area keyed by the inputs' fingerprint, so a
+    rerun after a stop skips the rounds already finished.
+    """
+    stamp = registry.input_fingerprint(spark, data_dir, [registry.ADDRESSES, registry.GAZETTEER,
+                                                         registry.LOCALITIES])
+    work = TableStore(spark, f"{store_for(spark, data_dir, 'rounds').root}/{stamp}")
     return pipeline.geocode_rounds(registry.read_addresses(spark, data_dir), _places(spark, data_dir), work)
 
 

@@ -7,6 +7,8 @@ column pruning into the scans.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,3 +91,23 @@ def read_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def read_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FAULTS).select("place", F.col("attempt").cast("int"), "outcome")
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short digest of the named input files' paths, sizes and modification times.
+
+    Work folders keyed by it are reused by a rerun on unchanged inputs and
+    never by a run on changed ones.
+    """
+    jvm = spark.sparkContext._jvm
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            parts.append(f"{name}:absent")
+            continue
+        summary = fs.getContentSummary(path)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
