@@ -262,3 +262,21 @@ def test_components_of_a_long_chain(spark):
                                   [(names[i + 1], f"k{i}") for i in range(199)], "node string, key string")
     labels = {r["node"]: r["component"] for r in connected_components(nodes, links).collect()}
     assert set(labels.values()) == {min(names)}
+
+
+def test_geocode_rounds_resume_without_redoing_finished_rounds(spark, sf_small):
+    import tempfile
+
+    from regatlas.operators import geocoding as geo
+    from regatlas.plans import pipeline
+    from regatlas.sources.tables import TableStore
+    addresses = registry.read_addresses(spark, sf_small)
+    gazetteer, localities = registry.read_places(spark, sf_small)
+    places = geo.place_index(gazetteer, localities)
+    work = TableStore(spark, tempfile.mkdtemp(prefix="rounds-"))
+    first = sorted(map(tuple, pipeline.geocode_rounds(addresses, places, work).collect()))
+    written = {r: work.latest_path(f"round_{r:04d}") for r, *_ in first}
+    again = sorted(map(tuple, pipeline.geocode_rounds(addresses, places, work).collect()))
+    assert again == first
+    assert {r: work.latest_path(f"round_{r:04d}") for r, *_ in again} == written
+    assert all(path.endswith("v000001") for path in written.values())
