@@ -172,8 +172,11 @@ def nearest_locality(geocodes: DataFrame, localities: DataFrame,
     place, level = ref["place"].to_numpy(dtype=object), ref["level"].to_numpy(dtype=object)
     radius = EARTH_RADIUS_KM
 
+    # Geocodes per distance matrix, so one matrix stays near four million cells (32 MB).
+    block = max(1, 4_000_000 // len(ref))
+
     # Defined here so that it ships to Python workers by value, with numpy and pandas only.
-    def match(batches, block=2048):
+    def match(batches):
         for frame in batches:
             if not len(frame):
                 continue
