@@ -27,6 +27,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .unionByName(joined.where(F.col("a") != F.col("m")).select("a", F.col("m").alias("b"))))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """True when the edges form disjoint stars: one edge per leaf, and no centre is a leaf."""
+    if edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count():
+        return False
+    centres = edges.select(F.col("b").alias("a")).distinct()
+    return centres.join(edges.select("a"), "a", "left_semi").limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -36,22 +44,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     shared by very many nodes is reduced map-side and no pairs are formed).
     Alternating large-star and small-star rounds (Kiveris et al., 2014) then
     shrink every component to a star around its smallest node in a
-    logarithmic number of rounds, each a few aggregations and joins.  Edges
-    are written to the checkpoint folder each round, which keeps plans short
-    and survives executor loss.  Returns (node, component).
+    logarithmic number of rounds, each a few aggregations and joins; the loop
+    stops as soon as the edges form disjoint stars.  Edges are written to the
+    checkpoint folder each round, which keeps plans short and survives
+    executor loss.  Returns (node, component).
     """
     links = links.select("node", "key").distinct()
     hub = links.groupBy("key").agg(F.min("node").alias("b"))
     edges = materialize(links.join(hub, "key").where(F.col("node") != F.col("b"))
                         .select(F.col("node").alias("a"), "b").distinct(), "component-edges")
     for _ in range(max_rounds):
-        large = materialize(_large_star(edges).distinct(), "component-edges")
-        small = materialize(_small_star(large).distinct(), "component-edges")
-        changed = (small.join(edges, ["a", "b"], "left_anti").limit(1).count()
-                   + edges.join(small, ["a", "b"], "left_anti").limit(1).count())
-        edges = small
-        if changed == 0:
+        if _settled(edges):
             break
+        large = materialize(_large_star(edges).distinct(), "component-edges")
+        edges = materialize(_small_star(large).distinct(), "component-edges")
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     smallest = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("b")))
