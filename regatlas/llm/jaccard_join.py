@@ -25,7 +25,7 @@ from regatlas.session import materialize
 
 SIGNATURES = 48  # per size class; a link at the very threshold is missed with a chance below 1e-9
 SIZE_STEP = 1.5  # a size class ends at this multiple of its start
-DIMENSIONS = 64
+DIMENSIONS = 128
 LEAF = 32
 TILE = 4096  # points of one bucket compared in one task at most
 
@@ -101,21 +101,21 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     size = np.diff(np.r_[start, len(key)])
     of = np.repeat(np.arange(len(start)), size)
-    rank, size, leader = np.arange(len(key)) - start[of], size[of], doc[start[of]]
+    rank, size = np.arange(len(key)) - start[of], size[of]
     several = size > 1
-    key, doc, leader, block, blocks = (x[several] for x in (key, doc, leader, rank // TILE, -(-size // TILE)))
+    key, doc, size, block, blocks = (x[several] for x in (key, doc, size, rank // TILE, -(-size // TILE)))
     for other in range(int(blocks.max(initial=0))):
         at = blocks > other
         low, high = np.minimum(block[at], other), np.maximum(block[at], other)
         tile = mix(key[at].view(np.uint64) + (low * (1 << 20) + high).astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(tile.view(np.int64)), pa.array(doc[at]), pa.array(leader[at])], ["tile", "doc_id", "leader"])
+            [pa.array(tile.view(np.int64)), pa.array(doc[at]), pa.array(size[at])], ["tile", "doc_id", "met"])
 
 
 def _count_points(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         sets = shingle_sets(batch.column("text"), words, SPACED_LOWER)
-        points = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS).astype("<u4") for s in sets]
+        points = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=DIMENSIONS).astype("<u4") for s in sets]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"),
             pa.array([p.tobytes() for p in points], pa.binary()),
@@ -232,6 +232,12 @@ def _linked(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(partial(_verify, percent=percent), "a long, b long"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(node, component) of all documents in the links (a, b)."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
+    return connected_components(ends.select("node"), ends)
+
+
 def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """Label documents by the groups that links between similar shingle sets form.
 
@@ -244,8 +250,8 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     ``component_id``, the smallest id reachable by links.  A null or wordless
     text has no shingles and is its own component.  Rows without an id keep a
     null component; rows that share an id count as one document.  Equal sets
-    are joined first, so copies cost one row each, and then one link per
-    document is tried with the smallest id it meets.  Only documents that
+    are joined first, so copies cost one row each.  Then each document is
+    compared with one other, the one that meets the most.  Only documents that
     those links leave apart are compared further.
     """
     profiles = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -256,16 +262,19 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     firsts = filled.join(classes.select("digest", F.col("first_id").alias("doc_id")), ["doc_id", "digest"], "left_semi")
     meetings = materialize(
         firsts.select("doc_id", F.explode("signatures").alias("key")).repartition("key")
-        .mapInArrow(_meet, "tile long, doc_id long, leader long"), "shingle-meetings")
-
-    met = meetings.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+        .mapInArrow(_meet, "tile long, doc_id long, met long"), "shingle-meetings")
+
+    # The original of many edited copies meets more documents than they do: try it first.
+    met = materialize(meetings.groupBy("doc_id").agg(F.sum("met").alias("met")), "shingle-meetings")
+    hubs = meetings.select("tile", "doc_id").join(met, "doc_id").groupBy("tile").agg(
+        F.max(F.struct("met", (-F.col("doc_id")).alias("id"))).alias("hub"))
+    to_hub = (meetings.select("tile", "doc_id").join(hubs, "tile").where(F.col("doc_id") != -F.col("hub.id"))
+              .groupBy("doc_id").agg(F.max("hub").alias("hub")).select(F.col("doc_id").alias("a"), (-F.col("hub.id")).alias("b")))
     points = materialize(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(met, "doc_id", "left_semi")
         .mapInArrow(partial(_count_points, words=words), "doc_id long, point binary, shingles binary"), "shingle-points")
-    to_leader = materialize(_linked(met.where("leader < doc_id").select(F.col("leader").alias("a"),
-                                                                       F.col("doc_id").alias("b")), points, percent)
-                            .distinct(), "shingle-links")
-    labels = to_leader.select(F.col("b").alias("doc_id"), F.col("a").alias("label"))
+    first_links = materialize(_linked(to_hub, points, percent).distinct(), "shingle-links")
+    labels = _components(first_links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
     placed = (points.select("doc_id", "point").join(labels, "doc_id", "left")
               .withColumn("label", F.coalesce("label", "doc_id")))
     pairs = (meetings.select("tile", "doc_id").join(placed, "doc_id").repartition("tile")
@@ -273,11 +282,7 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
              .mapInArrow(partial(_search, percent=percent), "a long, b long").distinct())
     others = materialize(_linked(pairs, points, percent).distinct(), "shingle-links")
 
-    links = to_leader.unionByName(others)
-    merged = connected_components(
-        links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))),
-        links.select(F.col("b").alias("node"), F.col("a").alias("key"))
-        .unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("key"))))
+    merged = _components(first_links.unionByName(others))
     named = (classes.join(merged.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("digest", F.coalesce("component", "first_id").alias("component_id")))
     return (profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
