@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,11 +11,12 @@ import pyarrow.compute as pc
 
 # Splitting at every space differs from the tokenizer's own split only where a
 # space has white space before it and white space or the end after it.
-_ODD_SPACES = re.compile(r"\s (?:\s|$)")
+_ODD_SPACES = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}] ([\x09-\x0D\x1C-\x20\x{85}\p{Z}]|$)"
+KNOWN_WORDS = 500_000  # words whose ids are kept from one column to the next
 
 
 class TextEncoder:
-    """Encodes a column, every distinct word of it once.
+    """Encodes a column, every distinct word of it once, and keeps the ids of words seen before.
 
     The tokenizer's split keeps a space with the word after it, and merges never
     cross that split.  So the distinct words of a column are encoded in one long
@@ -35,6 +35,8 @@ class TextEncoder:
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():  # one character of a token stands for one byte
             self._bytes[i] = len(token)
+        self._known: dict[str, int] = {}
+        self._ids, self._length = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -44,42 +46,60 @@ class TextEncoder:
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        odd = [bool(_ODD_SPACES.search(t)) or any(a in t for a in self._added) for t in texts.to_pylist()]
-        whole = self.whole(texts.filter(pa.array(odd)).to_pylist())
-        pieces = pc.split_pattern(pc.if_else(pa.array(odd), pa.scalar("", pa.large_string()), texts), " ")
+        odd = pc.match_substring_regex(texts, _ODD_SPACES)
+        for token in self._added:
+            odd = pc.or_(odd, pc.match_substring(texts, token))
+        whole = self.whole(texts.filter(odd).to_pylist())
+        pieces = pc.split_pattern(pc.if_else(odd, pa.scalar("", pa.large_string()), texts), " ")
         words = pieces.flatten().dictionary_encode()
         ends = np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)
         firsts = np.r_[0, ends[:-1]]
         code = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        distinct = words.dictionary.to_pylist()
-
         # The first word of a text has no space before it.
-        heads = self.whole(words.dictionary.take(pa.array(code[firsts])).to_pylist())
-        plain = [bool(w) and not w[0].isspace() for w in distinct]
-        ids, length = self._distinct([w for w, p in zip(distinct, plain) if p])
-        alone = self.whole([" " + w for w, p in zip(distinct, plain) if not p])
-        place = np.empty(len(distinct), np.int64)
-        place[np.array(plain, bool)] = np.arange(len(length))
-        place[~np.array(plain, bool)] = len(length) + np.arange(len(alone))
-        code = place[code]
-        code[firsts] = len(length) + len(alone) + np.arange(len(heads))
-        several = alone + heads
-        if whole:  # their place is the single empty piece that stands for them
-            code[firsts[np.array(odd)]] = len(length) + len(several) + np.arange(len(whole))
-            several += whole
-        ids = np.concatenate([ids, *several])
-        length = np.r_[length, [len(x) for x in several]].astype(np.int64)
-        start = np.cumsum(length) - length
+        alone = self.whole(words.dictionary.take(pa.array(code[firsts])).to_pylist())
+        code = self._codes(words.dictionary.to_pylist())[code]
+        code[firsts] = len(self._length) + np.arange(len(alone))
+        # A text encoded whole takes the place of the single empty piece that stands for it.
+        code[firsts[odd.to_numpy(zero_copy_only=False)]] = len(self._length) + len(alone) + np.arange(len(whole))
+
+        ids = np.concatenate([self._ids, *alone, *whole])
+        length = np.r_[self._length, [len(x) for x in alone + whole]].astype(np.int64)
         take = length[code]
         done = np.cumsum(take)
-        out = ids[np.repeat(start[code] - (done - take), take) + np.arange(done[-1])]
+        out = ids[np.repeat((np.cumsum(length) - length)[code] - (done - take), take) + np.arange(done[-1])]
+        self._forget_beyond(KNOWN_WORDS)
         return out, np.r_[0, done[ends - 1]]
 
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _codes(self, words: list[str]) -> np.ndarray:
+        """Where the ids of a space and each word stand among the known ones; new words are added."""
+        known = self._known
+        codes = list(map(known.get, words))
+        missing = [i for i, code in enumerate(codes) if code is None]
+        plain = [i for i in missing if words[i] and not words[i][0].isspace()]
+        single = [i for i in missing if not words[i] or words[i][0].isspace()]
+        ids, length = self._joined([words[i] for i in plain])
+        found = self.whole([" " + words[i] for i in single])
+        for code, i in enumerate(plain + single, len(known)):
+            codes[i] = known[words[i]] = code
+        self._ids = np.concatenate([self._ids, ids, *found])
+        self._length = np.r_[self._length, length, [len(x) for x in found]].astype(np.int64)
+        return np.array(codes, np.int64)
+
+    def _forget_beyond(self, words: int) -> None:
+        """Keep the words that came first; common words come early."""
+        for _ in range(len(self._known) - words):
+            self._known.popitem()
+        if len(self._length) > words:
+            self._length = self._length[:words]
+            self._ids = self._ids[:self._length.sum()]
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and each word, all in a row, and how many each has."""
         if not words:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        text = pa.array(words, pa.large_string())
         ids = self.whole([" " + " ".join(words)])[0]
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ends = np.cumsum(pc.binary_length(text).to_numpy() + 1)
         last = np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1
         return ids, np.diff(last, prepend=0)
 
