@@ -26,10 +26,31 @@ from regatlas.session import materialize
 
 SHARD_TOKENS = 1 << 22
 BLOCK_BYTES = 1 << 15
+RUN = 1 << 16
 ENCODE_BYTES = 8 << 20
 MAGIC = 0x31544C5657  # "WVLT1"
 
 
+def _sorted_by(bits: np.ndarray, values: np.ndarray, back: bool = False) -> np.ndarray:
+    """Values whose bit is 0, then those whose bit is 1, each in their order; or ``back`` from that to the bits' order.
+
+    Goes through runs that fit the processor's cache.
+    """
+    out = np.empty_like(values)
+    ends = [0, len(bits) - int(np.count_nonzero(bits))]
+    for at in range(0, len(bits), RUN):
+        run = slice(at, at + RUN)
+        for one, own in enumerate((~bits[run], bits[run])):
+            own = np.flatnonzero(own)
+            sorted_run = slice(ends[one], ends[one] + len(own))
+            if back:
+                out[run][own] = values[sorted_run]
+            else:
+                out[sorted_run] = values[run].take(own)
+            ends[one] += len(own)
+    return out
+
+
 def build(ids: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, lengths: np.ndarray, first: tuple[int, int]) -> bytes:
     """One shard file. ``known`` marks documents that have an id; ``first`` is the shard's place in the corpus order."""
     ids = ids.astype(np.uint32 if len(ids) and ids.max() > 0xFFFF else np.uint16)
@@ -37,7 +58,7 @@ def build(ids: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, lengths: np.n
     pack = zstandard.ZstdCompressor(level=1).compress
     blocks, sizes, ones = [], [], []
     for bit in range(planes - 1, -1, -1):
-        is_one = ((ids >> bit) & 1).view(np.uint8 if ids.itemsize == 1 else ids.dtype).astype(bool)
+        is_one = ((ids >> bit) & 1).astype(bool)
         packed = np.packbits(is_one)
         count = 0
         for at in range(0, len(packed), BLOCK_BYTES):
@@ -47,7 +68,7 @@ def build(ids: np.ndarray, doc_ids: np.ndarray, known: np.ndarray, lengths: np.n
             ones.append(count)
             count += int(np.bitwise_count(block).sum())
         ones.append(count)
-        ids = np.concatenate([ids[~is_one], ids[is_one]])
+        ids = _sorted_by(is_one, ids)
     head = np.array([MAGIC, *first, len(doc_ids), len(ids), planes], "<i8")
     return b"".join([head.tobytes(), doc_ids.astype("<i8").tobytes(), lengths.astype("<i8").tobytes(),
                      np.array(sizes, "<i8").tobytes(), np.array(ones, "<i8").tobytes(),
@@ -147,9 +168,7 @@ class TokenFile:
         for plane in range(self.planes - 1, -1, -1):
             packed = [self._block(plane, b) for b in range(self._per_plane)]
             one = np.unpackbits(np.concatenate(packed), count=self.n_tokens).view(bool) if packed else out.astype(bool)
-            placed, zeros = np.empty_like(out), self._zeros(plane)
-            placed[~one], placed[one] = out[:zeros], out[zeros:]
-            out = placed | (one.astype(out.dtype) << (self.planes - 1 - plane))
+            out = _sorted_by(one, out, back=True) | (one.astype(out.dtype) << (self.planes - 1 - plane))
         return out
 
 
