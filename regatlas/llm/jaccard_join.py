@@ -174,8 +174,21 @@ def close_pairs(points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     return order[left], order[right]
 
 
-def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of one tile that the bound lets through and that share no verified partner."""
+def _closest(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs hold, for one of their points, its largest overlap bound relative to the sizes."""
+    overlap = np.concatenate([np.minimum(points[left[i:i + (1 << 14)]], points[right[i:i + (1 << 14)]]).sum(axis=1)
+                              for i in range(0, len(left), 1 << 14)] or [np.zeros(0)])
+    size = points.sum(axis=1)
+    order = np.argsort(-overlap / (size[left] + size[right]), kind="stable")
+    ends = np.stack([left[order], right[order]], axis=1).ravel()
+    return np.unique(order[np.unique(ends, return_index=True)[1] // 2])
+
+
+def _search(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents of one tile that the bound lets through and that no links join yet.
+
+    With ``closest``, only each document's most promising pair over these tiles.
+    """
     table = _gather(batches)
     if table is None:
         return
@@ -191,7 +204,11 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
             apart = label[left] != label[right]
             left, right = left[apart], right[apart]
             keep = _possible(points, points, left, right, percent)
-            found = np.stack([doc[left[keep]], doc[right[keep]]], axis=1)
+            left, right = left[keep], right[keep]
+            if closest:
+                best = _closest(points, left, right)
+                left, right = left[best], right[best]
+            found = np.stack([doc[left], doc[right]], axis=1)
             pairs[:] = [np.unique(np.concatenate([*pairs, np.sort(found, axis=1)]), axis=0)]
             small.clear()
 
@@ -274,15 +291,17 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(met, "doc_id", "left_semi")
         .mapInArrow(partial(_count_points, words=words), "doc_id long, point binary, shingles binary"), "shingle-points")
     first_links = materialize(_linked(to_hub, points, percent).distinct(), "shingle-links")
-    labels = _components(first_links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-    placed = (points.select("doc_id", "point").join(labels, "doc_id", "left")
-              .withColumn("label", F.coalesce("label", "doc_id")))
-    pairs = (meetings.select("tile", "doc_id").join(placed, "doc_id").repartition("tile")
-             .select("tile", "doc_id", "label", "point")
-             .mapInArrow(partial(_search, percent=percent), "a long, b long").distinct())
-    others = materialize(_linked(pairs, points, percent).distinct(), "shingle-links")
-
-    merged = _components(first_links.unionByName(others))
+    links = first_links
+    # First each document's closest partner, then all pairs between the groups that are still apart.
+    for closest in (True, False):
+        labels = _components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+        placed = (points.select("doc_id", "point").join(labels, "doc_id", "left")
+                  .withColumn("label", F.coalesce("label", "doc_id")))
+        pairs = (meetings.select("tile", "doc_id").join(placed, "doc_id").repartition("tile")
+                 .select("tile", "doc_id", "label", "point")
+                 .mapInArrow(partial(_search, percent=percent, closest=closest), "a long, b long").distinct())
+        links = links.unionByName(materialize(_linked(pairs, points, percent).distinct(), "shingle-links"))
+    merged = _components(links)
     named = (classes.join(merged.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("digest", F.coalesce("component", "first_id").alias("component_id")))
     return (profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))

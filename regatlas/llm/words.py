@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps a Python worker alive for later tasks, of other jobs too."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold at most ``max_bytes`` of text each, or a single longer text."""
@@ -54,6 +63,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             last = max(first + 1, int(np.searchsorted(total, done + max_bytes, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
