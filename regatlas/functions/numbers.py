@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FRACTION = "#" * 24
+# Enough for the shortest decimal of any double down to 1e-320.
+_FRACTION = "#" * 340
 # At least one fractional digit: 74.0, 0.0005.
 DECIMAL_WITH_FRACTION = "0.0" + _FRACTION[1:]
 # Whole numbers without a fractional part: 74, -78.45.

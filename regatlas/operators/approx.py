@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatlas.functions.labels import registrant_origin
 from regatlas.operators.profiles import ingredient_list
-from regatlas.session import checkpoint_root
 
 QUANTILE_ACCURACY = 10_000
 
@@ -44,37 +41,18 @@ def approx_validity_quantiles(reg: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def top_ingredients(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Ingredients named by at least ``min_share`` of the records that list ingredients.
 
-    One pass over the records: they are counted per distinct ingredient text
-    (map-side partial counts), and that much smaller table is checkpointed.
-    The record total and the per-ingredient counts both come from it, so the
-    counts are exact, which more than meets any error bound.
+    Each record's text is split and its ingredients are counted, with partial
+    counts before the shuffle, so no long text is moved.  The counts are exact,
+    which more than meets any error bound.
     """
-    checkpoint_root(raw.sparkSession)
-    per_text = (raw.where(F.col("hoatchat").isNotNull())
-                .groupBy("hoatchat").agg(F.count(F.lit(1)).alias("w"))
-                .checkpoint())
-    total = per_text.agg(F.sum("w")).first()[0] or 0
-    counts = (per_text.select(F.explode(ingredient_list(F.col("hoatchat"))).alias("ingredient"), "w")
-              .groupBy("ingredient").agg(F.sum("w").alias("n")))
+    named = raw.where(F.col("hoatchat").isNotNull())
+    total = named.count()
+    counts = (named.select(F.explode(ingredient_list(F.col("hoatchat"))).alias("ingredient"))
+              .groupBy("ingredient").agg(F.count(F.lit(1)).alias("n")))
     return (counts.where(F.col("n") >= F.lit(total * min_share))
             .select("ingredient", F.col("n").cast("double").alias("registrations")))
 
 
-# Most strata whose sampling bounds are shipped whole to every task.
-MAX_BROADCAST_STRATA = 100_000
-
-
-def _small(strata_table: DataFrame) -> DataFrame:
-    """Broadcast a per-stratum table when its row count is within the bound.
-
-    Beyond it the join stays a shuffle join, where adaptive execution splits
-    the partitions of hot strata.
-    """
-    if strata_table.count() <= MAX_BROADCAST_STRATA:
-        return F.broadcast(strata_table)
-    return strata_table
-
-
 def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01, seed: int = 17,
                       spread: float = 6.0) -> DataFrame:
     """Exactly ceil(m * fraction) rows of every stratum of m rows, each row equally likely.
@@ -95,7 +73,7 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
     bounds = sizes.select(*strata, k.alias("_k"),
                           F.greatest(F.lit(0.0), (k - slack) / F.col("_m")).alias("_lo"),
                           F.least(F.lit(1.0), (k + slack) / F.col("_m")).alias("_hi")).cache()
-    joined = drawn.join(_small(bounds), strata, "inner")
+    joined = drawn.join(bounds, strata, "inner")
     tally = (joined.groupBy(*strata)
              .agg(F.count(F.when(F.col("_u") < F.col("_lo"), 1)).alias("_below"),
                   F.count(F.when((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")), 1)).alias("_band")))
@@ -105,7 +83,7 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
                           F.when(good, F.col("_lo")).otherwise(F.lit(0.0)).alias("_lo"),
                           F.when(good, F.col("_hi")).otherwise(F.lit(1.01)).alias("_hi"),
                           F.when(good, F.col("_below")).otherwise(F.lit(0)).alias("_below")).cache()
-    rows = drawn.join(_small(plan), strata, "inner")
+    rows = drawn.join(plan, strata, "inner")
     sure = rows.where(F.col("_u") < F.col("_lo"))
     band = rows.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
     ranked = band.withColumn("_r", F.row_number().over(Window.partitionBy(*strata).orderBy("_u")))
@@ -123,6 +101,3 @@ def sampled_registration_audit(reg: DataFrame, fraction: float = 0.01, seed: int
                     "loaded_at"))
     return stratified_sample(base, ["registrant_origin", "category_code"], fraction, seed)
 
-
-def expected_sample_size(m: int, fraction: float = 0.01) -> int:
-    return math.ceil(m * fraction)

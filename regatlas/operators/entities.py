@@ -54,10 +54,12 @@ _ACCENTED, _PLAIN = _accent_table()
 
 # Legal-form and filler words dropped from names before matching (after accent folding).
 LEGAL_FORMS = [
-    "cong", "ty", "co", "phan", "tnhh", "mtv", "jsc", "ltd", "limited", "pvt", "private", "inc",
+    "cong", "ty", "cty", "ctcp", "cp", "co", "phan", "tnhh", "mtv", "jsc", "ltd", "limited", "pvt", "private", "inc",
     "incorporated", "corp", "corporation", "company", "gmbh", "ag", "sa", "spa", "srl", "llc", "plc",
     "bv", "nv", "kg", "kft", "oy", "ab", "as", "the", "and", "of",
 ]
+# Legal forms whose words also occur in names, so only the whole phrase is dropped.
+LEGAL_PHRASES = ["trach nhiem huu han", "mot thanh vien"]
 # Industry words shared by many unrelated companies, also dropped so that matching rests on the
 # distinctive part of a name (after accent folding).
 INDUSTRY_WORDS = [
@@ -71,50 +73,54 @@ _DROPPED = LEGAL_FORMS + INDUSTRY_WORDS
 def canonical_name(name: Column) -> Column:
     """Name folded for matching: lower case, accents removed, punctuation, legal forms and
     industry words dropped."""
-    folded = F.translate(F.lower(name), _ACCENTED, _PLAIN)
+    # Combining marks of decomposed letters go; composed letters are translated.
+    folded = F.translate(F.regexp_replace(F.lower(name), r"\p{M}+", ""), _ACCENTED, _PLAIN)
+    folded = F.regexp_replace(folded, r"\b([a-z])\. ?(?=[a-z]\b)", "$1")  # g.m.b.h. is gmbh
+    folded = F.replace(F.replace(folded, F.lit("ks"), F.lit("x")), F.lit("kv"), F.lit("qu"))  # as foreign names are respelled
+    folded = F.regexp_replace(folded, rf"\b({'|'.join(LEGAL_PHRASES)})\b", " ")
     words = F.split(F.trim(F.regexp_replace(folded, f"[^a-z0-9]+|[{WHITE_SPACE}]+", " ")), " ")
     kept = F.filter(words, lambda w: (w != F.lit("")) & ~w.isin(*_DROPPED))
     return F.array_join(kept, " ")
 
 
-def _shingles(text: Column, n: int = 3) -> Column:
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - n + 1)),
-        lambda i: F.substring(padded, i, n)))
+def _is_misspelling(a: Column, b: Column) -> Column:
+    """One letter more, less or different, or two neighbours swapped; digits never differ by mistake."""
+    letters = lambda x: F.sort_array(F.split(x, ""))
+    digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
+    distance = F.levenshtein(a, b)
+    return (digits(a) == digits(b)) & ((distance <= 1) | ((distance == 2) & (F.length(a) == F.length(b))
+                                                          & (letters(a) == letters(b))))
 
 
-def manufacturer_entity_matching(reg: DataFrame, bands: int = 12, rows_per_band: int = 8) -> DataFrame:
-    """Match manufacturer spellings of one company across typos, legal forms and transliteration.
+def manufacturer_entity_matching(reg: DataFrame, shortest: int = 5) -> DataFrame:
+    """Match manufacturer spellings of one company across typos, legal form and transliteration.
 
     Names are folded (:func:`canonical_name`); spellings with the same folded
-    name match outright.  For near matches each folded name gets a MinHash
-    signature over character trigrams, cut into ``bands`` bands of
-    ``rows_per_band`` values; two names match when some band agrees, which
-    happens with probability ``1 - (1 - J**r)**b`` for trigram Jaccard J (about
-    0.98 at J = 0.85, 0.05 at J = 0.5).  Names and their band keys form a
-    bipartite graph whose connected components are the entities, so candidate
-    pairs are never materialised.  Returns (manufacturer, canonical_name,
-    entity, entity_size, registrations); ``entity`` is the smallest spelling.
+    name match outright.  Folded names of ``shortest`` letters or more also
+    match if one is a misspelling of the other.  Candidates are found by
+    deletion: two names one typing error apart become equal when the right
+    letter is left out of each.  So few names can share such a rest that
+    comparing them in pairs stays cheap.  Each pair is then checked before it
+    links.  Returns (manufacturer, canonical_name, entity, entity_size,
+    registrations); ``entity`` is the smallest spelling.
     """
     names = (reg.where(F.col("manufacturer").isNotNull())
              .groupBy(F.col("manufacturer").alias("node"))
              .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"))
              .withColumn("canonical_name", canonical_name(F.col("node"))))
-    # Each trigram is hashed once; the signature's values re-hash those longs with one seed each.
-    hashed = (names.where(F.length("canonical_name") > 0)
-              .select("node", "canonical_name",
-                      F.transform(_shingles(F.col("canonical_name")), lambda g: F.xxhash64(g)).alias("_h")))
-
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, F.lit(seed))))
-
-    signed = hashed.select("node", "canonical_name",
-                           F.array(*[min_hash(seed) for seed in range(bands * rows_per_band)]).alias("_sig"))
-    band_keys = [F.concat_ws(":", F.lit(b), F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band))
-                             .cast("string")) for b in range(bands)]
-    links = signed.select("node", F.explode(F.array(
-        *band_keys, F.concat(F.lit("name:"), F.col("canonical_name")))).alias("key"))
+    folded = names.where(F.length("canonical_name") > 0).select("canonical_name").distinct()
+    name = F.col("canonical_name")
+    rests = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    keys = (folded.where(F.length(name) >= shortest)
+            .select("canonical_name", F.explode(F.array_distinct(F.array_append(rests, name))).alias("rest")))
+    pairs = (keys.join(keys.select(F.col("canonical_name").alias("other"), "rest"), "rest")
+             .where(F.col("canonical_name") < F.col("other")).select("canonical_name", "other").distinct()
+             .where(_is_misspelling(F.col("canonical_name"), F.col("other"))))
+    by_name = names.where(F.length("canonical_name") > 0).select("node", "canonical_name")
+    links = (by_name.select("node", F.col("canonical_name").alias("key"))
+             .unionByName(by_name.join(pairs.select(F.col("other").alias("canonical_name"), F.col("canonical_name").alias("key")),
+                                       "canonical_name").select("node", "key")))
     labels = connected_components(names.select("node"), links)
     entities = _with_sizes(labels, "manufacturer", "entity", "entity_size")
     return (entities.join(names.select(F.col("node").alias("manufacturer"), "canonical_name", "registrations"),

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +11,8 @@ from regatlas.functions.geo import EARTH_RADIUS_KM, haversine_km
 from regatlas.functions.numbers import usable
 from regatlas.functions.text import address_key, address_parts, address_suffixes, strip_white_space
 from regatlas.operators.locations import dedupe_geocodes, usable_geocodes
-from regatlas.session import checkpoint_root, materialize
+from regatlas.session import materialize
 
-# Largest locality list shipped whole to every task for the nearest-locality search.
-MAX_BROADCAST_LOCALITIES = 200_000
 OUTLIER_KM = 1500.0
 
 
@@ -150,119 +146,54 @@ def stale_geocodes(geocodes: DataFrame, resolved: DataFrame) -> DataFrame:
             .select("address_id", "stored_latitude", "stored_longitude", "current_latitude", "current_longitude"))
 
 
-def nearest_locality(geocodes: DataFrame, localities: DataFrame,
-                     max_localities: int = MAX_BROADCAST_LOCALITIES) -> DataFrame:
-    """For each usable stored geocode, the nearest locality (ties to the smallest place).
-
-    The locality list is a bounded reference table: its size is checked, then
-    it is shipped once to every task and each Arrow batch of geocodes is
-    matched with vectorised haversine distances, so no pairs are materialised
-    as rows and geocodes never move between executors.  A list above
-    ``max_localities`` rows is searched with :func:`nearest_locality_by_grid`.
-    """
-    n = localities.count()
-    if n > max_localities:
-        return nearest_locality_by_grid(geocodes, localities)
-    if n == 0:
-        return geocodes.sparkSession.createDataFrame(
-            [], "address_id bigint, place string, level string, distance_km double")
-    ref = localities.select("place", "level", "latitude", "longitude").toPandas()
-    ref = ref.sort_values("place", key=lambda s: s.map(lambda x: x.encode("utf-32-be"))).reset_index(drop=True)
-    lat, lon = np.radians(ref["latitude"].to_numpy()), np.radians(ref["longitude"].to_numpy())
-    place, level = ref["place"].to_numpy(dtype=object), ref["level"].to_numpy(dtype=object)
-    radius = EARTH_RADIUS_KM
-
-    # Geocodes per distance matrix, so one matrix stays near four million cells (32 MB).
-    block = max(1, 4_000_000 // len(ref))
-
-    # Defined here so that it ships to Python workers by value, with numpy and pandas only.
-    def match(batches):
-        for frame in batches:
-            if not len(frame):
-                continue
-            plat = np.radians(frame["latitude"].to_numpy())
-            plon = np.radians(frame["longitude"].to_numpy())
-            best_i = np.empty(len(frame), dtype=np.int64)
-            best_d = np.empty(len(frame), dtype=np.float64)
-            for start in range(0, len(frame), block):
-                a_lat, a_lon = plat[start:start + block, None], plon[start:start + block, None]
-                h = (np.sin((lat[None, :] - a_lat) / 2) ** 2
-                     + np.cos(a_lat) * np.cos(lat[None, :]) * np.sin((lon[None, :] - a_lon) / 2) ** 2)
-                d = 2 * radius * np.arcsin(np.sqrt(np.minimum(1.0, h)))
-                # Localities are sorted by place, so the first minimum is the smallest place on ties.
-                idx = np.argmin(d, axis=1)
-                best_i[start:start + block] = idx
-                best_d[start:start + block] = d[np.arange(len(idx)), idx]
-            yield pd.DataFrame({"address_id": frame["address_id"].to_numpy(), "place": place[best_i],
-                                "level": level[best_i], "distance_km": best_d})
-
-    points = geocodes.where(usable(F.col("latitude"), F.col("longitude"))).select(
-        "address_id", "latitude", "longitude")
-    return points.mapInPandas(match, "address_id bigint, place string, level string, distance_km double")
-
-
 _FAR = 1.0e9
 
 
-def _ring(r: int) -> list[tuple[int, int]]:
-    """Grid offsets at Chebyshev distance exactly ``r``."""
-    if r == 0:
-        return [(0, 0)]
-    return [(di, dj) for di in range(-r, r + 1) for dj in range(-r, r + 1) if max(abs(di), abs(dj)) == r]
+# Cell sizes in degrees of the successive searches; the last one covers the globe.
+GRID_CELLS = (1, 5, 20, 90, 360)
 
 
-def nearest_locality_by_grid(geocodes: DataFrame, localities: DataFrame, cell: float = 1.0,
-                             radius: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Exact nearest locality for locality lists too large to ship to every task.
+def nearest_locality(geocodes: DataFrame, localities: DataFrame, cells: tuple[int, ...] = GRID_CELLS,
+                     radius: float = EARTH_RADIUS_KM) -> DataFrame:
+    """For each usable stored geocode, the nearest locality (ties to the smallest place).
 
-    Localities are bucketed into ``cell``-degree grid cells.  Round r joins
-    every still-open geocode with the localities of the cells at ring distance
-    r around its own cell (an equi-join on the cell), and keeps the closest so
-    far.  A geocode is settled once its best distance is below a lower bound
-    on the distance to anything outside the searched block: the latitude
-    distance to the block's north and south edges, and the distance to the
-    meridians bounding it east and west.  Each round is written to the
-    checkpoint folder.
+    Each round lays a coarser grid over the globe and joins every geocode that is
+    still open with the localities of its own cell and the eight around it.  A
+    geocode is settled once its best distance is below a lower bound on the
+    distance to anything outside those cells: to the latitudes north and south
+    of them, and to the meridians east and west.  Most settle in the first
+    round, so few are compared with many localities.  Each round is written to
+    the checkpoint folder.
     """
     spark = geocodes.sparkSession
-    checkpoint_root(spark)
-    lat_cells, lon_cells = int(math.ceil(180 / cell)), int(math.ceil(360 / cell))
-    low_row, high_row = int(math.floor(-90 / cell)), int(math.floor(90 / cell))
-    points = (geocodes.where(usable(F.col("latitude"), F.col("longitude")))
-              .select("address_id", "latitude", "longitude",
-                      F.floor(F.col("latitude") / cell).cast("int").alias("_pi"),
-                      F.floor(F.col("longitude") / cell).cast("int").alias("_pj"))
-              .checkpoint())
-    places = localities.select("place", "level", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon"),
-                               F.floor(F.col("latitude") / cell).cast("int").alias("_ci"),
-                               F.pmod(F.floor(F.col("longitude") / cell).cast("int"), F.lit(lon_cells)).alias("_cj"))
+    open_points = materialize(geocodes.where(usable(F.col("latitude"), F.col("longitude")))
+                              .select("address_id", "latitude", "longitude"), "nearest-open")
     best = spark.createDataFrame([], "address_id bigint, best struct<d:double,place:string,level:string>")
-    open_points = points
-    lat_r = F.radians("latitude")
-    for r in range(0, max(lat_cells, lon_cells) + 1):
-        offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in _ring(r)])
-        cells = (open_points.select("address_id", "latitude", "longitude", "_pi", "_pj",
-                                    F.explode(offsets).alias("_o"))
-                 .select("address_id", "latitude", "longitude", (F.col("_pi") + F.col("_o.di")).alias("_ci"),
-                         F.pmod(F.col("_pj") + F.col("_o.dj"), F.lit(lon_cells)).alias("_cj")))
-        hits = (cells.join(places, ["_ci", "_cj"])
+    around = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    for cell in cells:
+        columns = 360 // cell
+        row, column = F.floor(F.col("latitude") / cell).cast("int"), F.floor(F.col("longitude") / cell).cast("int")
+        placed = open_points.withColumn("_pi", row).withColumn("_pj", column)
+        places = localities.select("place", "level", F.col("latitude").alias("_llat"), F.col("longitude").alias("_llon"),
+                                   row.alias("_ci"), F.pmod(column, F.lit(columns)).alias("_cj"))
+        searched = (placed.select("address_id", "latitude", "longitude", "_pi", "_pj", F.explode(around).alias("_o"))
+                    .select("address_id", "latitude", "longitude", (F.col("_pi") + F.col("_o.di")).alias("_ci"),
+                            F.pmod(F.col("_pj") + F.col("_o.dj"), F.lit(columns)).alias("_cj")).distinct())
+        hits = (searched.join(places, ["_ci", "_cj"])
                 .select("address_id", F.struct(
                     haversine_km(F.col("latitude"), F.col("longitude"), F.col("_llat"), F.col("_llon"), radius)
                     .alias("d"), "place", "level").alias("best")))
-        best = materialize(best.unionByName(hits).groupBy("address_id").agg(F.min("best").alias("best")),
-                           "nearest-best")
-        lat_lo, lat_hi = (F.col("_pi") - r) * cell, (F.col("_pi") + r + 1) * cell
-        south = F.when(F.col("_pi") - r <= low_row, F.lit(_FAR)).otherwise(
-            F.lit(radius) * F.radians(F.col("latitude") - lat_lo))
-        north = F.when(F.col("_pi") + r >= high_row, F.lit(_FAR)).otherwise(
-            F.lit(radius) * F.radians(lat_hi - F.col("latitude")))
-        gap = F.radians(F.least(F.col("longitude") - (F.col("_pj") - r) * cell,
-                                (F.col("_pj") + r + 1) * cell - F.col("longitude")))
-        side = (F.when(F.lit((2 * r + 1) * cell >= 360), F.lit(_FAR))
-                .when(gap < F.lit(math.pi / 2), F.lit(radius) * F.asin(F.sin(gap) * F.cos(lat_r)))
-                .otherwise(F.lit(radius) * (F.lit(math.pi / 2) - F.abs(lat_r))))
-        bounds = open_points.select("address_id", F.least(south, north, side).alias("_bound"))
-        settled = best.join(bounds, "address_id").where(F.col("best.d") < F.col("_bound")).select("address_id")
+        best = materialize(best.unionByName(hits).groupBy("address_id").agg(F.min("best").alias("best")), "nearest-best")
+        south = F.when((F.col("_pi") - 1) * cell <= -90, F.lit(_FAR)).otherwise(
+            F.lit(radius) * F.radians(F.col("latitude") - (F.col("_pi") - 1) * cell))
+        north = F.when((F.col("_pi") + 2) * cell > 90, F.lit(_FAR)).otherwise(
+            F.lit(radius) * F.radians((F.col("_pi") + 2) * cell - F.col("latitude")))
+        gap = F.radians(F.least(F.col("longitude") - (F.col("_pj") - 1) * cell, (F.col("_pj") + 2) * cell - F.col("longitude")))
+        to_pole = F.lit(math.pi / 2) - F.abs(F.radians("latitude"))
+        side = F.lit(_FAR) if 3 * cell >= 360 else F.lit(radius) * F.when(
+            gap < math.pi / 2, F.asin(F.sin(gap) * F.cos(F.radians("latitude")))).otherwise(to_pole)
+        settled = (best.join(placed.select("address_id", F.least(south, north, side).alias("_bound")), "address_id")
+                   .where(F.col("best.d") < F.col("_bound")).select("address_id"))
         open_points = materialize(open_points.join(settled, "address_id", "left_anti"), "nearest-open")
         if open_points.limit(1).count() == 0:
             break

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from regatlas.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to that node's smallest neighbour (or itself)."""
@@ -35,7 +33,7 @@ def _settled(edges: DataFrame) -> bool:
     return centres.join(edges.select("a"), "a", "left_semi").limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``links`` has (``node``, ``key``) and two
@@ -53,13 +51,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     hub = links.groupBy("key").agg(F.min("node").alias("b"))
     edges = materialize(links.join(hub, "key").where(F.col("node") != F.col("b"))
                         .select(F.col("node").alias("a"), "b").distinct(), "component-edges")
-    for _ in range(max_rounds):
-        if _settled(edges):
-            break
+    while not _settled(edges):
         large = materialize(_large_star(edges).distinct(), "component-edges")
         edges = materialize(_small_star(large).distinct(), "component-edges")
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     smallest = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("b")))
                 .groupBy("a").agg(F.min("b").alias("component")))
     return (nodes.select("node").distinct()

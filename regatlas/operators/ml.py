@@ -36,14 +36,6 @@ def product_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", F.concat_ws(" ", *[tagged(c) for c in TEXT_COLUMNS]))
 
 
-def spread_out(df: DataFrame) -> DataFrame:
-    """Repartition a training set read from few input splits, so every core takes part."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def category_pipeline(features: int = 1 << 18, smoothing: float = 0.01) -> Pipeline:
     """Tokens of the product text, hashed term counts, multinomial naive Bayes.
 
@@ -67,7 +59,7 @@ def train_category_model(raw: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) ->
     train = (product_text(raw.where((F.col("loaded_at") < bound) & F.col("phanloaithuocenum").between(lo, hi)))
              .withColumn("_label", (F.col("phanloaithuocenum") - lo).cast("double"))
              .select("_text", "_label"))
-    return category_pipeline().fit(spread_out(train))
+    return category_pipeline().fit(train)
 
 
 def predict_categories(model: PipelineModel, raw: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
@@ -120,20 +112,22 @@ def monthly_issue_counts(reg: DataFrame) -> DataFrame:
                     F.coalesce("registrations", F.lit(0)).cast("double").alias("registrations")))
 
 
-def volume_forecast(monthly: DataFrame, horizon: int = 12, history: int = 36) -> DataFrame:
+def volume_forecast(monthly: DataFrame, horizon: int = 12, half_life: float = 12.0) -> DataFrame:
     """Forecast monthly registrations per origin for ``horizon`` months after the last observed one.
 
-    Model: a least-squares linear trend over the last ``history`` months times
-    a month-of-year seasonal index (mean ratio of actual to trend), fitted
-    with aggregates over the monthly series only.
+    Model: a least-squares linear trend times a month-of-year seasonal index
+    (mean ratio of actual to trend), fitted on the whole history with
+    aggregates over the monthly series only.  A month counts half as much as
+    one ``half_life`` months later, so old years fade instead of being cut off.
     """
     last = Window.partitionBy("registrant_origin")
     series = (monthly.withColumn("_end", F.max("month").over(last))
               .withColumn("t", F.months_between("month", "_end").cast("int"))
-              .where(F.col("t") > -history))
+              .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life)))
     fit = series.groupBy("registrant_origin").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("registrations").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("registrations")).alias("sty"),
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("registrations")).alias("sy"), F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("w") * F.col("t") * F.col("registrations")).alias("sty"),
         F.max("_end").alias("_end"))
     denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator) \
@@ -143,7 +137,7 @@ def volume_forecast(monthly: DataFrame, horizon: int = 12, history: int = 36) ->
     trend = F.greatest(F.lit(1e-9), F.col("intercept") + F.col("slope") * F.col("t"))
     season = (series.join(fit.select("registrant_origin", "slope", "intercept"), "registrant_origin")
               .groupBy("registrant_origin", F.month("month").alias("moy"))
-              .agg(F.avg(F.col("registrations") / trend).alias("seasonal")))
+              .agg((F.sum(F.col("w") * F.col("registrations")) / F.sum(F.col("w") * trend)).alias("seasonal")))
     future = fit.select("registrant_origin", "slope", "intercept", "_end",
                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("t"))
     future = future.withColumn("forecast_month", F.add_months("_end", F.col("t")))

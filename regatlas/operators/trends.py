@@ -43,7 +43,7 @@ def valid_registrations_by_country(reg: DataFrame, as_of=REPORTING_DATE) -> Data
     """Records still valid on ``as_of`` per exact manufacturing-country text (null is a row)."""
     return (reg.where(valid_filter(F.col("expires_at"), as_of))
             .groupBy("site_country")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("valid_count")))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("valid")))
 
 
 def registrations_per_year_by_category(reg: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
-from regatlas.operators import approx, entities, geo_checks, locations, marts, ml, profiles, trends
+from regatlas.operators import approx, entities, geo_checks, history, locations, marts, ml, profiles, trends
 from regatlas.plans import pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
@@ -207,12 +207,15 @@ def geocode_pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geocode the next fifty pending addresses; returns the rows this batch writes."""
-    written, table = pipeline.geocode_backlog(registry.read_addresses(spark, data_dir),
-                                              registry.read_geocodes(spark, data_dir),
-                                              _places(spark, data_dir), batch_size=addr.BATCH_SIZE)
-    stored = store_for(spark, data_dir, "batches").replace(registry.GEOCODES, table)
-    return stored.join(written.select("address_id"), "address_id")
+    """Geocode the next fifty pending addresses and commit their rows as one part of the geocode table.
+
+    The part is a table version of its own beside the stored geocodes, so the
+    write is as small as the batch, and a repeated run replaces it.
+    """
+    written, _ = pipeline.geocode_backlog(registry.read_addresses(spark, data_dir),
+                                          registry.read_geocodes(spark, data_dir),
+                                          _places(spark, data_dir), batch_size=addr.BATCH_SIZE)
+    return store_for(spark, data_dir, "batches").replace(f"{registry.GEOCODES}_next", written)
 
 
 def regeocode_all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,3 +473,21 @@ def decision_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def shelf_life_by_dosage_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelf life in months per dosage form."""
     return trends.shelf_life_by_dosage_form(_reg(spark, data_dir))
+
+
+# --- the registry's past and coming gaps ------------------------------------------
+
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures at every past month end."""
+    return history.dashboard_history(registry.raw_registrations(spark, data_dir))
+
+
+def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each registration number, written as a table."""
+    return _publish(spark, data_dir, "registration_history",
+                    history.registration_history(registry.raw_registrations(spark, data_dir)))
+
+
+def supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient combinations whose last valid registration expires within six months."""
+    return history.supply_gaps(registry.raw_registrations(spark, data_dir))

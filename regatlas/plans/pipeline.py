@@ -105,33 +105,25 @@ def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
                      as_of=marts.REPORTING_DATE, now: dt.datetime = geo.GEOCODED_AT) -> DataFrame:
     """Bring the dimension, the geocodes and the eight marts up to date, in that order.
 
-    State tables are taken from ``store`` when it holds them and seeded from
-    ``source_dir`` on the first run.  New addresses and new geocodes are then
-    appended (they never conflict with stored rows), while the marts are
-    written as complete new versions; a rerun, also after a stop, adds only
-    what is still missing, so it converges to the same tables without
-    duplicates.
+    State comes from ``store`` and from the tables in ``source_dir``: stored rows
+    keep their ids, and given rows that the store lacks are taken in.  Every
+    table is written as a complete new version, so a stop leaves the last one
+    whole, and a rerun converges to the same tables without duplicates.
     """
     reg = registry.load_registrations(spark, source_dir)
-    stored_dimension = store.read(registry.ADDRESSES)
-    dimension = stored_dimension if stored_dimension is not None else registry.read_optional(
-        spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
-    stored_geocodes = store.read(registry.GEOCODES)
-    geocodes = stored_geocodes if stored_geocodes is not None else registry.read_optional(
-        spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
-    gazetteer, localities = registry.read_places(spark, source_dir)
-    places = geo.place_index(gazetteer, localities)
-
-    # Once the store holds the state, both steps only insert rows, so they append.
-    if stored_dimension is None:
-        dimension = extract_addresses(reg, dimension, store)
-    else:
-        dimension = store.append(registry.ADDRESSES, addr.new_address_rows(reg, dimension))
-    written, updated = geocode_backlog(dimension, geocodes, places, now)
-    if stored_geocodes is None:
-        geocodes = store.replace(registry.GEOCODES, updated)
-    else:
-        geocodes = store.append(registry.GEOCODES, written)
+    dimension = registry.read_optional(spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
+    stored = store.read(registry.ADDRESSES)
+    if stored is not None:
+        new = dimension.join(stored, addr.PAIR, "left_anti").join(stored, "id", "left_anti")
+        dimension = stored.unionByName(new.select(stored.columns))
+    geocodes = registry.read_optional(spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
+    stored = store.read(registry.GEOCODES)
+    if stored is not None:
+        geocodes = stored.unionByName(geocodes.join(stored, "address_id", "left_anti").select(stored.columns))
+    places = geo.place_index(*registry.read_places(spark, source_dir))
+
+    dimension = extract_addresses(reg, dimension, store)
+    geocodes = store.replace(registry.GEOCODES, geocode_backlog(dimension, geocodes, places, now)[1])
     counts = [(registry.ADDRESSES, dimension.count()), (registry.GEOCODES, geocodes.count())]
     mart_counts = rebuild_marts(spark, reg, geocodes, store, as_of)
     head = spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -163,17 +155,20 @@ def geocode_rounds(addresses: DataFrame, places: DataFrame, work: TableStore) ->
 
     Round r looks up the priority-r candidate of every address that has one
     and no hit in an earlier round.  Each round's lookups are written to
-    ``work`` before the next round starts; a rerun with the same ``work``
-    store skips finished rounds.  Returns (round, looked_up, resolved,
-    distinct_places) for rounds 0 to the largest priority.
+    ``work`` before the next round starts.  A run that was stopped resumes
+    there; once a run completes, the next one looks everything up again.
+    Returns (round, looked_up, resolved, distinct_places) for rounds 0 to the
+    largest priority.
     """
     spark = addresses.sparkSession
     cands = geo.candidates(addresses).select("address_id", "priority", "place")
     top = cands.agg(F.max("priority")).first()[0]
     known = places.select("place", F.lit(True).alias("hit")).distinct()
     rounds = []
+    finished = work.latest_path("finished_runs")
+    run = finished.rsplit("/", 1)[-1] if finished else "v000000"
     for r in range(0 if top is None else top + 1):
-        name = f"round_{r:04d}"
+        name = f"after_{run}_round_{r:04d}"
         done = work.read(name)
         if done is None:
             todo = cands.where(F.col("priority") == r)
@@ -193,7 +188,7 @@ def geocode_rounds(addresses: DataFrame, places: DataFrame, work: TableStore) ->
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)
-    return out
+    return work.replace("finished_runs", out)
 
 
 def resolve_with_service(addresses: DataFrame, resolver, work: TableStore, partitions: int = 2) -> DataFrame:
@@ -204,7 +199,8 @@ def resolve_with_service(addresses: DataFrame, resolver, work: TableStore, parti
     search stops at the first hit as the one-address-at-a-time loop does, and
     a place shared by many addresses is requested once.  Each round's answers
     are written to ``work`` before the next round, so later actions (and a
-    rerun with the same ``work``) never call the service again for them.
+    rerun with the same ``work``) never call the service again for them; only
+    places without a stored answer are looked up.
     Returns (address_id, place, priority, latitude, longitude), nulls when
     nothing hit.
     """
@@ -215,10 +211,13 @@ def resolve_with_service(addresses: DataFrame, resolver, work: TableStore, parti
     for r in range(0 if top is None else top + 1):
         todo = cands.where(F.col("priority") == r).join(hits.select("address_id"), "address_id", "left_anti")
         name = f"service_round_{r:04d}"
+        asked = todo.select("place", "is_country").distinct()
         answers = work.read(name)
-        if answers is None:
-            answers = work.replace(name, geo.service_lookup(todo.select("place", "is_country").distinct(),
-                                                            resolver, partitions))
+        if answers is not None:
+            asked = asked.join(answers, ["place", "is_country"], "left_anti")
+        if answers is None or asked.limit(1).count():
+            new = geo.service_lookup(asked, resolver, partitions)
+            answers = work.replace(name, new if answers is None else answers.unionByName(new))
         found = (todo.join(answers.where(F.col("latitude").isNotNull()), ["place", "is_country"])
                  .select("address_id", "place", F.col("priority").cast("int"), "latitude", "longitude"))
         hits = work.replace(f"service_hits_{r:04d}", hits.unionByName(found))

@@ -74,19 +74,32 @@ class BatchFolders:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _attempts(self, batch_id: int) -> list[tuple[int, bool]]:
+        """Numbers of the writes begun for a batch, and whether each was committed."""
+        folder = self._Path(f"{self.root}/batch_id={batch_id}")
+        if not self._fs.exists(folder):
+            return []
+        begun = [s.getPath() for s in self._fs.listStatus(folder) if s.getPath().getName().startswith("attempt=")]
+        return sorted((int(p.getName().split("=", 1)[1]), self._fs.exists(self._Path(p, "_SUCCESS"))) for p in begun)
+
     def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
+        """Folder of the batch's committed write."""
+        done = [n for n, committed in self._attempts(batch_id) if committed]
+        return f"{self.root}/batch_id={batch_id}/attempt={done[0]}"
 
     def committed(self, batch_id: int) -> bool:
-        return self._fs.exists(self._Path(self.path(batch_id), "_SUCCESS"))
+        return any(committed for _, committed in self._attempts(batch_id))
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        """Write a batch once; a replay of a committed batch is a no-op."""
-        if self.committed(batch_id):
-            return
-        if self._fs.exists(self._Path(self.path(batch_id))):
-            raise RuntimeError(f"{self.path(batch_id)} holds an uncommitted write; remove it to resume")
-        df.write.mode("errorifexists").parquet(self.path(batch_id))
+        """Write a batch once; a replay of a committed batch is a no-op.
+
+        A write that was stopped halfway stays where it is, unread, and the
+        batch is written again beside it.
+        """
+        begun = self._attempts(batch_id)
+        if not any(committed for _, committed in begun):
+            number = begun[-1][0] + 1 if begun else 1
+            df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id}/attempt={number}")
 
     def batch_ids(self) -> list[int]:
         root = self._Path(self.root)
@@ -113,7 +126,7 @@ class BatchFolders:
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
         return (self.spark.read.option("basePath", self.root).schema(schema)
                 .parquet(*[self.path(b) for b in ids])
-                .withColumn("batch_id", F.col("batch_id").cast("int")))
+                .withColumn("batch_id", F.col("batch_id").cast("int")).drop("attempt"))
 
 
 # --- jobs ------------------------------------------------------------------------
@@ -179,30 +192,26 @@ def dedupe_registrations_stream(stream: DataFrame, out_dir: str, checkpoint: str
                                 state_partitions: int | None = None) -> DataFrame:
     """Emit only the first arrival of each (registration number, issue date).
 
-    Two chained stateful operators, both in the JVM.  A per-batch aggregation
-    keyed by (number, issue date, batch time) picks each key's earliest record
-    within the batch (smallest load time, then smallest row); a watermark on
-    the batch time finalises and evicts those groups right after their batch,
-    so this state never outlives a batch.  ``dropDuplicates`` on the key then
-    passes a key's first batch winner and remembers only the key itself,
-    across batches and restarts.  Records missing either key pass through a
-    second, stateless query.  Returns all emitted records.
+    In each batch an aggregation picks each key's earliest record (smallest load
+    time, then smallest row), and keys that an earlier batch emitted are
+    dropped.  What was emitted is the state, so neither clocks nor watermarks
+    matter, and a key's later arrivals never replace its first.  Records missing
+    either key all pass.  Returns all emitted records.
     """
-    spark = stream.sparkSession
     cols = EXPORT_COLUMNS
     key = ["sodangky", "ngaycapsodangky"]
-    keyed = (stream.where(F.col("sodangky").isNotNull() & F.col("ngaycapsodangky").isNotNull())
-             .withColumn("_batch_time", F.current_timestamp())
-             .withWatermark("_batch_time", "0 seconds"))
-    per_batch = (keyed.groupBy(*key, "_batch_time")
-                 .agg(F.min(F.struct("loaded_at", F.struct(*cols).alias("row"))).alias("_first")))
-    firsts = per_batch.dropDuplicates(key).select("_first.row.*")
-    _run(firsts.writeStream.format("parquet").option("path", f"{out_dir}/keyed").outputMode("append"),
-         f"{checkpoint}/keyed", state_partitions)
-    unkeyed = stream.where(F.col("sodangky").isNull() | F.col("ngaycapsodangky").isNull()).select(*cols)
-    _run(unkeyed.writeStream.format("parquet").option("path", f"{out_dir}/unkeyed").outputMode("append"),
-         f"{checkpoint}/unkeyed")
-    return spark.read.parquet(f"{out_dir}/keyed").unionByName(spark.read.parquet(f"{out_dir}/unkeyed"))
+    has_key = F.col("sodangky").isNotNull() & F.col("ngaycapsodangky").isNotNull()
+    folders = BatchFolders(stream.sparkSession, out_dir)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        firsts = (batch.where(has_key).groupBy(*key)
+                  .agg(F.min(F.struct("loaded_at", F.struct(*cols).alias("row"))).alias("first")).select("first.row.*"))
+        seen = folders.read(EXPORT_SCHEMA, before=batch_id).select(*key)
+        folders.write(batch_id, firsts.join(seen, key, "left_anti").select(*cols)
+                      .unionByName(batch.where(~has_key).select(*cols)))
+
+    _run(stream.writeStream.outputMode("append").foreachBatch(emit), checkpoint, state_partitions)
+    return folders.read(EXPORT_SCHEMA).drop("batch_id")
 
 
 def new_addresses_stream(stream: DataFrame, start: DataFrame, out_root: str, checkpoint: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
@@ -212,18 +213,17 @@ def test_volume_forecast_beats_flat_history_on_held_out_year(spark):
             .agg(F.avg("registrations")).collect()}
     err = sum(abs(fc[k] - v) for k, v in held.items())
     flat_err = sum(abs(flat[k[0]] - v) for k, v in held.items())
-    assert err <= 1.5 * flat_err
+    assert err <= flat_err
 
 
-def test_grid_search_finds_the_same_nearest_locality(spark, sf_small):
+def test_nearest_locality_does_not_depend_on_the_grid(spark, sf_small):
     from regatlas.operators import geo_checks
     geocodes = registry.read_geocodes(spark, sf_small)
     localities = registry.read_table(spark, sf_small, registry.LOCALITIES)
-    shipped = {r["address_id"]: (r["place"], round(r["distance_km"], 6))
-               for r in geo_checks.nearest_locality(geocodes, localities).collect()}
-    grid = {r["address_id"]: (r["place"], round(r["distance_km"], 6))
-            for r in geo_checks.nearest_locality_by_grid(geocodes, localities, cell=2.0).collect()}
-    assert grid == shipped
+    found = [{r["address_id"]: (r["place"], round(r["distance_km"], 6))
+              for r in geo_checks.nearest_locality(geocodes, localities, cells=cells).collect()}
+             for cells in (geo_checks.GRID_CELLS, (360,))]  # the single cell compares all with all
+    assert found[0] == found[1] and found[0]
 
 
 def test_refresh_after_a_stop_converges(spark, sf_small):
@@ -264,19 +264,46 @@ def test_components_of_a_long_chain(spark):
     assert set(labels.values()) == {min(names)}
 
 
-def test_geocode_rounds_resume_without_redoing_finished_rounds(spark, sf_small):
+def test_geocode_rounds_resume_after_a_stop_and_start_anew_when_done(spark, sf_small):
     import tempfile
 
     from regatlas.operators import geocoding as geo
     from regatlas.plans import pipeline
     from regatlas.sources.tables import TableStore
     addresses = registry.read_addresses(spark, sf_small)
-    gazetteer, localities = registry.read_places(spark, sf_small)
-    places = geo.place_index(gazetteer, localities)
-    work = TableStore(spark, tempfile.mkdtemp(prefix="rounds-"))
+    places = geo.place_index(*registry.read_places(spark, sf_small))
+
+    class Stopping(TableStore):
+        written: list[str] = []
+        stop_at = "round_0002"
+
+        def replace(self, name, df, attempts=3):
+            if self.stop_at and name.endswith(self.stop_at):
+                raise InterruptedError(name)
+            self.written.append(name)
+            return super().replace(name, df, attempts)
+
+    work = Stopping(spark, tempfile.mkdtemp(prefix="rounds-"))
+    with pytest.raises(InterruptedError):
+        pipeline.geocode_rounds(addresses, places, work)
+    work.stop_at = None
     first = sorted(map(tuple, pipeline.geocode_rounds(addresses, places, work).collect()))
-    written = {r: work.latest_path(f"round_{r:04d}") for r, *_ in first}
-    again = sorted(map(tuple, pipeline.geocode_rounds(addresses, places, work).collect()))
-    assert again == first
-    assert {r: work.latest_path(f"round_{r:04d}") for r, *_ in again} == written
-    assert all(path.endswith("v000001") for path in written.values())
+    assert len(set(work.written)) == len(work.written)  # finished rounds were not looked up again
+    fewer = sorted(map(tuple, pipeline.geocode_rounds(addresses, places.limit(0), work).collect()))
+    assert sum(r[2] for r in first) > 0 == sum(r[2] for r in fewer)
+
+
+def test_entity_matching_agrees_with_clerks(spark):
+    """Judged name pairs: no different companies are joined, and most spellings of one company are."""
+    pairs = spark.read.parquet(str(request_dir("sf0.01")) + "/manufacturer_name_pairs.parquet").where("same_company is not null")
+    names = pairs.selectExpr("name_a as manufacturer").union(pairs.selectExpr("name_b"))
+    entity = {r["manufacturer"]: r["entity"] for r in entities.manufacturer_entity_matching(names).collect()}
+    judged = [(r["same_company"], entity[r["name_a"]] == entity[r["name_b"]]) for r in pairs.collect()]
+    joined = [same for same, found in judged if found]
+    assert sum(joined) >= 0.98 * len(joined)
+    assert sum(joined) >= 0.8 * sum(same for same, _ in judged)
+    # Names made up for the test: swapped letters and decomposed accents match, word order and added words don't.
+    made = ["Hetero", "Hetreo", "Phước Mỹ", unicodedata.normalize("NFD", "Phước Mỹ"), "Phước Mỹ Long", "Thuận Long", "Long Thuận"]
+    frame = spark.createDataFrame([(n,) for n in made], "manufacturer string")
+    got = {r["manufacturer"]: r["entity"] for r in entities.manufacturer_entity_matching(frame).collect()}
+    assert got["Hetero"] == got["Hetreo"] and len(set(got.values())) == 5
