@@ -227,7 +227,10 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> I
             flush()
             waiting = 0
     flush()
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[0][:, 0]), pa.array(pairs[0][:, 1])], ["a", "b"])
+    # One row per document with all its partners here; other tasks find many of the same.
+    first, start = np.unique(pairs[0][:, 0], return_index=True)
+    partners = pa.ListArray.from_arrays(pa.array(np.r_[start, len(pairs[0])].astype(np.int32)), pa.array(pairs[0][:, 1]))
+    yield pa.RecordBatch.from_arrays([pa.array(first), partners], ["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -299,7 +302,9 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
                   .withColumn("label", F.coalesce("label", "doc_id")))
         pairs = (meetings.select("tile", "doc_id").join(placed, "doc_id").repartition("tile")
                  .select("tile", "doc_id", "label", "point")
-                 .mapInArrow(partial(_search, percent=percent, closest=closest), "a long, b long").distinct())
+                 .mapInArrow(partial(_search, percent=percent, closest=closest), "a long, b array<long>")
+                 .groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("b"))).alias("b"))
+                 .select("a", F.explode("b").alias("b")))
         links = links.unionByName(materialize(_linked(pairs, points, percent).distinct(), "shingle-links"))
     merged = _components(links)
     named = (classes.join(merged.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -15,7 +15,7 @@ from regatlas.llm.words import chunks
 from regatlas.session import materialize
 
 PIECES_PER_TASK = 200_000
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 
 class CapacityTree:
