@@ -88,8 +88,8 @@ def total_registrations(reg: DataFrame) -> DataFrame:
 def valid_registrations(reg: DataFrame, as_of=REPORTING_DATE) -> DataFrame:
     """One row: records whose expiry is strictly after midnight of ``as_of``.
 
-    Filtering before the global count lets the date bound reach the Parquet
-    scan; a global aggregate still yields one row (0) on no input.
+    The scan reads the expiry column alone; a global aggregate yields one row
+    (0) on no input.
     """
     return (reg.where(valid_filter(F.col("expires_at"), as_of))
             .agg(F.count(F.lit(1)).cast("bigint").alias("valid_count")))

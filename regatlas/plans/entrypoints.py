@@ -1,12 +1,14 @@
 """Runnable jobs over a folder of input tables: ``job(spark, data_dir) -> DataFrame``.
 
 Each job reads the registry export and state tables from ``data_dir`` (one
-Parquet file per table), computes its result with the operators, writes the
+Parquet file per table, or ``table:<database>`` for tables of the catalog),
+computes its result with the operators, writes the
 tables it owns to the warehouse (see :func:`store_for`) and returns its result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 
@@ -52,21 +54,21 @@ def total_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "total_registrations", marts.total_registrations(_reg(spark, data_dir)))
 
 
-def valid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_registrations(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Records still valid on the reporting date (expiry after its midnight); written as a table."""
-    return _publish(spark, data_dir, "valid_registrations", marts.valid_registrations(_reg(spark, data_dir)))
+    return _publish(spark, data_dir, "valid_registrations", marts.valid_registrations(_reg(spark, data_dir), as_of))
 
 
-def expired_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def expired_registrations(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Whole records expired at midnight of the reporting date; written as a table."""
     return _publish(spark, data_dir, "expired_registrations",
-                    marts.expired_registrations(_reg(spark, data_dir)))
+                    marts.expired_registrations(_reg(spark, data_dir), as_of))
 
 
-def expiring_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiring_registrations(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Whole records valid on the reporting date that expire within six months; written as a table."""
     return _publish(spark, data_dir, "expiring_registrations",
-                    marts.expiring_registrations(_reg(spark, data_dir)))
+                    marts.expiring_registrations(_reg(spark, data_dir), as_of))
 
 
 def registrations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +96,16 @@ def production_locations(spark: SparkSession, data_dir: str) -> DataFrame:
                     locations.production_locations(_reg(spark, data_dir), geocodes))
 
 
-def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_marts(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """All eight marts from the given registrations and geocodes; (table_name, row_count)."""
     return pipeline.rebuild_marts(spark, _reg(spark, data_dir), registry.read_geocodes(spark, data_dir),
-                                  store_for(spark, data_dir, "marts"))
+                                  store_for(spark, data_dir, "marts"), as_of)
 
 
-def refresh_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_registry(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE,
+                     now: dt.datetime = geo.GEOCODED_AT, resolver=None) -> DataFrame:
     """Dimension, geocodes, then the eight marts, in order; (table_name, row_count)."""
-    return pipeline.refresh_registry(spark, data_dir, store_for(spark, data_dir, "refresh"))
+    return pipeline.refresh_registry(spark, data_dir, store_for(spark, data_dir, "refresh"), as_of, now, resolver)
 
 
 # --- address dimension -------------------------------------------------------
@@ -118,7 +121,10 @@ def assign_address_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_manufacturing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension after appending unseen pairs, written as a table."""
+    """The dimension after appending unseen pairs, written as a table.
+
+    It follows from the given tables alone; ``refresh_registry`` keeps ids from run to run.
+    """
     return pipeline.extract_addresses(_reg(spark, data_dir), registry.read_addresses(spark, data_dir),
                                       store_for(spark, data_dir))
 
@@ -200,7 +206,10 @@ def lookup_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geocode the whole backlog and write the geocode table after the upsert."""
+    """Geocode the whole backlog and write the geocode table after the upsert.
+
+    It follows from the given tables alone; ``refresh_registry`` adds to what earlier runs stored.
+    """
     _, table = pipeline.geocode_backlog(registry.read_addresses(spark, data_dir),
                                         registry.read_geocodes(spark, data_dir), _places(spark, data_dir))
     return store_for(spark, data_dir).replace(registry.GEOCODES, table)
@@ -250,14 +259,14 @@ def expiries_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.expiries_per_month(_reg(spark, data_dir))
 
 
-def expiring_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiring_by_manufacturer(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Per manufacturer, records expiring within six months of the reporting date."""
-    return trends.expiring_by_manufacturer(_reg(spark, data_dir))
+    return trends.expiring_by_manufacturer(_reg(spark, data_dir), as_of)
 
 
-def valid_registrations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_registrations_by_country(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Records valid on the reporting date per exact manufacturing-country text."""
-    return trends.valid_registrations_by_country(_reg(spark, data_dir))
+    return trends.valid_registrations_by_country(_reg(spark, data_dir), as_of)
 
 
 def registrations_per_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,6 +497,6 @@ def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     history.registration_history(registry.raw_registrations(spark, data_dir)))
 
 
-def supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_gaps(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Ingredient combinations whose last valid registration expires within six months."""
-    return history.supply_gaps(registry.raw_registrations(spark, data_dir))
+    return history.supply_gaps(registry.raw_registrations(spark, data_dir), as_of)

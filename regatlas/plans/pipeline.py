@@ -8,6 +8,7 @@ wrote read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +78,13 @@ def extract_addresses(reg: DataFrame, dimension: DataFrame, store: TableStore,
     return store.replace(name, addr.extend_dimension(reg, dimension))
 
 
-def geocode_backlog(addresses: DataFrame, geocodes: DataFrame, places: DataFrame,
+def geocode_backlog(addresses: DataFrame, geocodes: DataFrame, places: DataFrame | None,
                     now: dt.datetime = geo.GEOCODED_AT, batch_size: int | None = None,
-                    after_id: int = 0) -> tuple[DataFrame, DataFrame]:
+                    after_id: int = 0, resolve: Callable[[DataFrame], DataFrame] | None = None,
+                    ) -> tuple[DataFrame, DataFrame]:
     """Resolve pending addresses (optionally only the next batch) and upsert accepted results.
 
+    ``resolve`` takes the pending addresses and replaces the lookup in ``places``.
     Returns (rows written by this run, geocode table after the run).  Stored
     rows are never looked up again; misses stay pending for the next run.
     """
@@ -89,7 +92,7 @@ def geocode_backlog(addresses: DataFrame, geocodes: DataFrame, places: DataFrame
     if batch_size is not None:
         pending = addr.next_geocode_batch(pending, batch_size, after_id)
     work = pending.select(F.col("address_id").alias("id"), "diachisanxuat", "nuocsanxuat")
-    resolved = geo.resolve_addresses(work, geo.candidates(work), places)
+    resolved = resolve(work) if resolve else geo.resolve_addresses(work, geo.candidates(work), places)
     written = geo.stamp(geo.accepted_geocodes(work, resolved), now)
     return written, geo.upsert_geocodes(geocodes, written)
 
@@ -102,9 +105,14 @@ def regeocode_all(addresses: DataFrame, geocodes: DataFrame, places: DataFrame,
 
 
 def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
-                     as_of=marts.REPORTING_DATE, now: dt.datetime = geo.GEOCODED_AT) -> DataFrame:
+                     as_of=marts.REPORTING_DATE, now: dt.datetime = geo.GEOCODED_AT, resolver=None) -> DataFrame:
     """Bring the dimension, the geocodes and the eight marts up to date, in that order.
 
+    Pending addresses are looked up in the place lists, or with ``resolver``, a
+    geocoding function as :func:`resolve_with_service` takes it.  Its answers
+    are kept for the day of ``now``: a run that was stopped goes on from them,
+    and a run on a later day asks again for places that had no answer.
+
     State comes from ``store`` and from the tables in ``source_dir``: stored rows
     keep their ids, and given rows that the store lacks are taken in.  Every
     table is written as a complete new version, so a stop leaves the last one
@@ -120,10 +128,17 @@ def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
     stored = store.read(registry.GEOCODES)
     if stored is not None:
         geocodes = stored.unionByName(geocodes.join(stored, "address_id", "left_anti").select(stored.columns))
-    places = geo.place_index(*registry.read_places(spark, source_dir))
+    places = resolve = None
+    if resolver is None:
+        places = geo.place_index(*registry.read_places(spark, source_dir))
+    else:
+        answers = TableStore(spark, f"{store.root}/service-{now:%Y-%m-%d}")
+
+        def resolve(pending: DataFrame) -> DataFrame:
+            return resolve_with_service(pending, resolver, answers)
 
     dimension = extract_addresses(reg, dimension, store)
-    geocodes = store.replace(registry.GEOCODES, geocode_backlog(dimension, geocodes, places, now)[1])
+    geocodes = store.replace(registry.GEOCODES, geocode_backlog(dimension, geocodes, places, now, resolve=resolve)[1])
     counts = [(registry.ADDRESSES, dimension.count()), (registry.GEOCODES, geocodes.count())]
     mart_counts = rebuild_marts(spark, reg, geocodes, store, as_of)
     head = spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -138,9 +153,9 @@ def yearly_counts_incremental(spark: SparkSession, source_dir: str, store: Table
     """Maintain registrations per year and origin from the records loaded since ``cutoff``.
 
     The state is the per-year table over records loaded before the cutoff (the
-    previous refresh).  The update reads only records loaded at or after the
-    cutoff, a filter that reaches the Parquet scan, and its yearly counts are
-    added to the state; the result equals a full recount.
+    previous refresh).  The update counts only records loaded at or after the
+    cutoff and adds them to the state; the result equals a full recount.  Both
+    steps scan three columns: Parquet readers skip no rows by the load time.
     """
     reg = registry.load_registrations(spark, source_dir)
     bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")

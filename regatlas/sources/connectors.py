@@ -8,6 +8,8 @@ executors read in parallel instead of one connection pulling the whole table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,19 +58,31 @@ def read_source(spark: SparkSession, spec: str, partition_column: str | None = N
     return reader.load()
 
 
+def _publish_view(df: DataFrame, name: str) -> None:
+    catalog = df.sparkSession.catalog
+    if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table, not a view over written versions")
+    database, _, table = name.rpartition(".")
+    found = [re.fullmatch(rf"{re.escape(table.lower())}_v(\d+)", t.name.lower())
+             for t in catalog.listTables(database or None)]
+    version = f"{name}_v{max((int(m[1]) for m in found if m), default=0) + 1:06d}"
+    df.write.mode("errorifexists").saveAsTable(version)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+
+
 def write_target(df: DataFrame, spec: str, options: dict[str, str] | None = None,
                  partitions: int | None = None) -> None:
     """Write ``df`` to the target named by ``spec``.
 
-    A catalog table is created and must not exist yet (name each version,
-    or use :class:`~regatlas.sources.tables.TableStore` for versioned Parquet
-    tables, which keeps the previous version readable until the new one is
-    complete).  A JDBC table is replaced by truncating it, so grants and
-    indexes survive; ``partitions`` caps the number of concurrent connections.
+    In the catalog, each write makes a table ``<name>_v<NNNNNN>`` and then points
+    the view ``<name>`` at it, so readers see the previous rows until the new
+    ones are complete; a table of that name is never touched.  A JDBC table is
+    replaced by truncating it, so grants and indexes survive; ``partitions``
+    caps the number of concurrent connections.
     """
     kind, name = _split(spec)
     if kind == "table":
-        df.write.mode("errorifexists").saveAsTable(name)
+        _publish_view(df, name)
         return
     if kind == "parquet":
         raise ValueError("write Parquet tables through TableStore, which versions them")

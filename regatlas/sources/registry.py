@@ -20,6 +20,7 @@ GEOCODES = "geocoded_addresses"
 GAZETTEER = "gazetteer"
 LOCALITIES = "localities"
 FAULTS = "geocoder_faults"
+CATALOG = "table:"
 
 
 class MissingColumnsError(ValueError):
@@ -30,19 +31,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """The catalog's name of a table when ``data_dir`` is ``table:<database>``, else None."""
+    return f"{data_dir[len(CATALOG):]}.{name}" if data_dir.startswith(CATALOG) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of a data folder, or of a catalog database written as ``table:<database>``."""
+    listed = catalog_name(data_dir, name)
+    return spark.table(listed) if listed else spark.read.parquet(table_path(data_dir, name))
+
+
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    listed = catalog_name(data_dir, name)
+    if listed:
+        return spark.catalog.tableExists(listed)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def read_optional(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """Read a state table, or an empty frame of ``schema`` when it does not exist yet."""
-    path = table_path(data_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not table_exists(spark, data_dir, name):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return read_table(spark, data_dir, name)
 
 
 def check_columns(df: DataFrame, required, what: str) -> None:
@@ -96,17 +108,21 @@ def read_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A short digest of the named input files' paths, sizes and modification times.
 
-    Work folders keyed by it are reused by a rerun on unchanged inputs and
-    never by a run on changed ones.
+    Of a catalog table it takes the data files' names, which each write chooses
+    anew.  Work folders keyed by it are reused by a rerun on unchanged inputs
+    and never by a run on changed ones.
     """
     jvm = spark.sparkContext._jvm
     parts = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        if not table_exists(spark, data_dir, name):
             parts.append(f"{name}:absent")
             continue
+        if catalog_name(data_dir, name):
+            parts.append(f"{name}:{sorted(read_table(spark, data_dir, name).inputFiles())}")
+            continue
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(path)
         parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
                      f"{fs.getFileStatus(path).getModificationTime()}")

@@ -28,17 +28,18 @@ from regatlas.operators.locations import dedupe_geocodes
 from regatlas.operators.marts import REPORTING_DATE, as_timestamp, horizon
 from regatlas.operators.ordering import exclusive_prefix_max
 from regatlas.schema import ADDRESS_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA
+from regatlas.session import materialize
 from regatlas.sources.tables import TableStore
 
 LATENESS = dt.timedelta(days=30)
 
 
-def registration_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The export files of ``landing_dir`` as a stream, oldest file first."""
-    return (spark.readStream.schema(EXPORT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir))
+def registration_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The export files of ``landing_dir`` as a stream, oldest file first; with None, all new files are one batch."""
+    reader = spark.readStream.schema(EXPORT_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
@@ -172,11 +173,11 @@ def production_locations_stream(stream: DataFrame, geocodes: DataFrame, out_dir:
     """Attach stored coordinates and a GeoJSON point to records as they arrive.
 
     A stream-static left join against one usable geocode per address key; the
-    geocode table is fixed for the run.
+    geocode table is fixed for the run, and reduced once before it starts.
     """
-    points = (dedupe_geocodes(geocodes)
-              .select("address_key", "latitude", "longitude", "location",
-                      geojson_point(F.col("latitude"), F.col("longitude")).alias("geometry")))
+    points = materialize(dedupe_geocodes(geocodes).select(
+        "address_key", "latitude", "longitude", "location",
+        geojson_point(F.col("latitude"), F.col("longitude")).alias("geometry")), "stream-points")
     rows = (stream.where(F.col("diachisanxuat").isNotNull())
             .select(F.col("sodangky").alias("registration_no"), F.col("tencongtysanxuat").alias("manufacturer"),
                     F.col("diachisanxuat").alias("site_address"), F.col("nuocsanxuat").alias("site_country"),

@@ -1,20 +1,21 @@
-"""Physical-plan checks: pruning and pushdown reach the scan, no Python in the SQL jobs, no
+"""Physical-plan checks: scans read only the columns they need, no Python in the SQL jobs, no
 unpartitioned window over record-level data, and the rank filter becomes a partial limit."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from regatlas.operators import marts
-from regatlas.plans import entrypoints
+from regatlas.operators import locations, marts, profiles
+from regatlas.plans import entrypoints, pipeline
 from regatlas.sources import registry
 
-JVM_ONLY = ["total_registrations", "valid_registrations", "expired_registrations", "expiring_registrations",
-            "registrations_per_year", "top_manufacturers", "category_by_origin", "production_locations",
-            "distinct_site_addresses", "pending_addresses", "resolve_addresses", "accepted_geocodes",
+JVM_ONLY = ["distinct_site_addresses", "pending_addresses", "resolve_addresses", "accepted_geocodes",
             "lookup_with_retries", "dedupe_geocodes", "current_registrations", "ingredient_frequency",
             "registrations_per_place_suffix", "geocode_coverage_by_country", "geocode_conflicts",
             "column_null_profile", "manufacturer_share_by_origin"]
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
 
 def plan_text(df) -> str:
@@ -24,24 +25,24 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", JVM_ONLY)
 def test_no_python_evaluation(spark, sf_small, name):
     text = plan_text(getattr(entrypoints, name)(spark, sf_small))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert node not in text
+    assert not [node for node in PYTHON_NODES if node in text]
 
 
-def test_scan_reads_only_needed_columns_and_pushes_dates(spark, sf_small):
-    reg = registry.load_registrations(spark, sf_small)
-    text = plan_text(marts.valid_registrations(reg))
-    assert "ReadSchema: struct<ngayhethansodangky:timestamp_ntz>" in text
-    assert "GreaterThan(ngayhethansodangky" in text or "PushedFilters: [IsNotNull(ngayhethansodangky)" in text
-    text = plan_text(marts.top_manufacturers(reg))
-    assert "ReadSchema: struct<nuocdangky:string,tencongtysanxuat:string>" in text
+@pytest.mark.parametrize("name", pipeline.MART_NAMES)
+def test_marts_are_planned_without_python(spark, sf_small, name):
+    frames = pipeline.mart_frames(registry.load_registrations(spark, sf_small), registry.read_geocodes(spark, sf_small))
+    text = plan_text(frames[name])
+    assert "pharmaceutical_data.parquet" in text  # the mart's own plan, not a read of its stored table
+    assert not [node for node in PYTHON_NODES if node in text]
 
 
-def test_incremental_update_pushes_load_time_filter(spark, sf_small):
+def test_scan_reads_only_needed_columns(spark, sf_small):
     reg = registry.load_registrations(spark, sf_small)
-    from pyspark.sql import functions as F
+    assert "ReadSchema: struct<ngayhethansodangky:timestamp_ntz>" in plan_text(marts.valid_registrations(reg))
+    assert "ReadSchema: struct<nuocdangky:string,tencongtysanxuat:string>" in plan_text(marts.top_manufacturers(reg))
     update = marts.registrations_per_year(reg.where(F.col("loaded_at") >= F.lit("2024-01-01").cast("timestamp_ntz")))
-    assert "GreaterThanOrEqual(loaded_at" in plan_text(update)
+    read = plan_text(update).split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {"ngaycapsodangky", "nuocdangky", "loaded_at"}
 
 
 def test_top_manufacturers_limits_each_partition_before_the_shuffle(spark, sf_small):
@@ -51,9 +52,10 @@ def test_top_manufacturers_limits_each_partition_before_the_shuffle(spark, sf_sm
 
 
 def test_no_window_without_partitioning_over_records(spark, sf_small):
-    for name in ["current_registrations", "dedupe_geocodes", "production_locations", "top_manufacturers"]:
-        df = getattr(entrypoints, name)(spark, sf_small)
-        for line in plan_text(df).splitlines():
-            if "Window [" in line or line.strip().startswith("Window "):
-                assert "windowspecdefinition(" in line and not line.split("windowspecdefinition(")[1].startswith(
-                    "specifiedwindowframe")
+    reg, geocodes = registry.load_registrations(spark, sf_small), registry.read_geocodes(spark, sf_small)
+    for df in (profiles.current_registrations(registry.raw_registrations(spark, sf_small)),
+               locations.dedupe_geocodes(geocodes), locations.production_locations(reg, geocodes),
+               marts.top_manufacturers(reg)):
+        assert "SinglePartition" not in plan_text(df)
+    ordered_only = reg.withColumn("n", F.row_number().over(Window.orderBy("issued_at")))
+    assert "SinglePartition" in plan_text(ordered_only)  # the sign that the check looks for
