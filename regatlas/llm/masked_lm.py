@@ -1,182 +1,269 @@
-"""Score texts by masked pseudo-likelihood: how well each letter is predicted from both sides.
+"""Score texts by masked pseudo-likelihood: how well each word is predicted from both sides.
 
-Tokens are letters in 31 classes.  A small network sees two tokens before and
-two after a masked one and predicts it.  All it can learn from a corpus is how
-often each window of five tokens occurs, so those counts are gathered from
-every text and training runs on them: the whole corpus counts, and the table
-stays below ``32 ** 5`` rows however large the corpus is.
+Tokens are words, signs, and single characters of scripts written without
+spaces.  A network sees two tokens before and two after a masked one and
+predicts it by the turns on its way down a Huffman tree of the vocabulary, so
+that probabilities sum to one without a look at every word.  Vocabulary and
+training grow with the corpus: every window of every text is trained on.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regatlas.llm.words import chunks, text_bytes
-from regatlas.session import materialize
+from regatlas.llm.words import SPACED_LOWER, WHITE_SPACE, chunks, hash_runs, text_bytes
+from regatlas.session import materialize, scratch_path
 
-CLASSES = 32
-HIDDEN = 48
-ROUNDS = 6
-STEPS = 150
+WIDTH = 32  # numbers per token or turn; the last one is the turn's bias
 BATCH = 2048
-TRAINERS = 8
-
-
-def _token_classes() -> np.ndarray:
-    """From byte to class: 1 white space, 2-27 letters, 28 digits, 29 other scripts' letters, 30 and 31 signs."""
-    table = np.full(256, 31, np.uint8)
-    table[list(b" \t\n\x0b\f\r")] = 1
-    for i in range(26):
-        table[[97 + i, 65 + i]] = 2 + i
-    table[list(b"0123456789")] = 28
-    table[list(b".,;:'\"-()?!")] = 30
-    table[0x80:0xC0] = 0  # the further bytes of a character
-    table[0xC0:] = 29
+RATE = 0.1
+SHARE = 2_000_000  # windows that one task trains on before results are averaged
+TOP = 64  # turns that so many windows take that all windows are multiplied with them at once
+RUN = 60  # windows sent together, so that their tokens are sent once
+END, RARE = 0, 1  # beyond a text's ends; all words outside the vocabulary
+
+
+def _kinds() -> np.ndarray:
+    """From byte to kind: 0 white space, 1 letter or digit, 2 a token of its own, 3 the further bytes of a character."""
+    table = np.full(256, 2, np.uint8)
+    table[list(WHITE_SPACE)] = 0
+    table[[b for b in range(128) if chr(b).isalnum()]] = 1
+    table[0xC3:0xE2] = table[0xEA:0xEF] = 1  # between them: punctuation, kana and Han
+    table[0x80:0xC0] = 3
     return table
 
 
-_TOKENS = _token_classes()
+_KINDS = _kinds()
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The five-token windows around all tokens in a row, as numbers, and where each text's begin.
-
-    Five bits per token; the masked one is in the middle, and 0 stands beyond a text's ends.
-    """
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens in a row, and where each text's begin (one offset more than texts)."""
     data, offsets = text_bytes(texts)
-    tokens = _TOKENS[data]
-    kept = np.r_[0, np.cumsum(tokens > 0)]
-    at = kept[offsets]
-    tokens = tokens[tokens > 0]
-    place = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(at)), np.diff(at))
-    padded = np.zeros(len(tokens) + 2 * len(at) + 2, np.uint32)
-    padded[place] = tokens
-    codes = np.zeros(len(tokens), np.uint32)
-    for shift in range(-2, 3):
-        codes = codes << np.uint32(5) | padded[place + shift]
-    return codes, at
+    kinds = _KINDS[data]
+    kinds[:-1][(data[:-1] == 0xE0) & (data[1:] >= 0xB8)] = 2  # Thai, Lao and Tibetan
+    characters = np.flatnonzero(kinds != 3)
+    kinds = kinds[characters]
+    begins, letter = kinds > 0, kinds == 1
+    begins[1:] &= ~(letter[1:] & letter[:-1])
+    first = np.searchsorted(characters, offsets[:-1][offsets[:-1] < len(data)])
+    begins[first] = kinds[first] > 0
+    starts = characters[begins]
+    return hash_runs(SPACED_LOWER[data], starts), np.searchsorted(starts, offsets)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for batch in chunks(batches):
-        found, n = np.unique(windows(batch.column("text"))[0], return_counts=True)
-        merged, place = np.unique(np.concatenate([codes, found]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, n]), len(merged)).astype(np.int64)
-        codes = merged
-    for i in range(0, len(codes), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(codes[i:i + 100_000].astype(np.int32)), pa.array(counts[i:i + 100_000])],
-                                         ["code", "n"])
-
-
-class WindowNetwork:
-    """Predicts a token from two on each side: one hidden layer over their summed input weights."""
-
-    SHAPES = ((4, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-
-    def __init__(self, weights: np.ndarray | None = None, seed: int = 3) -> None:
-        sizes = [int(np.prod(s)) for s in self.SHAPES]
-        if weights is None:
-            weights = np.random.default_rng(seed).normal(0, 0.1, sum(sizes)).astype(np.float32)
-        self.flat = weights.copy()
-        self.parts = [p.reshape(s) for p, s in zip(np.split(self.flat, np.cumsum(sizes)[:-1]), self.SHAPES)]
-
-    @staticmethod
-    def split(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context tokens (one row per side position) and the masked token of each window."""
-        tokens = np.stack([codes >> np.uint32(5 * k) & np.uint32(31) for k in (4, 3, 2, 1, 0)]).astype(np.int64)
-        return tokens[[0, 1, 3, 4]], tokens[2]
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all classes."""
-        inputs, bias, outputs, out_bias = self.parts
-        hidden = np.tanh(inputs[0, context[0]] + inputs[1, context[1]] + inputs[2, context[2]] + inputs[3, context[3]] + bias)
-        scores = hidden @ outputs + out_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        out = np.empty(len(codes), np.float32)
-        for i in range(0, len(codes), 1 << 14):
-            context, token = self.split(codes[i:i + (1 << 14)])
-            out[i:i + (1 << 14)] = self.forward(context)[1][np.arange(len(token)), token]
+        found, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _surprise(scores: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of turns with these scores."""
+    return np.maximum(-scores, 0) + np.log1p(np.exp(-np.abs(scores)))
+
+
+class WordNetwork:
+    """A vocabulary with its Huffman tree, and a table with a row per token, turn of the tree and side position."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, rare: int, rare_words: int) -> None:
+        """``counts`` of the vocabulary's ``words``, and how often how many other words occur."""
+        order = np.argsort(words)
+        self.words, counts = words[order], np.r_[0, rare, counts[order]].astype(np.float64) + 0.5
+        self.rare_log = -math.log(max(rare_words, 1))  # a word outside the vocabulary is as likely as their mean
+        size = self.size = len(counts)
+        heap = [(n, i) for i, n in enumerate(counts.tolist())]
+        heapq.heapify(heap)
+        parent, turn, bias = np.zeros(2 * size - 1, np.int64), np.ones(2 * size - 1, np.float32), np.zeros(size - 1)
+        for node in range(size, 2 * size - 1):
+            (n, left), (m, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], turn[right], bias[node - size] = node, -1, math.log(n / m)
+            heapq.heappush(heap, (n + m, node))
+        at, leaf, ways = np.arange(size), np.arange(size), []
+        while len(at):
+            ways.append((leaf, parent[at], turn[at]))
+            below = parent[at] < 2 * size - 2
+            at, leaf = parent[at][below], leaf[below]
+        leaf, node, turn = (np.concatenate(x) for x in zip(*ways))
+        # Turns are made from the rarest to the root, so those at the top have the last rows.
+        self.top = slice(max(size, 2 * size - 1 - TOP), 2 * size - 1)
+        above = node >= self.top.start
+        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.int8)
+        self.top_turns[leaf[above], node[above] - self.top.start] = turn[above]
+        leaf, node, turn = leaf[~above], node[~above], turn[~above]
+        order = np.argsort(leaf, kind="stable")
+        self.nodes, self.turns = node[order], turn[order]  # a turn's row follows those of all tokens
+        self.ends = np.cumsum(np.bincount(leaf, minlength=size))
+        self.depth = np.diff(self.ends, prepend=0)
+        rng = np.random.default_rng(3)
+        self.table = np.zeros((2 * size + 3, WIDTH), np.float32)
+        self.table[:size] = rng.normal(0, 0.1, (size, WIDTH))
+        self.table[size:-4, -1] = bias  # without context, words are as likely as they are frequent
+        self.table[-4:] = rng.choice([-1, 1], (4, WIDTH))
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids with two ends around each text, the places of its tokens in them, and where each text's begin."""
+        hashes, at = tokens(texts)
+        found = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
+        known = self.words[found] == hashes if len(self.words) else np.zeros(len(hashes), bool)
+        place = np.arange(len(hashes)) + 2 * np.repeat(np.arange(1, len(at)), np.diff(at))
+        ids = np.zeros(len(hashes) + 2 * len(at) + 2, np.int32)
+        ids[place] = np.where(known, found + 2, RARE)
+        return ids, place, at
+
+    def _forward(self, ids: np.ndarray, place: np.ndarray) -> tuple:
+        token, sides = ids[place], np.stack([ids[place + shift] for shift in (-2, -1, 1, 2)])
+        inputs = self.table[sides]
+        hidden = np.einsum("sbw,sw->bw", inputs, self.table[-4:])
+        hidden[:, -1] = 1
+        top_turns = self.top_turns[token].astype(np.float32)
+        top_scores = hidden @ self.table[self.top].T * top_turns
+        depth = self.depth[token]
+        last = np.cumsum(depth)
+        way = np.arange(last[-1]) + np.repeat(self.ends[token] - last, depth)
+        of, nodes, turns = np.repeat(np.arange(len(token)), depth), self.nodes[way], self.turns[way]
+        outputs = self.table[nodes]
+        scores = np.einsum("tw,tw->t", hidden[of], outputs) * turns
+        return token, sides, inputs, hidden, top_turns, top_scores, of, nodes, turns, outputs, scores
+
+    def log_probability(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Of each token at ``place``, given those around it."""
+        out = np.empty(len(place))
+        for i in range(0, len(place), BATCH):
+            token, _, _, _, top_turns, top_scores, of, _, _, _, scores = self._forward(ids, place[i:i + BATCH])
+            out[i:i + BATCH] = (np.where(token == RARE, self.rare_log, 0) - np.bincount(of, _surprise(scores), len(token))
+                                - (_surprise(top_scores) * np.abs(top_turns)).sum(axis=1))
         return out
 
-    def train(self, codes: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int) -> None:
-        """Adam on batches of windows drawn by their counts."""
-        rng, total = np.random.default_rng(seed), np.cumsum(counts, dtype=np.float64)
-        gradient = WindowNetwork(np.zeros_like(self.flat))
-        mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        for step in range(1, steps + 1):
-            drawn = np.searchsorted(total, rng.random(BATCH) * total[-1], side="right")
-            context, token = self.split(codes[np.minimum(drawn, len(codes) - 1)])
-            hidden, logs = self.forward(context)
-            error = np.exp(logs)
-            error[np.arange(BATCH), token] -= 1
-            error /= BATCH
-            back = (error @ self.parts[2].T) * (1 - hidden ** 2)
-            for side in range(4):
-                chosen = np.zeros((CLASSES, BATCH), np.float32)
-                chosen[context[side], np.arange(BATCH)] = 1
-                gradient.parts[0][side] = chosen @ back
-            gradient.parts[1][:], gradient.parts[3][:] = back.sum(axis=0), error.sum(axis=0)
-            gradient.parts[2][:] = hidden.T @ error
-            mean = 0.9 * mean + 0.1 * gradient.flat
-            square = 0.99 * square + 0.01 * gradient.flat ** 2
-            self.flat -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-
-
-def _train_part(batches: Iterator[pa.RecordBatch], weights: np.ndarray | None, turn: int) -> Iterator[pa.RecordBatch]:
+    def train(self, ids: np.ndarray, place: np.ndarray, rate: float, seed: int) -> np.ndarray:
+        """Take every window once, in random order; returns how often each row of the table was used."""
+        place = np.random.default_rng(seed).permutation(place)
+        used, squares = np.zeros(len(self.table)), np.ones(len(self.table), np.float32)
+        for i in range(0, len(place), BATCH):
+            _, sides, inputs, hidden, top_turns, top_scores, of, nodes, turns, outputs, scores = self._forward(
+                ids, place[i:i + BATCH])
+            error = (turns / (1 + np.exp(np.minimum(scores, 80))))[:, None]
+            top_error = top_turns / (1 + np.exp(np.minimum(top_scores, 80)))
+            back = top_error @ self.table[self.top]
+            if len(of):
+                first = np.flatnonzero(np.diff(of, prepend=-1))
+                back[of[first]] += np.add.reduceat(error * outputs, first)
+            back[:, -1] = 0
+            positions = self.table[-4:].copy()
+            rows = np.concatenate([nodes, sides.ravel()])
+            order = np.argsort(rows, kind="stable")
+            start = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            steps = np.concatenate([error * hidden[of], (back * positions[:, None]).reshape(-1, WIDTH)])
+            steps = np.concatenate([np.add.reduceat(steps[order], start), top_error.T @ hidden,
+                                    np.einsum("sbw,bw->sw", inputs, back)])
+            rows = np.r_[rows[order[start]], self.top, len(self.table) - 4:len(self.table)]
+            used[rows] += np.r_[np.diff(start, append=len(order)), np.abs(top_turns).sum(axis=0), [len(hidden)] * 4]
+            squares[rows] += np.square(steps).mean(axis=1)
+            self.table[rows] += rate * steps / np.sqrt(squares[rows])[:, None]
+        return used
+
+
+def _deal(batches: Iterator[pa.RecordBatch], network: WordNetwork, rounds: int) -> Iterator[pa.RecordBatch]:
+    """Runs of token ids that hold all windows, each with its round."""
+    done = 0
+    for batch in chunks(batches):
+        ids, place, _ = network.windows(batch.column("text"))
+        if len(place):
+            n = -(-len(ids) // RUN)
+            ids = np.r_[ids, np.zeros(RUN + 4, np.int32)]
+            runs = ids[np.arange(n)[:, None] * RUN + np.arange(RUN + 4)]
+            number = np.arange(done, done + n)
+            done += n
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * (RUN + 4)), n, [None, pa.py_buffer(runs.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(number % rounds), packed.cast(pa.binary())], ["turn", "ids"])
+
+
+def _train_part(batches: Iterator[pa.RecordBatch], network: WordNetwork, turn: int, passes: int) -> Iterator[pa.RecordBatch]:
     held = [b for b in batches if b.num_rows]
     if held:
-        table = pa.Table.from_batches(held)
-        codes, counts = table.column("code").to_numpy().astype(np.uint32), table.column("n").to_numpy()
-        order = np.argsort(codes)  # rows arrive in any order; the result must not depend on it
-        network = WindowNetwork(weights)
-        network.train(codes[order], counts[order], STEPS, 0.02 / (1 + turn), seed=turn)
-        yield pa.RecordBatch.from_arrays([pa.array([network.flat.tobytes()]), pa.array([int(counts.sum())])], ["weights", "n"])
-
-
-def train_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork | None:
-    """Train on the window counts of all texts; None if there is no text.
-
-    ``TRAINERS`` tasks hold a share of the distinct windows each.  In every
-    round they train from the same weights, and their results are averaged by
-    the number of tokens they stand for.
+        # Rows arrive in any order; the result must not depend on it.
+        runs = pa.Table.from_batches(held).sort_by("ids").column("ids").to_pylist()
+        ids = np.frombuffer(b"".join(runs), np.int32)
+        centre = np.arange(len(ids)) % (RUN + 4)
+        place = np.flatnonzero((ids != END) & (centre >= 2) & (centre < RUN + 2))
+        before = network.table
+        network.table = before.copy()
+        used = sum(network.train(ids, place, RATE / math.sqrt(1 + turn + i), seed=turn + i) for i in range(passes))
+        rows = np.flatnonzero(used)
+        values, network.table = network.table[rows], before
+        part = np.full(len(rows), TaskContext.get().partitionId())
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(part), pa.array(used[rows]),
+                                          pa.array([v.tobytes() for v in values], pa.binary())], ["row", "part", "used", "numbers"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's mean over the tasks that trained it, weighted by how often they used it."""
+    held = [b for b in batches if b.num_rows]
+    if held:
+        table = pa.Table.from_batches(held).sort_by([("row", "ascending"), ("part", "ascending")])
+        row, used = table.column("row").to_numpy(), table.column("used").to_numpy()
+        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.float32).reshape(-1, WIDTH)
+        start = np.flatnonzero(np.diff(row, prepend=-1))
+        mean = np.add.reduceat(numbers * used[:, None], start) / np.add.reduceat(used, start)[:, None]
+        yield pa.RecordBatch.from_arrays([pa.array(row[start]), pa.array([m.tobytes() for m in mean.astype(np.float32)], pa.binary())],
+                                         ["row", "numbers"])
+
+
+def train_network(docs: DataFrame) -> WordNetwork | None:
+    """Train on all windows of all texts; None if there is no text.
+
+    The vocabulary holds the words that occur at least twice and, in larger
+    corpora, a fiftieth of the square root of all tokens.  Windows are dealt
+    into shares of bounded size.  In every round some tasks train from the same
+    table on a share each, and their results are averaged; rounds and tasks both
+    grow with the square root of the number of shares.  A corpus under half a
+    share is gone through several times.
     """
-    counted = materialize(docs.selectExpr("cast(text as string) text").mapInArrow(_count, "code int, n long")
-                          .groupBy("code").agg(F.sum("n").alias("n")).repartition(TRAINERS, "code"), "token-windows")
-    weights = None
+    texts = docs.selectExpr("cast(text as string) text")
+    counted = materialize(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total, different = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    if not total:
+        return None
+    vocabulary = counted.where(F.col("n") >= max(2.0, math.sqrt(total) / 50)).toArrow()
+    counts = vocabulary.column("n").to_numpy()
+    network = WordNetwork(vocabulary.column("word").to_numpy().view(np.uint64), counts,
+                          total - int(counts.sum()), different - len(counts))
+    rounds = math.ceil(math.sqrt(total / SHARE))
+    tasks, passes = math.ceil(total / SHARE / rounds), math.ceil(SHARE / 2 / total)
+    folder = scratch_path(docs.sparkSession, "token-runs")
+    texts.mapInArrow(partial(_deal, network=network, rounds=rounds), "turn long, ids binary").write.partitionBy("turn").parquet(folder)
     for turn in range(rounds):
-        parts = counted.repartition(TRAINERS, "code").mapInArrow(
-            partial(_train_part, weights=weights, turn=turn), "weights binary, n long").collect()
-        if not parts:
-            return None
-        parts.sort(key=lambda r: (r["n"], bytes(r["weights"])))
-        weights = np.average([np.frombuffer(r["weights"], np.float32) for r in parts], axis=0,
-                             weights=[r["n"] for r in parts]).astype(np.float32)
-    return WindowNetwork(weights)
+        runs = docs.sparkSession.read.schema("ids binary").parquet(f"{folder}/turn={turn}")
+        trained = (runs.repartition(tasks)
+                   .mapInArrow(partial(_train_part, network=network, turn=turn, passes=passes), "row long, part long, used double, numbers binary")
+                   .repartition("row").mapInArrow(_average, "row long, numbers binary").toArrow())
+        numbers = np.frombuffer(b"".join(trained.column("numbers").to_pylist()), np.float32)
+        network.table[trained.column("row").to_numpy()] = numbers.reshape(-1, WIDTH)
+    return network
 
 
-def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], network: WordNetwork | None) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
-        codes, at = windows(batch.column("text"))
-        distinct, place = np.unique(codes, return_inverse=True)
-        logs = WindowNetwork(weights).log_probability(distinct)[place] if len(codes) else np.zeros(0)
-        total = np.r_[0.0, np.cumsum(logs, dtype=np.float64)]
-        tokens, sums = np.diff(at), total[at[1:]] - total[at[:-1]]
+        if network is None:
+            n, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+        else:
+            ids, place, at = network.windows(batch.column("text"))
+            total = np.r_[0.0, np.cumsum(network.log_probability(ids, place))]
+            n, sums = np.diff(at), total[at[1:]] - total[at[:-1]]
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(tokens), pa.array(sums),
-            pa.array(sums / np.maximum(tokens, 1), mask=tokens == 0)], ["doc_id", "n_tokens", "log_likelihood", "per_token"])
+            batch.column("doc_id"), pa.array(n), pa.array(sums),
+            pa.array(sums / np.maximum(n, 1), mask=n == 0)], ["doc_id", "n_tokens", "log_likelihood", "per_token"])
 
 
-def score_texts(docs: DataFrame, network: WindowNetwork | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, network: WordNetwork | None = None) -> DataFrame:
     """Pseudo-log-likelihood of every text under a network, by default one trained on the same texts.
 
     Returns one row per input row: ``doc_id``, ``n_tokens``, ``log_likelihood``
@@ -186,4 +273,4 @@ def score_texts(docs: DataFrame, network: WindowNetwork | None = None) -> DataFr
     """
     network = network or train_network(docs)
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        partial(_score, weights=network and network.flat), "doc_id long, n_tokens long, log_likelihood double, per_token double")
+        partial(_score, network=network), "doc_id long, n_tokens long, log_likelihood double, per_token double")

@@ -85,12 +85,26 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _tables: dict[str, np.ndarray] = {"up": np.zeros(0, np.uint64), "down": np.zeros(0, np.uint64)}
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in a row, and per text where its words start (one offset more than texts).
+def hash_runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs of folded bytes that begin at ``starts``; zeros don't count.
 
-    A word's hash is a polynomial in its folded bytes; the powers run on over
-    the whole column and each word's sum is divided by the power at its start.
+    A run's hash is a polynomial in its bytes; the powers run on over all of
+    them and each run's sum is divided by the power at its start.
     """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    if len(_tables["up"]) < len(codes):
+        size = max(len(codes), CHUNK_BYTES)
+        _tables.update(up=_powers(_BASE, size), down=_powers(_INVERSE, size))
+    sums = np.add.reduceat(_BYTE_VALUES[codes] * _tables["up"][:len(codes)], starts)
+    hashes = mix(sums * _tables["down"][starts])
+    if len(codes) > 4 * CHUNK_BYTES:  # a very long text: don't keep its tables
+        _tables.update(up=np.zeros(0, np.uint64), down=np.zeros(0, np.uint64))
+    return hashes
+
+
+def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in a row, and per text where its words start (one offset more than texts)."""
     data, offsets = text_bytes(texts)
     codes = table[data]
     inside = codes != 0
@@ -99,16 +113,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndar
     first = offsets[:-1][offsets[:-1] < len(data)]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    if len(_tables["up"]) < len(data):
-        size = max(len(data), CHUNK_BYTES)
-        _tables.update(up=_powers(_BASE, size), down=_powers(_INVERSE, size))
-    sums = np.add.reduceat(_BYTE_VALUES[codes] * _tables["up"][:len(data)], starts)
-    hashes = mix(sums * _tables["down"][starts])
-    if len(data) > 4 * CHUNK_BYTES:  # a very long text: don't keep its tables
-        _tables.update(up=np.zeros(0, np.uint64), down=np.zeros(0, np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return hash_runs(codes, starts), np.searchsorted(starts, offsets)
 
 
 def combine(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -289,3 +289,30 @@ def test_likelihood_tells_texts_from_shuffled_ones(spark, nothing):
     assert got[40].n_tokens == got[41].n_tokens == 0 and got[40].per_token is None and got[40].log_likelihood == 0
     assert got[0].log_likelihood == pytest.approx(got[0].n_tokens * got[0].per_token)
     assert masked_lm.score_texts(nothing).count() == 0
+
+
+def test_likelihood_knows_words_their_order_and_other_scripts(spark):
+    # Made-up languages for the test: in each, only some words follow a word.
+    rng = random.Random(5)
+    words = {"latin": [f"{a}{b}" for a in ("ka", "lo", "mi", "ru", "se") for b in "bdfgklmnprstvz"],
+             "cyrillic": [f"{a}{b}" for a in ("жи", "ло", "ми", "ру", "ще") for b in "бдфгклмнпрствз"],
+             "han": list("天地人大小山水火木金土日月年中国学生先上下左右前后东西南北风雨雪花")}
+    after = {k: {w: rng.sample(v, 3) for w in v} for k, v in words.items()}
+
+    def make(script: str) -> list[str]:
+        found = [rng.choice(words[script])]
+        while len(found) < 40:
+            found.append(rng.choice(after[script][found[-1]]))
+        return found
+
+    join = {"latin": " ", "cyrillic": " ", "han": ""}
+    network = masked_lm.train_network(spark.createDataFrame([(join[k].join(make(k)),) for k in words for _ in range(150)], "text string"))
+    texts = []
+    for k in words:
+        prose = make(k)
+        unknown = "".join(rng.sample("жщъэюяфц", 8)) if k == "cyrillic" else "鑫" if k == "han" else "xqjwx"
+        texts += [join[k].join(prose), join[k].join(rng.sample(prose, 40)), join[k].join([unknown] * 40)]
+    got = [r.per_token for r in masked_lm.score_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), network).orderBy("doc_id").collect()]
+    for prose, reordered, gibberish in zip(got[::3], got[1::3], got[2::3]):
+        assert prose > reordered + 1 and prose > gibberish + 1
