@@ -3,7 +3,9 @@
 ``STAGES`` are applied in order; each stage's result is written as Parquet and
 read again as the next one's documents, so a lost executor costs one stage's
 work at most.  All stages but the last return the columns of ``documents``.
-Stages find documents by id, so rows without one are dropped.
+Stages find documents by id, so the first one gives every row an id of its own:
+rows without an id, and all but one of the rows that share an id, get new ones
+above the largest given id.
 """
 
 from __future__ import annotations
@@ -20,9 +22,17 @@ from regatlas.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    verdicts = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Drop the rows that the quality rules reject, and give the others ids of their own."""
+    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    ids = rows.select("row_key", "doc_id")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(ids, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
+    verdicts = judge_quality(rows.withColumn("doc_id", F.col("row_key")), labels)
+    kept = materialize(verdicts.where("kept").select(F.col("doc_id").alias("row_key")).join(ids, "row_key"), "kept-rows")
+    owners = kept.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    largest = ids.agg(F.greatest(F.max("doc_id"), F.lit(0))).first()[0]
+    named = kept.select("row_key").join(owners, "row_key", "left").select(
+        "row_key", F.coalesce("doc_id", F.col("row_key") + F.lit(largest + 1)).alias("doc_id"))
+    return rows.drop("doc_id").join(named, "row_key").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

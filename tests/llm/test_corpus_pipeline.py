@@ -17,3 +17,12 @@ def test_stages_keep_columns_and_follow_each_other(spark, sf_small):
     assert counts[0] > counts[1] > counts[2]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
     assert packed.where("piece = 0").count() == counts[-1]
+
+
+def test_rows_loaded_twice_leave_one_document(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    twice = docs.unionByName(docs)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        twice = stage(spark, twice, sf_small).cache()
+    n = twice.count()
+    assert 0 < n == twice.select("doc_id").distinct().count() == twice.select("text").distinct().count()
