@@ -26,3 +26,10 @@ def test_rows_loaded_twice_leave_one_document(spark, sf_small):
         twice = stage(spark, twice, sf_small).cache()
     n = twice.count()
     assert 0 < n == twice.select("doc_id").distinct().count() == twice.select("text").distinct().count()
+
+
+def test_rows_without_an_id_are_judged_by_their_text(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    unnamed = docs.selectExpr(*("cast(null as long) doc_id" if c == "doc_id" else c for c in docs.columns))
+    kept = corpus_pipeline.keep_good(spark, unnamed, sf_small).cache()
+    assert 0 < kept.count() == kept.where("doc_id is not null").select("doc_id").distinct().count()
