@@ -316,3 +316,20 @@ def test_likelihood_knows_words_their_order_and_other_scripts(spark):
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), network).orderBy("doc_id").collect()]
     for prose, reordered, gibberish in zip(got[::3], got[1::3], got[2::3]):
         assert prose > reordered + 1 and prose > gibberish + 1
+
+
+def test_licences_are_told_apart_by_their_usual_headers(spark):
+    texts = {
+        "This project is licensed under the MIT License - see the file": ["MIT"],
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License, or (at your option) any later version": ["GPL-2.0"],
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or any later version": ["LGPL-2.1"],
+        "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": ["MPL-2.0"],
+        "Text is available under a Creative Commons Attribution-ShareAlike 4.0 International License here": ["CC-BY-SA-4.0"],
+        "Photos are shared under CC BY 4.0 by their authors": ["CC-BY-4.0"],
+        "Permission to use, copy, modify, and/or distribute this software is not given here": [],
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
