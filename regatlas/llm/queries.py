@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regatlas.llm import (jaccard_join, licenses, masked_lm, packing, quality_rules, source_mix, term_fingerprints,
-                          token_counts, token_files, url_filter)
+from regatlas.llm import (centroid_clusters, jaccard_join, licenses, masked_lm, packing, quality_rules, source_divergence,
+                          source_mix, term_fingerprints, token_counts, token_files, url_filter)
 from regatlas.llm.encode import tokenizer_file
 from regatlas.session import scratch_path
 
@@ -67,3 +67,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and which documents have over 4096."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def source_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and by which words each stands out."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the 64-dimensional embeddings, after five rounds."""
+    vectors = centroid_clusters.whole_vectors(_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    return centroid_clusters.cluster_vectors(vectors, centroid_clusters.starting_centroids(vectors, 40, seed=2), rounds=5)
