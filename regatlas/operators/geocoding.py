@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regatlas.functions.numbers import location_text
+from regatlas.functions.numbers import location_text, usable
 from regatlas.functions.text import address_parts, address_suffixes, country_place
 
 GEOCODED_AT = dt.datetime(2025, 9, 1)
+FAULTS = ["timeout", "error"]
 
 
 class DuplicatePlaceError(ValueError):
@@ -154,7 +155,8 @@ def lookup_with_retries(addresses: DataFrame, cands: DataFrame, places: DataFram
     else a hit when the place lists know p, else 'empty'.  A suffix is tried
     once more after a timeout or an empty answer and abandoned after an error;
     the country gets a single call.  A hit ends the search.  Calls are counted
-    per address up to and including the hit (all of them on a miss).
+    per address up to and including the hit (all of them on a miss), and
+    ``faulty`` tells whether one of them timed out or failed.
     """
     distinct_places = cands.select("place").distinct()
     known = places.select("place", "latitude", "longitude")
@@ -173,19 +175,84 @@ def lookup_with_retries(addresses: DataFrame, cands: DataFrame, places: DataFram
     tried = (cands.join(answers, "place")
              .select("address_id", "priority", "place", "latitude", "longitude",
                      F.when(retried, 2).otherwise(1).alias("calls"),
+                     (first.isin(FAULTS) | (retried & second.isin(FAULTS))).alias("faulty"),
                      ((first == "hit") | (retried & (second == "hit"))).alias("hit")))
     per_address = (tried.groupBy("address_id")
                    .agg(F.min(F.when(F.col("hit"), F.struct("priority", "place", "latitude", "longitude")))
                         .alias("h"),
-                        F.collect_list(F.struct("priority", "calls")).alias("tries")))
-    used = F.aggregate(
-        F.filter("tries", lambda t: F.col("h").isNull() | (t["priority"] <= F.col("h.priority"))),
-        F.lit(0), lambda acc, t: acc + t["calls"])
+                        F.collect_list(F.struct("priority", "calls", "faulty")).alias("tries"))
+                   .withColumn("tries", F.filter("tries", lambda t: F.col("h").isNull() | (t["priority"] <= F.col("h.priority")))))
+    used = F.aggregate("tries", F.lit(0), lambda acc, t: acc + t["calls"])
     return (addresses.select(F.col("id").alias("address_id"))
             .join(per_address, "address_id", "left")
             .select("address_id", F.coalesce(used, F.lit(0)).cast("int").alias("calls"),
                     F.col("h.place").alias("place"), F.col("h.priority").cast("int").alias("priority"),
-                    F.col("h.latitude").alias("latitude"), F.col("h.longitude").alias("longitude")))
+                    F.col("h.latitude").alias("latitude"), F.col("h.longitude").alias("longitude"),
+                    F.coalesce(F.exists("tries", lambda t: t["faulty"]), F.lit(False)).alias("faulty")))
+
+
+def lookup_outcomes(looked_up: DataFrame) -> DataFrame:
+    """Per lookup: 'found' with its coordinates, else 'failed' if a call timed out or failed, else 'not_found'.
+
+    Coordinates of which one is missing, NaN or exactly 0 don't count as found.
+    """
+    found = usable(F.col("latitude"), F.col("longitude")) & (F.col("latitude") != 0) & (F.col("longitude") != 0)
+    found = F.coalesce(found, F.lit(False))
+    return looked_up.select(
+        "address_id", "calls", F.when(found, "found").when(F.col("faulty"), "failed").otherwise("not_found").alias("outcome"),
+        F.when(found, F.col("latitude")).alias("latitude"), F.when(found, F.col("longitude")).alias("longitude"))
+
+
+def latest_misses(misses: DataFrame) -> DataFrame:
+    """The reason of each address pair's latest lookup that brought nothing."""
+    return misses.groupBy("diachisanxuat", "nuocsanxuat").agg(F.max_by("reason", F.struct("missed_at", "reason")).alias("reason"))
+
+
+def ask_service(addresses: DataFrame, resolver, partitions: int = 2) -> DataFrame:
+    """Look every address up with a caller's geocoding function; columns as :func:`lookup_with_retries`.
+
+    ``resolver(place)`` answers as in :func:`service_lookup` and is called in
+    the same order and as often as there.  ``partitions`` bounds how many
+    lookups run at once.
+    """
+    def call(batches):
+        import pandas as pd
+
+        for frame in batches:
+            rows = []
+            for address_id, places in zip(frame["address_id"], frame["places"]):
+                calls, faulty, hit = 0, False, None
+                for candidate in () if places is None else places:
+                    answer, tries, fault = _ask(resolver, candidate["place"], 1 if candidate["is_country"] else 2)
+                    calls, faulty = calls + tries, faulty or fault
+                    if answer:
+                        hit = (candidate["place"], candidate["priority"], *answer)
+                        break
+                rows.append((address_id, calls, *(hit or (None,) * 4), faulty))
+            out = pd.DataFrame(rows, columns=["address_id", "calls", "place", "priority", "latitude", "longitude", "faulty"])
+            yield out.astype({"priority": "Int32", "latitude": "float64", "longitude": "float64"})
+
+    places = candidates(addresses).groupBy("address_id").agg(
+        F.array_sort(F.collect_list(F.struct("priority", "place", "is_country"))).alias("places"))
+    listed = addresses.select(F.col("id").alias("address_id")).join(places, "address_id", "left")
+    return listed.repartition(partitions).mapInPandas(
+        call, "address_id long, calls int, place string, priority int, latitude double, longitude double, faulty boolean")
+
+
+def _ask(resolver, place: str, attempts: int) -> tuple[tuple[float, float] | None, int, bool]:
+    """One place's coordinates, the calls made for it, and whether one of them timed out or failed."""
+    faulty = False
+    for tries in range(1, attempts + 1):
+        try:
+            hit = resolver(place)
+        except TimeoutError:
+            faulty = True
+            continue
+        except Exception:
+            return None, tries, True
+        if hit:
+            return (float(hit[0]), float(hit[1])), tries, faulty
+    return None, attempts, faulty
 
 
 SERVICE_SCHEMA = "place string, is_country boolean, latitude double, longitude double, calls int"
@@ -207,19 +274,8 @@ def service_lookup(places: DataFrame, resolver, partitions: int = 2) -> DataFram
         for frame in batches:
             rows = []
             for place, is_country in zip(frame["place"], frame["is_country"]):
-                lat = lon = None
-                calls = 0
-                for _ in range(1 if is_country else 2):
-                    calls += 1
-                    try:
-                        hit = resolver(place)
-                    except TimeoutError:
-                        continue
-                    except Exception:
-                        break
-                    if hit:
-                        lat, lon = float(hit[0]), float(hit[1])
-                        break
+                hit, calls, _ = _ask(resolver, place, 1 if is_country else 2)
+                lat, lon = hit or (None, None)
                 rows.append((place, bool(is_country), lat, lon, calls))
             yield pd.DataFrame(rows, columns=["place", "is_country", "latitude", "longitude", "calls"])
 

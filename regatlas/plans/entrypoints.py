@@ -14,11 +14,12 @@ import re
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
 from regatlas.operators import approx, entities, geo_checks, history, locations, marts, ml, profiles, trends
-from regatlas.plans import pipeline
+from regatlas.plans import backlog, pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
 from regatlas.session import warehouse_root
@@ -202,7 +203,7 @@ def lookup_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution against the lookup service's recorded faults, with its retry and fallback policy."""
     addresses = registry.read_addresses(spark, data_dir)
     return geo.lookup_with_retries(addresses, geo.candidates(addresses), _places(spark, data_dir),
-                                   registry.read_faults(spark, data_dir))
+                                   registry.read_faults(spark, data_dir)).drop("faulty")
 
 
 def geocode_pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,16 +216,71 @@ def geocode_pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_for(spark, data_dir).replace(registry.GEOCODES, table)
 
 
-def geocode_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geocode the next fifty pending addresses and commit their rows as one part of the geocode table.
+def _batches(spark, data_dir, until=None) -> tuple[DataFrame, TableStore]:
+    stamp = registry.input_fingerprint(spark, data_dir, [registry.ADDRESSES, registry.GEOCODES, registry.GAZETTEER,
+                                                         registry.LOCALITIES])
+    log = TableStore(spark, f"{store_for(spark, data_dir, 'batches').root}/{stamp}")
+    return backlog.geocode_in_batches(registry.read_addresses(spark, data_dir), registry.read_geocodes(spark, data_dir),
+                                      _places(spark, data_dir), log, until=until), log
+
+
+def geocode_one_batch(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
+    """Geocode the next fifty pending addresses; returns the rows this batch adds to the geocode table.
+
+    The backlog is that of the given tables, and ``batch`` says which fifty of
+    it.  Each batch is saved as one commit that ``stored_geocodes`` shows at
+    once; a batch saved before is not looked up again.
+    """
+    saved, _ = _batches(spark, data_dir, batch)
+    return saved.where(F.col("batch") == batch).select(F.inline("geocodes"))
+
+
+def geocode_backlog_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode the whole backlog in saved batches of fifty; one row of figures per batch.
+
+    A stop loses one batch at most: the next run on the same tables goes on
+    after the last saved one.  At the end the geocode table is written whole.
+    """
+    saved, log = _batches(spark, data_dir)
+    if not log.exists("finished"):
+        table = backlog.with_saved_batches(registry.read_geocodes(spark, data_dir), log)
+        store_for(spark, data_dir).replace(registry.GEOCODES, table)
+        log.replace("finished", saved.select(backlog.SUMMARY))
+    return saved.select(backlog.SUMMARY)
+
+
+def stored_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocode table with the rows of every batch saved so far."""
+    _, log = _batches(spark, data_dir, until=0)
+    return backlog.with_saved_batches(registry.read_geocodes(spark, data_dir), log)
+
+
+def refresh_through_lookup_service(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE,
+                                   now: dt.datetime = geo.GEOCODED_AT, resolver=None, from_store: bool = False) -> DataFrame:
+    """Refresh addresses, geocodes and marts through a lookup service, leaving out addresses it is known not to find.
 
-    The part is a table version of its own beside the stored geocodes, so the
-    write is as small as the batch, and a repeated run replaces it.
+    Returns what became of each pending address.  ``resolver`` is a geocoding
+    function; without one, the place lists and the recorded faults answer.
+    ``from_store`` goes on from the tables that the last run left instead of
+    the given ones.  Lookups are saved while they run, for the day of ``now``.
     """
-    written, _ = pipeline.geocode_backlog(registry.read_addresses(spark, data_dir),
-                                          registry.read_geocodes(spark, data_dir),
-                                          _places(spark, data_dir), batch_size=addr.BATCH_SIZE)
-    return store_for(spark, data_dir, "batches").replace(f"{registry.GEOCODES}_next", written)
+    store = store_for(spark, data_dir, "lookup_service")
+    names = [registry.ADDRESSES, registry.GEOCODES, registry.MISSES]
+    given = [registry.read_addresses, registry.read_geocodes, registry.read_misses]
+    stored = [store.latest_path(name) if from_store else None for name in names]
+    dimension, geocodes, misses = [spark.read.parquet(path) if path else read(spark, data_dir) for path, read in zip(stored, given)]
+    inputs = registry.input_fingerprint(spark, data_dir, [registry.REGISTRATIONS, *names, registry.GAZETTEER,
+                                                          registry.LOCALITIES, registry.FAULTS])
+    state = hashlib.sha1(f"{inputs} {stored} {now:%Y-%m-%d}".encode()).hexdigest()[:16]
+
+    def look_up(addresses: DataFrame) -> DataFrame:
+        if resolver:
+            return geo.ask_service(addresses, resolver)
+        return geo.lookup_with_retries(addresses, geo.candidates(addresses), _places(spark, data_dir),
+                                       registry.read_faults(spark, data_dir))
+
+    return pipeline.refresh_with_lookups(spark, _reg(spark, data_dir), dimension, geocodes, misses, look_up, store,
+                                         TableStore(spark, f"{store.root}/lookups-{state}"), as_of, now)
 
 
 def regeocode_all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
 from regatlas.operators import locations, marts
+from regatlas.operators.merging import merge_states
 from regatlas.operators.trends import merge_yearly_counts
 from regatlas.schema import ADDRESS_SCHEMA, GEOCODE_SCHEMA
+from regatlas.plans import backlog
 from regatlas.sources import registry
+from regatlas.sources.connectors import write_target
 from regatlas.sources.tables import TableStore
 
 MART_NAMES = [
@@ -69,6 +72,65 @@ def rebuild_marts(spark: SparkSession, reg: DataFrame, geocodes: DataFrame, stor
     return publish_all(store, mart_frames(reg, geocodes, as_of))
 
 
+def publish_catalog_marts(spark: SparkSession, database: str, as_of=marts.REPORTING_DATE, threads: int = 8) -> DataFrame:
+    """Build the eight marts from a catalog database's tables and replace its tables of those names.
+
+    Each name is switched only once its new rows are complete.  If a mart
+    fails, readers keep its last version, the others are still replaced, and
+    the error is raised at the end.  Returns (table_name, row_count, value),
+    read back by name; ``value`` is the number that a mart of one number holds.
+    """
+    source = f"{registry.CATALOG}{database}"
+    frames = mart_frames(registry.load_registrations(spark, source), registry.read_geocodes(spark, source), as_of)
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        written = [pool.submit(write_target, df, f"table:{database}.{name}") for name, df in frames.items()]
+    for job in written:
+        job.result()
+    rows = []
+    for name in frames:
+        table = spark.table(f"{database}.{name}")
+        single = len(table.columns) == 1
+        rows.append((name, table.count(), table.first()[0] if single else None))
+    return spark.createDataFrame(rows, "table_name string, row_count long, value long")
+
+
+def merge_registry_states(store: TableStore, dimension: DataFrame, geocodes: DataFrame, given_dimension: DataFrame,
+                          given_geocodes: DataFrame) -> DataFrame:
+    """Merge a given system's tables into the stored ones, write both, and return the merged addresses.
+
+    Columns: ``address_id``, the pair, ``given_id`` (the pair's lowest id in the
+    given system, null without one), ``latitude`` and ``longitude``.
+    """
+    merged, merged_geocodes = merge_states(dimension, geocodes, given_dimension, given_geocodes)
+    merged = store.replace(registry.ADDRESSES, merged)
+    merged_geocodes = store.replace(registry.GEOCODES, merged_geocodes)
+    given = given_dimension.groupBy(addr.PAIR).agg(F.min("id").alias("given_id"))
+    points = merged_geocodes.select(F.col("address_id").alias("id"), "latitude", "longitude")
+    return (merged.join(given, addr.PAIR, "left").join(points, "id", "left")
+            .select(F.col("id").alias("address_id"), *addr.PAIR, "given_id", "latitude", "longitude"))
+
+
+def refresh_with_lookups(spark: SparkSession, reg: DataFrame, dimension: DataFrame, geocodes: DataFrame, misses: DataFrame,
+                         look_up: Callable[[DataFrame], DataFrame], store: TableStore, work: TableStore,
+                         as_of=marts.REPORTING_DATE, now: dt.datetime = geo.GEOCODED_AT) -> DataFrame:
+    """Refresh addresses, geocodes, the log of misses and the marts; returns what became of each pending address.
+
+    Addresses that the log says no service knows are not looked up again; those
+    whose last lookup failed are.  See :func:`~regatlas.plans.backlog.look_up_pending`.
+    """
+    grown = work.read(registry.ADDRESSES)
+    if grown is None:  # kept for a restart, so that new addresses keep their ids
+        start = max(addr.max_id(dimension), addr.max_id(geocodes, "address_id"))
+        new = addr.assign_address_ids(addr.unseen_pairs(addr.distinct_addresses(reg), dimension), start)
+        grown = work.replace(registry.ADDRESSES, dimension.select("id", *addr.PAIR).unionByName(new))
+    outcomes = backlog.look_up_pending(addr.pending_addresses(grown, geocodes), misses, look_up, work)
+    store.replace(registry.ADDRESSES, grown)
+    refreshed = store.replace(registry.GEOCODES, geo.upsert_geocodes(geocodes, backlog.found_geocodes(outcomes, now)))
+    store.replace(registry.MISSES, misses.unionByName(backlog.new_misses(outcomes, now)))
+    rebuild_marts(spark, reg, refreshed, store, as_of)
+    return outcomes.select(*addr.PAIR, "outcome", "calls", "latitude", "longitude")
+
+
 def extract_addresses(reg: DataFrame, dimension: DataFrame, store: TableStore,
                       name: str = registry.ADDRESSES) -> DataFrame:
     """Append every unseen (address, country) pair with a fresh id and store the dimension.
@@ -114,20 +176,17 @@ def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
     and a run on a later day asks again for places that had no answer.
 
     State comes from ``store`` and from the tables in ``source_dir``: stored rows
-    keep their ids, and given rows that the store lacks are taken in.  Every
+    keep their ids, and given addresses and geocodes that the store lacks are
+    taken in, under new ids if need be (see :func:`merge_states`).  Every
     table is written as a complete new version, so a stop leaves the last one
     whole, and a rerun converges to the same tables without duplicates.
     """
     reg = registry.load_registrations(spark, source_dir)
     dimension = registry.read_optional(spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
-    stored = store.read(registry.ADDRESSES)
-    if stored is not None:
-        new = dimension.join(stored, addr.PAIR, "left_anti").join(stored, "id", "left_anti")
-        dimension = stored.unionByName(new.select(stored.columns))
     geocodes = registry.read_optional(spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
-    stored = store.read(registry.GEOCODES)
+    stored, stored_geocodes = store.read(registry.ADDRESSES), store.read(registry.GEOCODES, GEOCODE_SCHEMA)
     if stored is not None:
-        geocodes = stored.unionByName(geocodes.join(stored, "address_id", "left_anti").select(stored.columns))
+        dimension, geocodes = merge_states(stored, stored_geocodes, dimension, geocodes)
     places = resolve = None
     if resolver is None:
         places = geo.place_index(*registry.read_places(spark, source_dir))

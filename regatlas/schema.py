@@ -61,3 +61,11 @@ FAULT_SCHEMA = T.StructType([
     T.StructField("attempt", T.IntegerType(), False),
     T.StructField("outcome", T.StringType(), False),
 ])
+
+# Lookups that brought no coordinates: not_found (no part of the address is known) or failed (may work later).
+MISS_SCHEMA = T.StructType([
+    T.StructField("diachisanxuat", T.StringType(), False),
+    T.StructField("nuocsanxuat", T.StringType(), False),
+    T.StructField("missed_at", T.TimestampNTZType(), False),
+    T.StructField("reason", T.StringType(), False),
+])

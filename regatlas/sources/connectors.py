@@ -8,11 +8,12 @@ executors read in parallel instead of one connection pulling the whole table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regatlas.session import warehouse_root
+from regatlas.sources.tables import TableStore
+
 
 def _split(spec: str) -> tuple[str, str]:
     if spec.startswith("table:"):
@@ -58,31 +59,45 @@ def read_source(spark: SparkSession, spec: str, partition_column: str | None = N
     return reader.load()
 
 
-def _publish_view(df: DataFrame, name: str) -> None:
-    catalog = df.sparkSession.catalog
-    if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
-        raise ValueError(f"{name} is a table, not a view over written versions")
-    database, _, table = name.rpartition(".")
-    found = [re.fullmatch(rf"{re.escape(table.lower())}_v(\d+)", t.name.lower())
-             for t in catalog.listTables(database or None)]
-    version = f"{name}_v{max((int(m[1]) for m in found if m), default=0) + 1:06d}"
-    df.write.mode("errorifexists").saveAsTable(version)
-    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+def _same_shape(spark: SparkSession, name: str, df: DataFrame) -> bool:
+    """Whether files of ``df`` can take the place of the table's own."""
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    columns = [(f.name, f.dataType) for f in spark.table(name).schema]
+    return (about.get("Provider", "").lower() == "parquet" and columns == [(f.name, f.dataType) for f in df.schema]
+            and not any(c.isPartition for c in spark.catalog.listColumns(name)))
+
+
+def _replace_table(df: DataFrame, name: str) -> None:
+    spark = df.sparkSession
+    store = TableStore(spark, f"{warehouse_root(spark)}/catalog_versions")
+    store.replace(name, df)
+    path = store.latest_path(name)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    elif spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    elif _same_shape(spark, name, df):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{path.rsplit('/', 1)[-1]}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
 
 
 def write_target(df: DataFrame, spec: str, options: dict[str, str] | None = None,
                  partitions: int | None = None) -> None:
     """Write ``df`` to the target named by ``spec``.
 
-    In the catalog, each write makes a table ``<name>_v<NNNNNN>`` and then points
-    the view ``<name>`` at it, so readers see the previous rows until the new
-    ones are complete; a table of that name is never touched.  A JDBC table is
-    replaced by truncating it, so grants and indexes survive; ``partitions``
+    A catalog table is written to a new folder, and only then does the name
+    point there, so readers see the previous rows until the new ones are
+    complete.  The files it had before stay where they are.  A table that had
+    other columns or another format is renamed to ``<name>_until_v<NNNNNN>``.
+    A JDBC table is replaced by truncating it, so grants and indexes survive; ``partitions``
     caps the number of concurrent connections.
     """
     kind, name = _split(spec)
     if kind == "table":
-        _publish_view(df, name)
+        _replace_table(df, name)
         return
     if kind == "parquet":
         raise ValueError("write Parquet tables through TableStore, which versions them")

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regatlas.schema import ADDRESS_SCHEMA, GEOCODE_SCHEMA, REQUIRED_COLUMNS, WORKING_TO_EXPORT
+from regatlas.schema import ADDRESS_SCHEMA, GEOCODE_SCHEMA, MISS_SCHEMA, REQUIRED_COLUMNS, WORKING_TO_EXPORT
 
 REGISTRATIONS = "pharmaceutical_data"
 ADDRESSES = "manufacturing_addresses"
@@ -20,6 +20,7 @@ GEOCODES = "geocoded_addresses"
 GAZETTEER = "gazetteer"
 LOCALITIES = "localities"
 FAULTS = "geocoder_faults"
+MISSES = "geocode_misses"
 CATALOG = "table:"
 
 
@@ -94,6 +95,10 @@ def read_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_optional(spark, data_dir, GEOCODES, GEOCODE_SCHEMA)
 
 
+def read_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_optional(spark, data_dir, MISSES, MISS_SCHEMA)
+
+
 def read_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The street-level gazetteer and the locality list (place, latitude, longitude)."""
     gaz = read_table(spark, data_dir, GAZETTEER).select("place", "latitude", "longitude")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regatlas.__main__ import jobs as listed_jobs
 from regatlas.__main__ import main
-from regatlas.plans import entrypoints
+from regatlas.plans import entrypoints, pipeline
 from regatlas.sources import connectors, registry
 
 
@@ -51,9 +51,41 @@ def test_catalog_target_can_be_replaced(spark, catalog):
     for rows in (5, 3):
         connectors.write_target(spark.range(rows), "table:registry_copy.numbers")
         assert spark.table("registry_copy.numbers").count() == rows
-    with pytest.raises(ValueError, match="is a table"):
-        connectors.write_target(spark.range(1), "table:registry_copy.pharmaceutical_data")
-    assert spark.table("registry_copy.pharmaceutical_data").count() == 40
+    # A plain table, as another tool left it, keeps its name and gets the new rows.
+    spark.range(7).write.saveAsTable("registry_copy.plain")
+    connectors.write_target(spark.range(2), "table:registry_copy.plain")
+    assert spark.table("registry_copy.plain").count() == 2
+    # One with other columns is renamed, not deleted.
+    connectors.write_target(spark.range(1).selectExpr("id as total"), "table:registry_copy.plain")
+    assert spark.table("registry_copy.plain").columns == ["total"]
+    kept = [t.name for t in spark.catalog.listTables("registry_copy") if t.name.startswith("plain_until_")]
+    assert [spark.table(f"registry_copy.{name}").count() for name in kept] == [2]
+    spark.sql("CREATE VIEW registry_copy.seen AS SELECT 1 AS id")
+    connectors.write_target(spark.range(4), "table:registry_copy.seen")
+    assert spark.table("registry_copy.seen").count() == 4
+    with pytest.raises(Exception, match="no_such"):
+        connectors.write_target(spark.range(1).selectExpr("assert_true(id < 0, 'no_such_rows')"), "table:registry_copy.numbers")
+    assert spark.table("registry_copy.numbers").count() == 3
+
+
+def test_marts_are_published_by_name(spark, catalog, monkeypatch):
+    first = {r.table_name: r for r in pipeline.publish_catalog_marts(spark, "registry_copy", dt.date(2020, 1, 1)).collect()}
+    second = {r.table_name: r for r in pipeline.publish_catalog_marts(spark, "registry_copy", dt.date(2025, 1, 1)).collect()}
+    assert set(first) == set(pipeline.MART_NAMES)
+    assert first["valid_registrations"].value > second["valid_registrations"].value
+    assert first["expired_registrations"].row_count < second["expired_registrations"].row_count
+    changed = {name for name in first if first[name] != second[name]}
+    assert changed <= {"valid_registrations", "expired_registrations", "expiring_registrations"}
+    assert second == {r.table_name: r for r in pipeline.publish_catalog_marts(spark, "registry_copy", dt.date(2025, 1, 1)).collect()}
+
+    def broken(reg):
+        return reg.selectExpr("assert_true(false, 'broken mart') AS total")
+
+    monkeypatch.setattr(pipeline.marts, "total_registrations", broken)
+    with pytest.raises(Exception, match="broken mart"):
+        pipeline.publish_catalog_marts(spark, "registry_copy", dt.date(2020, 1, 1))
+    assert spark.table("registry_copy.total_registrations").first()[0] == second["total_registrations"].value
+    assert spark.table("registry_copy.valid_registrations").first()[0] == first["valid_registrations"].value
 
 
 def test_command_line(catalog, spark, capsys):
