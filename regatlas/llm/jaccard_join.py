@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regatlas.llm.words import SPACED_LOWER, chunks, mix, shingle_sets
+from regatlas.llm.words import SPACED_LOWER, chunks, mix, releasing, shingle_sets
 from regatlas.operators.graph import connected_components
 from regatlas.session import materialize
 
@@ -90,6 +90,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(kept) if kept else None
 
 
+@releasing
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the (key, doc_id) rows of whole keys, those whose key has several documents, in tiles of bounded size."""
     table = _gather(batches)
@@ -184,6 +185,7 @@ def _closest(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return np.unique(order[np.unique(ends, return_index=True)[1] // 2])
 
 
+@releasing
 def _search(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of documents of one tile that the bound lets through and that no links join yet.
 
@@ -233,6 +235,7 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int, closest: bool) -> I
     yield pa.RecordBatch.from_arrays([pa.array(first), partners], ["a", "b"])
 
 
+@releasing
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []

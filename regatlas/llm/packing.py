@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from regatlas.llm.encode import encoder
-from regatlas.llm.words import chunks
+from regatlas.llm.words import chunks, releasing
 from regatlas.session import materialize
 
 PIECES_PER_TASK = 200_000
@@ -90,6 +90,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacit
         ], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
+@releasing
 def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 

@@ -103,7 +103,9 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.05,
     is taken, the highest on ties.  A stratum with too few labels has none.
     """
     label = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    held = counts.where(~F.col("base_failed")).join(label, "doc_id")
+    # A document that was loaded twice is no more evidence than one.
+    held = (counts.where(~F.col("base_failed")).join(label, "doc_id").groupBy("doc_id")
+            .agg(F.min(F.struct("stratum", "noise", "quality")).alias("one")).select("one.*"))
     good, bad = F.col("quality") >= 1, F.col("quality") < 1
     tests = [F.struct(F.lit(c).alias("cutoff"), F.count_if(good & (F.col("noise") > c)).alias("lost"),
                       F.count_if(bad & (F.col("noise") > c)).alias("caught")) for c in CUTOFFS]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def release_memory() -> None:
     """Give freed memory back to the system; Spark keeps a Python worker alive for later tasks, of other jobs too."""
+    _tables.update(up=np.zeros(0, np.uint64), down=np.zeros(0, np.uint64))
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
     if trim:
         trim(0)
 
 
+def releasing(task: Callable) -> Callable:
+    """A task function that gives its memory back when it ends."""
+    @wraps(task)
+    def run(*args, **kwargs) -> Iterator[pa.RecordBatch]:
+        yield from task(*args, **kwargs)
+        release_memory()
+
+    return run
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold at most ``max_bytes`` of text each, or a single longer text."""

@@ -208,6 +208,15 @@ def test_quality_counts_and_certified_cutoffs(spark, docs, rows, nothing):
     assert all(r.kept and r.cutoff is None for r in judged if r.doc_id >= 900)  # too few labels to prove anything
 
 
+def test_documents_loaded_again_are_no_new_evidence(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(w + "#" * (i % 4 == 0) for w in _sentence(rng, 60).split()), "en") for i in range(100)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)] * 2, "doc_id long, quality int")
+    for copies in (1, 3):  # 75 good labels prove nothing, however often they are loaded
+        judged = quality_rules.judge_quality(spark.createDataFrame(rows * copies, "doc_id long, text string, lang string"), labels)
+        assert {r.cutoff for r in judged.collect()} == {None}
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb, log
     from pyspark.sql import functions as F
