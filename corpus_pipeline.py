@@ -23,16 +23,20 @@ from regatlas.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, and give the others ids of their own."""
-    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    ids = rows.select("row_key", "doc_id")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(ids, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
-    verdicts = judge_quality(rows.withColumn("doc_id", F.col("row_key")), labels)
-    kept = materialize(verdicts.where("kept").select(F.col("doc_id").alias("row_key")).join(ids, "row_key"), "kept-rows")
-    owners = kept.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    ids = rows.select(F.col(key).alias("row"), "doc_id")
+    judged_once = ids.where("doc_id is not null").groupBy("doc_id").agg(F.min("row").alias("row"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(judged_once, "doc_id").select(F.col("row").alias("doc_id"), "quality")
+    verdicts = judge_quality(rows.withColumn("doc_id", F.col(key)), labels)
+    kept = materialize(verdicts.where("kept").select(F.col("doc_id").alias("row")).join(ids, "row"), "kept-rows")
+    owners = kept.where("doc_id is not null").groupBy("doc_id").agg(F.min("row").alias("row"))
     largest = ids.agg(F.greatest(F.max("doc_id"), F.lit(0))).first()[0]
-    named = kept.select("row_key").join(owners, "row_key", "left").select(
-        "row_key", F.coalesce("doc_id", F.col("row_key") + F.lit(largest + 1)).alias("doc_id"))
-    return rows.drop("doc_id").join(named, "row_key").select(docs.columns)
+    named = kept.select("row").join(owners, "row", "left").select(
+        F.col("row").alias(key), F.coalesce("doc_id", F.col("row") + F.lit(largest + 1)).alias("doc_id"))
+    return rows.drop("doc_id").join(named, key).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
