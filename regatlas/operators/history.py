@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regatlas.functions.text import strip_white_space
 from regatlas.operators import marts
-from regatlas.operators.profiles import ingredient_list
+from regatlas.operators.profiles import current_registrations, ingredient_list
 from regatlas.schema import EXPORT_COLUMNS
 
 FIRST_MONTH = dt.date(2008, 1, 31)
@@ -87,3 +88,28 @@ def supply_gaps(raw: DataFrame, as_of=marts.REPORTING_DATE) -> DataFrame:
                  F.countDistinct(F.when(valid, F.col("tencongtysanxuat"))).alias("manufacturers"),
                  F.max("ngayhethansodangky").alias("last_expiry"))
             .where(marts.expiring_filter(F.col("last_expiry"), as_of)))
+
+
+def alternatives_to_expiring_products(raw: DataFrame, as_of=marts.REPORTING_DATE) -> DataFrame:
+    """Per product that expires within six months, the products of the same composition that stay valid longer.
+
+    A composition is the set of ingredients with their strengths, and the dosage
+    form.  Alternatives are counted once per composition, not per pair of
+    products.  ``longest_valid`` is the one that expires last, the smallest
+    number on ties.
+    """
+    items = F.transform(F.split("hoatchat", ";"), lambda i: F.lower(strip_white_space(i)))
+    products = (current_registrations(raw).where(F.col("hoatchat").isNotNull() & F.col("dangbaoche").isNotNull())
+                .select("sodangky", F.col("ngayhethansodangky").alias("expires_at"), "tencongtysanxuat",
+                        F.array_sort(F.array_distinct(F.filter(items, lambda i: i != ""))).alias("ingredients"),
+                        F.lower(strip_white_space(F.col("dangbaoche"))).alias("form"))
+                .where(F.size("ingredients") > 0))
+    composition = ["ingredients", "form"]
+    lasting = products.where(F.col("expires_at") > marts.as_timestamp(marts.horizon(as_of)))
+    by_expiry = lasting.groupBy(*composition, "expires_at").agg(F.count("*").alias("n"), F.min("sodangky").alias("first"))
+    counts = by_expiry.groupBy(composition).agg(F.sum("n").alias("alternatives"), F.max_by("first", "expires_at").alias("longest_valid"))
+    makers = lasting.groupBy(composition).agg(F.countDistinct("tencongtysanxuat").alias("manufacturers"))
+    return (products.where(marts.expiring_filter(F.col("expires_at"), as_of))
+            .join(counts, composition, "left").join(makers, composition, "left")
+            .select("sodangky", "expires_at", F.coalesce("alternatives", F.lit(0)).alias("alternatives"),
+                    F.coalesce("manufacturers", F.lit(0)).alias("manufacturers"), "longest_valid"))

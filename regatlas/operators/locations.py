@@ -54,3 +54,25 @@ def production_locations(reg: DataFrame, geocodes: DataFrame) -> DataFrame:
             .select("registration_no", "manufacturer", "site_address", "site_country",
                     "latitude", "longitude", "location", "geometry",
                     F.col("geometry").alias("geometry_text")))
+
+
+POINT = ["latitude", "longitude", "location", "geometry"]
+
+
+def changed_points(old_geocodes: DataFrame, new_geocodes: DataFrame) -> DataFrame:
+    """Address keys whose map point differs between two geocode tables: ``old`` and ``new``, null where there is none."""
+    old, new = (dedupe_geocodes(g).select("address_key", F.struct(
+        "latitude", "longitude", "location", geojson_point(F.col("latitude"), F.col("longitude")).alias("geometry")).alias(name))
+        for g, name in ((old_geocodes, "old"), (new_geocodes, "new")))
+    return old.join(new, "address_key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def move_points(located: DataFrame, changes: DataFrame) -> DataFrame:
+    """The production-locations mart with the new points of changed address keys; all other rows stay as they are.
+
+    Only the changed keys are joined, not the whole geocode table.
+    """
+    moved = changes.select("address_key", "new", F.lit(True).alias("changed"))
+    rows = located.withColumn("address_key", address_key(F.col("site_address"))).join(moved, "address_key", "left")
+    points = {c: F.when(F.col("changed"), F.col(f"new.{c}")).otherwise(F.col(c)) for c in POINT}
+    return (rows.withColumns(points).withColumn("geometry_text", F.col("geometry")).select(located.columns))

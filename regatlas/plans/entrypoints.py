@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
-from regatlas.operators import approx, entities, geo_checks, history, locations, marts, ml, profiles, trends
+from regatlas.operators import approx, entities, geo_checks, history, locations, marts, ml, place_search, profiles, trends
 from regatlas.plans import backlog, pipeline
 from regatlas.sources import registry
 from regatlas.sources.tables import TableStore
@@ -303,6 +303,26 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def production_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode all addresses anew, update the production map, and list its points that appeared, moved or went."""
+    old = registry.read_geocodes(spark, data_dir)
+    stamp = registry.input_fingerprint(spark, data_dir, [registry.REGISTRATIONS, registry.ADDRESSES, registry.GEOCODES,
+                                                         registry.GAZETTEER, registry.LOCALITIES])
+    store = TableStore(spark, f"{store_for(spark, data_dir, 'map').root}/{stamp}")
+    return pipeline.refresh_map(spark, _reg(spark, data_dir), old, regeocode_all_addresses(spark, data_dir), store)
+
+
+def match_places_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known place of every address that exact lookup places by country at best."""
+    addresses = registry.read_addresses(spark, data_dir)
+    gazetteer = registry.read_table(spark, data_dir, registry.GAZETTEER).select("place", "latitude", "longitude")
+    localities = registry.read_table(spark, data_dir, registry.LOCALITIES)
+    exact = gazetteer.select("place").unionByName(localities.where("level is null or level <> 'country'").select("place"))
+    placed = geo.address_suffix_candidates(addresses).join(exact, "place", "left_semi").select(F.col("address_id").alias("id"))
+    places = gazetteer.unionByName(localities.select(gazetteer.columns).join(gazetteer, "place", "left_anti"))
+    return place_search.most_similar_places(addresses.join(placed, "id", "left_anti"), places)
+
+
 # --- trends and breakdowns ----------------------------------------------------
 
 def labeled_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +377,9 @@ def top_manufacturers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registrations_per_year_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-year counts kept up to date from records loaded since the previous refresh."""
-    return pipeline.yearly_counts_incremental(spark, data_dir, store_for(spark, data_dir, "incremental"))
+    stamp = registry.input_fingerprint(spark, data_dir, [registry.REGISTRATIONS])
+    store = TableStore(spark, f"{store_for(spark, data_dir, 'incremental').root}/{stamp}")
+    return pipeline.yearly_counts_incremental(spark, data_dir, store)
 
 
 # --- data quality --------------------------------------------------------------
@@ -556,3 +578,8 @@ def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_gaps(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
     """Ingredient combinations whose last valid registration expires within six months."""
     return history.supply_gaps(registry.raw_registrations(spark, data_dir), as_of)
+
+
+def alternatives_to_expiring_products(spark: SparkSession, data_dir: str, as_of=marts.REPORTING_DATE) -> DataFrame:
+    """Products that could replace each one whose registration expires within six months."""
+    return history.alternatives_to_expiring_products(registry.raw_registrations(spark, data_dir), as_of)

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regatlas.functions.text import address_key
 from regatlas.operators import addresses as addr
 from regatlas.operators import geocoding as geo
 from regatlas.operators import locations, marts
@@ -21,6 +22,7 @@ from regatlas.operators.merging import merge_states
 from regatlas.operators.trends import merge_yearly_counts
 from regatlas.schema import ADDRESS_SCHEMA, GEOCODE_SCHEMA
 from regatlas.plans import backlog
+from regatlas.session import materialize
 from regatlas.sources import registry
 from regatlas.sources.connectors import write_target
 from regatlas.sources.tables import TableStore
@@ -166,6 +168,26 @@ def regeocode_all(addresses: DataFrame, geocodes: DataFrame, places: DataFrame,
     return geo.upsert_geocodes(geocodes, geo.stamp(geo.accepted_geocodes(addresses, resolved), now))
 
 
+def refresh_map(spark: SparkSession, reg: DataFrame, old_geocodes: DataFrame, new_geocodes: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the stored production map up to new geocodes and list the address keys whose point appeared, moved or went.
+
+    Without a stored map it is built from the old geocodes first.  Returns the
+    key's old and new coordinates and the number of registrations there; keys
+    that no registration has are left out.
+    """
+    located = store.read("production_locations")
+    if located is None:
+        located = store.replace("production_locations", locations.production_locations(reg, old_geocodes))
+    changes = materialize(locations.changed_points(old_geocodes, new_geocodes), "map-changes")
+    store.replace("production_locations", locations.move_points(located, changes))
+    named = reg.where(F.col("site_address").isNotNull()).groupBy(address_key(F.col("site_address")).alias("address_key")).agg(
+        F.count("*").alias("registrations"))
+    moved = changes.where(~(F.col("old.latitude").eqNullSafe(F.col("new.latitude"))
+                            & F.col("old.longitude").eqNullSafe(F.col("new.longitude"))))
+    return moved.join(named, "address_key").select("address_key", *[
+        F.col(f"{when}.{c}").alias(f"{when}_{c}") for when in ("old", "new") for c in ("latitude", "longitude")], "registrations")
+
+
 def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
                      as_of=marts.REPORTING_DATE, now: dt.datetime = geo.GEOCODED_AT, resolver=None) -> DataFrame:
     """Bring the dimension, the geocodes and the eight marts up to date, in that order.
@@ -211,17 +233,31 @@ def yearly_counts_incremental(spark: SparkSession, source_dir: str, store: Table
                               cutoff: dt.datetime = LOAD_CUTOFF) -> DataFrame:
     """Maintain registrations per year and origin from the records loaded since ``cutoff``.
 
-    The state is the per-year table over records loaded before the cutoff (the
-    previous refresh).  The update counts only records loaded at or after the
-    cutoff and adds them to the state; the result equals a full recount.  Both
-    steps scan three columns: Parquet readers skip no rows by the load time.
+    ``store`` keeps the export's needed columns in one folder per month of
+    loading.  The state is the per-year table over records loaded before the
+    cutoff; it is counted once and kept.  The update then opens only the
+    folders of months from the cutoff on, and adds their counts to the state.
+    The result equals a full recount.
     """
-    reg = registry.load_registrations(spark, source_dir)
     bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    state = store.replace("registrations_per_year_state",
-                          marts.registrations_per_year(reg.where(F.col("loaded_at") < bound)))
-    update = marts.registrations_per_year(reg.where(F.col("loaded_at") >= bound))
-    return store.replace("registrations_per_year", merge_yearly_counts(state, update))
+    months = store.read("registrations_by_month")
+    if months is None:
+        reg = registry.load_registrations(spark, source_dir)
+        months = store.replace("registrations_by_month", reg.select(
+            "issued_at", "registrant_country", "loaded_at", F.date_format("loaded_at", "yyyy-MM").alias("load_month")),
+            partition_by="load_month")
+    state = store.read(f"registrations_per_year_before_{cutoff:%Y%m%dT%H%M%S}")
+    if state is None:
+        state = store.replace(f"registrations_per_year_before_{cutoff:%Y%m%dT%H%M%S}",
+                              marts.registrations_per_year(months.where(F.col("loaded_at") < bound)))
+    return store.replace("registrations_per_year", merge_yearly_counts(state, marts.registrations_per_year(
+        loaded_since(months, cutoff))))
+
+
+def loaded_since(months: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Records loaded at or after ``cutoff``; the folders of earlier months are not opened."""
+    bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    return months.where((F.col("load_month") >= f"{cutoff:%Y-%m}") & (F.col("loaded_at") >= bound))
 
 
 def geocode_rounds(addresses: DataFrame, places: DataFrame, work: TableStore) -> DataFrame:

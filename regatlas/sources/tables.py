@@ -80,7 +80,7 @@ class TableStore:
         version = (folders[-1][0] + 1) if folders else 1
         return f"{self.table_dir(name)}/v{version:06d}"
 
-    def replace(self, name: str, df: DataFrame, attempts: int = 3) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, attempts: int = 3, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as the new complete version of ``name`` and return it read back.
 
         Two writers racing for the same version number cannot overwrite each
@@ -89,7 +89,7 @@ class TableStore:
         for attempt in range(attempts):
             path = self.next_path(name)
             try:
-                df.write.mode("errorifexists").parquet(path)
+                df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
                 return self.spark.read.parquet(path)
             except AnalysisException as err:
                 if "already exists" not in str(err) or attempt == attempts - 1:
