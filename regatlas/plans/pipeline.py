@@ -206,9 +206,13 @@ def refresh_registry(spark: SparkSession, source_dir: str, store: TableStore,
     reg = registry.load_registrations(spark, source_dir)
     dimension = registry.read_optional(spark, source_dir, registry.ADDRESSES, ADDRESS_SCHEMA)
     geocodes = registry.read_optional(spark, source_dir, registry.GEOCODES, GEOCODE_SCHEMA)
-    stored, stored_geocodes = store.read(registry.ADDRESSES), store.read(registry.GEOCODES, GEOCODE_SCHEMA)
+    stored, placed = store.read(registry.ADDRESSES), store.read(registry.GEOCODES)
     if stored is not None:
-        dimension, geocodes = merge_states(stored, stored_geocodes, dimension, geocodes)
+        if placed is None:  # a run stopped before it wrote the geocodes: those whose id means the same stay as given
+            same = stored.select(F.col("id").alias("address_id"), *addr.PAIR)
+            taken = stored.select("id").union(dimension.select("id")).withColumnRenamed("id", "address_id")
+            placed = geocodes.join(same, same.columns, "left_semi").unionByName(geocodes.join(taken, "address_id", "left_anti"))
+        dimension, geocodes = merge_states(stored, placed, dimension, geocodes)
     places = resolve = None
     if resolver is None:
         places = geo.place_index(*registry.read_places(spark, source_dir))

@@ -148,3 +148,20 @@ def test_merging_keeps_pairs_and_geocodes_whose_ids_clash(spark):
         (3, 7.5), (8, 1.5), (2, 5.5), (ids["theirs"], 2.5), (ids["only here"], 6.5)}
     again, same = merge_states(merged, geocodes, given, points)
     assert Counter(again.collect()) == Counter(merged.collect()) and Counter(same.collect()) == Counter(geocodes.collect())
+
+
+def test_refresh_loses_no_given_row_whose_id_the_store_uses(spark, sf_small, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    read = entrypoints.registry
+    given, points = read.read_addresses(spark, sf_small), read.read_geocodes(spark, sf_small)
+    # The store has given every second id to another address.
+    store.replace(read.ADDRESSES, given.where("id % 2 = 0").selectExpr("id", "concat('other ', id) diachisanxuat", "nuocsanxuat"))
+    pipeline.refresh_registry(spark, sf_small, store)
+    merged, pair = store.read(read.ADDRESSES), ["diachisanxuat", "nuocsanxuat"]
+    assert given.join(merged, pair, "left_anti").count() == 0
+    assert merged.groupBy("id").count().where("count > 1").count() == 0
+    assert merged.where("diachisanxuat = concat('other ', id)").count() == given.where("id % 2 = 0").count()
+    usable = points.where("latitude is not null and not isnan(latitude) and not isnan(longitude)")
+    kept = store.read(read.GEOCODES)
+    assert usable.join(kept, [*pair, "latitude", "longitude"], "left_anti").count() == 0
+    assert kept.groupBy("address_id").count().where("count > 1").count() == 0
