@@ -3,8 +3,8 @@
 Tokens are words, signs, and single characters of scripts written without
 spaces.  A network sees two tokens before and two after a masked one and
 predicts it by the turns on its way down a Huffman tree of the vocabulary, so
-that probabilities sum to one without a look at every word.  Vocabulary and
-training grow with the corpus: every window of every text is trained on.
+that probabilities sum to one without a look at every word.  Every window of
+every text is trained on.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.llm.words import SPACED_LOWER, WHITE_SPACE, chunks, hash_runs, text_bytes
-from regatlas.session import materialize, scratch_path
+from regatlas.session import materialize
 
 WIDTH = 32  # numbers per token or turn; the last one is the turn's bias
-BATCH = 2048
+VOCABULARY = 50_000  # the most frequent tokens; all others count as one
+RUN = 64  # neighbouring tokens that are handled together, so that each is looked up once and not per window
+BATCH = 64  # runs per step
 RATE = 0.1
-SHARE = 2_000_000  # windows that one task trains on before results are averaged
-TOP = 64  # turns that so many windows take that all windows are multiplied with them at once
-RUN = 60  # windows sent together, so that their tokens are sent once
+ROUNDS = 4  # each trains on its part of the texts, from the averaged results of the one before
+SHARE = 4_000_000  # windows that one task trains on in a round, if the input's splits are no larger
+TOP = 128  # turns that so many windows take that all windows are multiplied with them at once
+LARGEST = 20  # the surprise of a single turn is not taken beyond this
+BLOCK = 512  # rows of the table sent together
 END, RARE = 0, 1  # beyond a text's ends; all words outside the vocabulary
 
 
@@ -66,11 +70,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _surprise(scores: np.ndarray) -> np.ndarray:
-    """Minus the log-probability of turns with these scores."""
-    return np.maximum(-scores, 0) + np.log1p(np.exp(-np.abs(scores)))
-
-
 class WordNetwork:
     """A vocabulary with its Huffman tree, and a table with a row per token, turn of the tree and side position."""
 
@@ -96,8 +95,9 @@ class WordNetwork:
         # Turns are made from the rarest to the root, so those at the top have the last rows.
         self.top = slice(max(size, 2 * size - 1 - TOP), 2 * size - 1)
         above = node >= self.top.start
-        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.int8)
+        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.float32)
         self.top_turns[leaf[above], node[above] - self.top.start] = turn[above]
+        self.top_missed = (self.top_turns == 0).sum(axis=1) * math.log(2)
         leaf, node, turn = leaf[~above], node[~above], turn[~above]
         order = np.argsort(leaf, kind="stable")
         self.nodes, self.turns = node[order], turn[order]  # a turn's row follows those of all tokens
@@ -119,134 +119,144 @@ class WordNetwork:
         ids[place] = np.where(known, found + 2, RARE)
         return ids, place, at
 
-    def _forward(self, ids: np.ndarray, place: np.ndarray) -> tuple:
-        token, sides = ids[place], np.stack([ids[place + shift] for shift in (-2, -1, 1, 2)])
-        inputs = self.table[sides]
-        hidden = np.einsum("sbw,sw->bw", inputs, self.table[-4:])
+    def _forward(self, runs: np.ndarray) -> tuple:
+        """Of rows of ``RUN`` token ids with two neighbours at each end: scores of all turns on the way to each token."""
+        inputs, positions = self.table.take(runs, axis=0), self.table[-4:]
+        hidden = sum(inputs[:, shift:shift + RUN] * positions[side] for side, shift in enumerate(_SHIFTS))
+        token = runs[:, 2:-2].ravel()
+        depth = self.depth.take(token)
+        # Those with the most turns come first, so that each turn is taken by the first so many.
+        real = np.argsort(np.where(token == END, 1, -depth).astype(np.int16), kind="stable")[:np.count_nonzero(token != END)]
+        token, depth, hidden = token[real], depth[real], hidden.reshape(-1, WIDTH).take(real, axis=0)
         hidden[:, -1] = 1
-        top_turns = self.top_turns[token].astype(np.float32)
+        top_turns = self.top_turns.take(token, axis=0)
         top_scores = hidden @ self.table[self.top].T * top_turns
-        depth = self.depth[token]
-        last = np.cumsum(depth)
-        way = np.arange(last[-1]) + np.repeat(self.ends[token] - last, depth)
-        of, nodes, turns = np.repeat(np.arange(len(token)), depth), self.nodes[way], self.turns[way]
-        outputs = self.table[nodes]
-        scores = np.einsum("tw,tw->t", hidden[of], outputs) * turns
-        return token, sides, inputs, hidden, top_turns, top_scores, of, nodes, turns, outputs, scores
+        taking = np.searchsorted(-depth, -np.arange(depth[0] if len(depth) else 0))
+        starts = self.ends[token] - depth
+        way = np.concatenate([starts[:n] + turn for turn, n in enumerate(taking)] or [starts[:0]])
+        nodes, turns = self.nodes.take(way), self.turns.take(way)
+        outputs = self.table.take(nodes, axis=0)
+        before = np.concatenate([hidden[:n] for n in taking] or [hidden[:0]])
+        scores = np.einsum("tw,tw->t", before, outputs) * turns
+        return inputs, real, token, hidden, top_turns, top_scores, taking, nodes, turns, outputs, before, scores
 
     def log_probability(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Of each token at ``place``, given those around it."""
-        out = np.empty(len(place))
-        for i in range(0, len(place), BATCH):
-            token, _, _, _, top_turns, top_scores, of, _, _, _, scores = self._forward(ids, place[i:i + BATCH])
-            out[i:i + BATCH] = (np.where(token == RARE, self.rare_log, 0) - np.bincount(of, _surprise(scores), len(token))
-                                - (_surprise(top_scores) * np.abs(top_turns)).sum(axis=1))
-        return out
-
-    def train(self, ids: np.ndarray, place: np.ndarray, rate: float, seed: int) -> np.ndarray:
-        """Take every window once, in random order; returns how often each row of the table was used."""
-        place = np.random.default_rng(seed).permutation(place)
-        used, squares = np.zeros(len(self.table)), np.ones(len(self.table), np.float32)
-        for i in range(0, len(place), BATCH):
-            _, sides, inputs, hidden, top_turns, top_scores, of, nodes, turns, outputs, scores = self._forward(
-                ids, place[i:i + BATCH])
-            error = (turns / (1 + np.exp(np.minimum(scores, 80))))[:, None]
-            top_error = top_turns / (1 + np.exp(np.minimum(top_scores, 80)))
+        runs, out = _runs(ids), np.zeros(-(-len(ids) // RUN) * RUN)
+        for i in range(0, len(runs), BATCH):
+            _, real, token, _, top_turns, top_scores, taking, _, _, _, _, scores = self._forward(runs[i:i + BATCH])
+            # One logarithm per token: of the product of 1 + exp(-score) over its turns at the top, 2 where it takes none.
+            odds = np.exp(-np.maximum(top_scores, -LARGEST)) + 1
+            surprise = np.log(np.multiply.reduce(odds, axis=1, dtype=np.float64)) - self.top_missed[token]
+            below = np.log1p(np.exp(-np.maximum(scores, -LARGEST)))
+            for n, end in zip(taking, np.cumsum(taking)):
+                surprise[:n] += below[end - n:end]
+            out[i * RUN + real] = np.where(token == RARE, self.rare_log, 0) - surprise
+        return out[place - 2]
+
+    def train(self, runs: np.ndarray, rate: float, used: np.ndarray, squares: np.ndarray) -> None:
+        """Take every window of the runs once; adds to how often each row of the table was used, and to its squared steps."""
+        for i in range(0, len(runs), BATCH):
+            ids = runs[i:i + BATCH]
+            inputs, real, _, hidden, top_turns, top_scores, taking, nodes, turns, outputs, before, scores = self._forward(ids)
+            error = (turns / (1 + np.exp(np.minimum(scores, LARGEST))))[:, None]
+            top_error = top_turns / (1 + np.exp(np.minimum(top_scores, LARGEST)))
             back = top_error @ self.table[self.top]
-            if len(of):
-                first = np.flatnonzero(np.diff(of, prepend=-1))
-                back[of[first]] += np.add.reduceat(error * outputs, first)
+            outputs *= error
+            for n, end in zip(taking, np.cumsum(taking)):
+                back[:n] += outputs[end - n:end]
             back[:, -1] = 0
-            positions = self.table[-4:].copy()
-            rows = np.concatenate([nodes, sides.ravel()])
-            order = np.argsort(rows, kind="stable")
+            whole = np.zeros((len(ids) * RUN, WIDTH), np.float32)
+            whole[real] = back
+            whole = whole.reshape(len(ids), RUN, WIDTH)
+            input_steps, position_steps = np.zeros_like(inputs), np.empty((4, WIDTH), np.float32)
+            for side, shift in enumerate(_SHIFTS):
+                input_steps[:, shift:shift + RUN] += whole * self.table[side - 4]
+                position_steps[side] = np.einsum("rtw,rtw->w", inputs[:, shift:shift + RUN], whole)
+            before *= error
+            rows = np.concatenate([nodes, ids.ravel()])
+            order = np.argsort(rows)
             start = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            steps = np.concatenate([error * hidden[of], (back * positions[:, None]).reshape(-1, WIDTH)])
-            steps = np.concatenate([np.add.reduceat(steps[order], start), top_error.T @ hidden,
-                                    np.einsum("sbw,bw->sw", inputs, back)])
+            steps = np.concatenate([before, input_steps.reshape(-1, WIDTH)]).take(order, axis=0)
+            steps = np.concatenate([np.add.reduceat(steps, start), top_error.T @ hidden, position_steps])
             rows = np.r_[rows[order[start]], self.top, len(self.table) - 4:len(self.table)]
             used[rows] += np.r_[np.diff(start, append=len(order)), np.abs(top_turns).sum(axis=0), [len(hidden)] * 4]
-            squares[rows] += np.square(steps).mean(axis=1)
+            squares[rows] += np.einsum("rw,rw->r", steps, steps) / WIDTH
             self.table[rows] += rate * steps / np.sqrt(squares[rows])[:, None]
-        return used
 
 
-def _deal(batches: Iterator[pa.RecordBatch], network: WordNetwork, rounds: int) -> Iterator[pa.RecordBatch]:
-    """Runs of token ids that hold all windows, each with its round."""
-    done = 0
-    for batch in chunks(batches):
-        ids, place, _ = network.windows(batch.column("text"))
-        if len(place):
-            n = -(-len(ids) // RUN)
-            ids = np.r_[ids, np.zeros(RUN + 4, np.int32)]
-            runs = ids[np.arange(n)[:, None] * RUN + np.arange(RUN + 4)]
-            number = np.arange(done, done + n)
-            done += n
-            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * (RUN + 4)), n, [None, pa.py_buffer(runs.tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(number % rounds), packed.cast(pa.binary())], ["turn", "ids"])
+_SHIFTS = (0, 1, 3, 4)  # where the neighbours of a run's first token are
+
+
+def _runs(ids: np.ndarray) -> np.ndarray:
+    """Rows of ``RUN`` ids with two neighbours at each end; the first two ids and the last two are only neighbours."""
+    n = -(-len(ids) // RUN)
+    padded = np.r_[ids, np.zeros(n * RUN + 4 - len(ids), np.int32)]
+    return np.lib.stride_tricks.sliding_window_view(padded, RUN + 4)[::RUN]
 
 
 def _train_part(batches: Iterator[pa.RecordBatch], network: WordNetwork, turn: int, passes: int) -> Iterator[pa.RecordBatch]:
-    held = [b for b in batches if b.num_rows]
-    if held:
-        # Rows arrive in any order; the result must not depend on it.
-        runs = pa.Table.from_batches(held).sort_by("ids").column("ids").to_pylist()
-        ids = np.frombuffer(b"".join(runs), np.int32)
-        centre = np.arange(len(ids)) % (RUN + 4)
-        place = np.flatnonzero((ids != END) & (centre >= 2) & (centre < RUN + 2))
-        before = network.table
-        network.table = before.copy()
-        used = sum(network.train(ids, place, RATE / math.sqrt(1 + turn + i), seed=turn + i) for i in range(passes))
-        rows = np.flatnonzero(used)
-        values, network.table = network.table[rows], before
-        part = np.full(len(rows), TaskContext.get().partitionId())
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(part), pa.array(used[rows]),
-                                          pa.array([v.tobytes() for v in values], pa.binary())], ["row", "part", "used", "numbers"])
+    """Train on all windows of the texts as they come; blocks of the changed table, and how often each row was used."""
+    before, network.table = network.table, network.table.copy()
+    used, squares = np.zeros(len(before), np.float32), np.ones(len(before), np.float32)
+    rng = np.random.default_rng(turn)
+    for batch in chunks(batches):
+        runs = _runs(network.windows(batch.column("text"))[0])
+        for i in range(passes):
+            network.train(runs[rng.permutation(len(runs))], RATE / math.sqrt(1 + turn + i), used, squares)
+    table, network.table = network.table, before
+    blocks = [i for i in range(0, len(table), BLOCK) if used[i:i + BLOCK].any()]
+    part = TaskContext.get().partitionId()
+    yield pa.RecordBatch.from_arrays([
+        pa.array(blocks, pa.int64()), pa.array([part] * len(blocks), pa.int64()),
+        pa.array([used[i:i + BLOCK].tobytes() for i in blocks], pa.binary()),
+        pa.array([table[i:i + BLOCK].tobytes() for i in blocks], pa.binary())], ["block", "part", "used", "numbers"])
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's mean over the tasks that trained it, weighted by how often they used it."""
-    held = [b for b in batches if b.num_rows]
-    if held:
-        table = pa.Table.from_batches(held).sort_by([("row", "ascending"), ("part", "ascending")])
-        row, used = table.column("row").to_numpy(), table.column("used").to_numpy()
-        numbers = np.frombuffer(b"".join(table.column("numbers").to_pylist()), np.float32).reshape(-1, WIDTH)
-        start = np.flatnonzero(np.diff(row, prepend=-1))
-        mean = np.add.reduceat(numbers * used[:, None], start) / np.add.reduceat(used, start)[:, None]
-        yield pa.RecordBatch.from_arrays([pa.array(row[start]), pa.array([m.tobytes() for m in mean.astype(np.float32)], pa.binary())],
-                                         ["row", "numbers"])
-
-
-def train_network(docs: DataFrame) -> WordNetwork | None:
+    """Sums of each block's rows over the tasks that trained them, weighted by how often they used them."""
+    sums: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for block, used, numbers in zip(*(batch.column(c).to_pylist() for c in ("block", "used", "numbers"))):
+            used = np.frombuffer(used, np.float32).astype(np.float64)
+            total = sums.setdefault(block, [np.zeros(len(used)), np.zeros((len(used), WIDTH))])
+            total[0] += used
+            total[1] += np.frombuffer(numbers, np.float32).reshape(-1, WIDTH) * used[:, None]
+    yield pa.RecordBatch.from_arrays([
+        pa.array(list(sums), pa.int64()), pa.array([(used > 0).tobytes() for used, _ in sums.values()], pa.binary()),
+        pa.array([(total / np.maximum(used, 1)[:, None]).astype(np.float32).tobytes() for used, total in sums.values()], pa.binary()),
+    ], ["block", "changed", "numbers"])
+
+
+def train_network(docs: DataFrame, vocabulary: int = VOCABULARY) -> WordNetwork | None:
     """Train on all windows of all texts; None if there is no text.
 
-    The vocabulary holds the words that occur at least twice and, in larger
-    corpora, a fiftieth of the square root of all tokens.  Windows are dealt
-    into shares of bounded size.  In every round some tasks train from the same
-    table on a share each, and their results are averaged; rounds and tasks both
-    grow with the square root of the number of shares.  A corpus under half a
-    share is gone through several times.
+    The network knows the ``vocabulary`` most frequent tokens that occur at
+    least twice; all others count as one token, each as likely as their mean.
+    That bounds what the driver and every task hold, whatever the corpus.
+    Texts are dealt into a few rounds.  In each, every task trains on the texts
+    of its part of the input as it reads them, and the results are averaged.  A
+    corpus with less than a million windows is gone through several times.
     """
     texts = docs.selectExpr("cast(text as string) text")
     counted = materialize(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, different = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     if not total:
         return None
-    vocabulary = counted.where(F.col("n") >= max(2.0, math.sqrt(total) / 50)).toArrow()
-    counts = vocabulary.column("n").to_numpy()
-    network = WordNetwork(vocabulary.column("word").to_numpy().view(np.uint64), counts,
+    known = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
+    counts = known.column("n").to_numpy()
+    network = WordNetwork(known.column("word").to_numpy().view(np.uint64), counts,
                           total - int(counts.sum()), different - len(counts))
-    rounds = math.ceil(math.sqrt(total / SHARE))
-    tasks, passes = math.ceil(total / SHARE / rounds), math.ceil(SHARE / 2 / total)
-    folder = scratch_path(docs.sparkSession, "token-runs")
-    texts.mapInArrow(partial(_deal, network=network, rounds=rounds), "turn long, ids binary").write.partitionBy("turn").parquet(folder)
-    for turn in range(rounds):
-        runs = docs.sparkSession.read.schema("ids binary").parquet(f"{folder}/turn={turn}")
-        trained = (runs.repartition(tasks)
-                   .mapInArrow(partial(_train_part, network=network, turn=turn, passes=passes), "row long, part long, used double, numbers binary")
-                   .repartition("row").mapInArrow(_average, "row long, numbers binary").toArrow())
-        numbers = np.frombuffer(b"".join(trained.column("numbers").to_pylist()), np.float32)
-        network.table[trained.column("row").to_numpy()] = numbers.reshape(-1, WIDTH)
+    tasks, passes = math.ceil(total / ROUNDS / SHARE), math.ceil(1_000_000 / total)
+    for turn in range(ROUNDS):
+        trained = (texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
+                   .mapInArrow(partial(_train_part, network=network, turn=turn, passes=passes),
+                               "block long, part long, used binary, numbers binary")
+                   .repartition("block").sortWithinPartitions("block", "part")  # sums must not depend on the order of arrival
+                   .mapInArrow(_average, "block long, changed binary, numbers binary").toArrow())
+        for block, changed, numbers in zip(*(trained.column(c).to_pylist() for c in ("block", "changed", "numbers"))):
+            changed = np.frombuffer(changed, bool)
+            network.table[block:block + BLOCK][changed] = np.frombuffer(numbers, np.float32).reshape(-1, WIDTH)[changed]
     return network
 
 

@@ -327,6 +327,22 @@ def test_likelihood_knows_words_their_order_and_other_scripts(spark):
         assert prose > reordered + 1 and prose > gibberish + 1
 
 
+def test_likelihoods_of_all_words_in_a_place_sum_to_one(spark):
+    rng = random.Random(8)
+    names = [f"w{i}" for i in range(400)]
+    weights = [1 / (i + 1) for i in range(400)]
+    texts = [" ".join(rng.choices(names, weights, k=100)) for _ in range(100)] * 2  # repeated rows too
+    rows = spark.createDataFrame([(t, "x") for t in texts + [None, ""]], "text string, block string")
+    for vocabulary in (300, 50_000):
+        network = masked_lm.train_network(rows, vocabulary)
+        assert network.size <= vocabulary + 2
+        context = [5, 9, 2, 7]
+        ids = np.array([0, 0] + [i for token in range(1, network.size) for i in (*context[:2], token, *context[2:])] + [0, 0], np.int32)
+        likely = network.log_probability(ids, np.arange(4, len(ids) - 2, 5))
+        likely[masked_lm.RARE - 1] -= network.rare_log  # all rare words together
+        assert np.exp(likely).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_licences_are_told_apart_by_their_usual_headers(spark):
     texts = {
         "This project is licensed under the MIT License - see the file": ["MIT"],
