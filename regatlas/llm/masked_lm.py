@@ -30,7 +30,7 @@ BATCH = 64  # runs per step
 RATE = 0.1
 ROUNDS = 4  # each trains on its part of the texts, from the averaged results of the one before
 SHARE = 4_000_000  # windows that one task trains on in a round, if the input's splits are no larger
-TOP = 128  # turns that so many windows take that all windows are multiplied with them at once
+TOP = 64  # turns that so many windows take that all windows are multiplied with them at once
 LARGEST = 20  # the surprise of a single turn is not taken beyond this
 BLOCK = 512  # rows of the table sent together
 END, RARE = 0, 1  # beyond a text's ends; all words outside the vocabulary
@@ -95,12 +95,12 @@ class WordNetwork:
         # Turns are made from the rarest to the root, so those at the top have the last rows.
         self.top = slice(max(size, 2 * size - 1 - TOP), 2 * size - 1)
         above = node >= self.top.start
-        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.float32)
+        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.int8)
         self.top_turns[leaf[above], node[above] - self.top.start] = turn[above]
         self.top_missed = (self.top_turns == 0).sum(axis=1) * math.log(2)
         leaf, node, turn = leaf[~above], node[~above], turn[~above]
         order = np.argsort(leaf, kind="stable")
-        self.nodes, self.turns = node[order], turn[order]  # a turn's row follows those of all tokens
+        self.nodes, self.turns = node[order].astype(np.int32), turn[order].astype(np.int8)  # a turn's row follows those of all tokens
         self.ends = np.cumsum(np.bincount(leaf, minlength=size))
         self.depth = np.diff(self.ends, prepend=0)
         rng = np.random.default_rng(3)
@@ -109,6 +109,13 @@ class WordNetwork:
         self.table[size:-4, -1] = bias  # without context, words are as likely as they are frequent
         self.table[-4:] = rng.choice([-1, 1], (4, WIDTH))
 
+    def __getstate__(self) -> dict:
+        """As sent to tasks: each stage writes it to the disk of every executor, so the table goes in half precision."""
+        return self.__dict__ | {"table": self.table.astype(np.float16)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, table=state["table"].astype(np.float32))
+
     def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids with two ends around each text, the places of its tokens in them, and where each text's begin."""
         hashes, at = tokens(texts)
@@ -129,12 +136,12 @@ class WordNetwork:
         real = np.argsort(np.where(token == END, 1, -depth).astype(np.int16), kind="stable")[:np.count_nonzero(token != END)]
         token, depth, hidden = token[real], depth[real], hidden.reshape(-1, WIDTH).take(real, axis=0)
         hidden[:, -1] = 1
-        top_turns = self.top_turns.take(token, axis=0)
+        top_turns = self.top_turns.take(token, axis=0).astype(np.float32)
         top_scores = hidden @ self.table[self.top].T * top_turns
         taking = np.searchsorted(-depth, -np.arange(depth[0] if len(depth) else 0))
         starts = self.ends[token] - depth
         way = np.concatenate([starts[:n] + turn for turn, n in enumerate(taking)] or [starts[:0]])
-        nodes, turns = self.nodes.take(way), self.turns.take(way)
+        nodes, turns = self.nodes.take(way), self.turns.take(way).astype(np.float32)
         outputs = self.table.take(nodes, axis=0)
         before = np.concatenate([hidden[:n] for n in taking] or [hidden[:0]])
         scores = np.einsum("tw,tw->t", before, outputs) * turns
