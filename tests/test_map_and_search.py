@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from regatlas.operators import locations
+from regatlas.operators import locations, place_search
 from regatlas.operators.place_search import most_similar_places
 from regatlas.plans import entrypoints, pipeline
 from regatlas.schema import ADDRESS_SCHEMA, GEOCODE_SCHEMA
@@ -54,6 +54,22 @@ def test_search_finds_altered_place_names(spark):
     assert {r.address_id: r.place for r in found.collect()} == dict(enumerate(names))
 
 
+def test_search_among_alike_places_makes_no_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(place_search, "ADDRESS_GROUP", 7)
+    monkeypatch.setattr(place_search, "PLACE_GROUP", 5)
+    # Names made up for the test; all share most of their pieces, and some are equally similar.
+    names = [f"Lot {i}, Marsel Road, Torpal" for i in range(10, 40)]
+    texts = [f"lot {i} MARSEL ROAD torpal x" for i in range(25, 60)]
+    places = spark.createDataFrame([(n, float(i), 1.0) for i, n in enumerate(names)], "place string, latitude double, longitude double")
+    found = most_similar_places(spark.createDataFrame([(i, a, "X") for i, a in enumerate(texts)], ADDRESS_SCHEMA), places)
+    want = {}
+    for i, text in enumerate(texts):
+        own = _pieces(text)
+        want[i] = min((-len(own & _pieces(n)) / len(own | _pieces(n)), n) for n in names)
+    assert {r.address_id: (-r.similarity, r.place) for r in found.collect()} == want
+    assert "[piece#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_updated_map_equals_its_rebuild(spark, sf_small, tmp_path):
     reg, old = registry.load_registrations(spark, sf_small), registry.read_geocodes(spark, sf_small)
     new = entrypoints.regeocode_all_addresses(spark, sf_small).where("address_id % 7 <> 0")  # some points go
