@@ -60,7 +60,9 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
     Every row draws a uniform number.  Rows below a per-stratum lower bound are
     surely in the sample, rows above an upper bound surely out; only the thin
     band between the bounds (a few standard deviations of the binomial count)
-    is ranked, so no stratum is ever sorted or gathered in one task.  Should a
+    is ranked, so no stratum is ever sorted or gathered in one task.  The bounds,
+    one small row per stratum, go to every task and the rows stay where they are
+    read.  Should a
     band miss the needed rank (odds below one in a billion), that stratum's
     band widens to everything and the draw stays exact.
     """
@@ -73,7 +75,7 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
     bounds = sizes.select(*strata, k.alias("_k"),
                           F.greatest(F.lit(0.0), (k - slack) / F.col("_m")).alias("_lo"),
                           F.least(F.lit(1.0), (k + slack) / F.col("_m")).alias("_hi")).cache()
-    joined = drawn.join(bounds, strata, "inner")
+    joined = drawn.join(F.broadcast(bounds), strata, "inner")
     tally = (joined.groupBy(*strata)
              .agg(F.count(F.when(F.col("_u") < F.col("_lo"), 1)).alias("_below"),
                   F.count(F.when((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")), 1)).alias("_band")))
@@ -83,7 +85,7 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
                           F.when(good, F.col("_lo")).otherwise(F.lit(0.0)).alias("_lo"),
                           F.when(good, F.col("_hi")).otherwise(F.lit(1.01)).alias("_hi"),
                           F.when(good, F.col("_below")).otherwise(F.lit(0)).alias("_below")).cache()
-    rows = drawn.join(plan, strata, "inner")
+    rows = drawn.join(F.broadcast(plan), strata, "inner")
     sure = rows.where(F.col("_u") < F.col("_lo"))
     band = rows.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
     ranked = band.withColumn("_r", F.row_number().over(Window.partitionBy(*strata).orderBy("_u")))

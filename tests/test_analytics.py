@@ -81,6 +81,19 @@ def test_stratified_sample_is_exact_for_a_hot_stratum(spark):
     assert got == {"hot": 190, "cold": 10}
 
 
+def test_stratified_sample_moves_no_stratum_to_one_task(spark, tmp_path):
+    spark.range(0, 5_000).select((F.col("id") % 3).alias("s"), "id").write.parquet(f"{tmp_path}/rows")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to every task
+    try:
+        sample = approx.stratified_sample(spark.read.parquet(f"{tmp_path}/rows"), ["s"], 0.01)
+        assert sample.count() == 51
+        # The bounds are joined to the rows three times: to count the band, for the sure rows and for the band.
+        assert sample._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") >= 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_approximate_aggregates_within_tolerance(spark):
     data_dir = str(request_dir("sf0.01"))
     con = duck(data_dir)
