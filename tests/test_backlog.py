@@ -64,6 +64,23 @@ def test_a_stopped_backlog_goes_on_after_the_last_saved_batch(spark, tmp_path, a
     assert Counter(backlog.with_saved_batches(stored, log).collect()) == Counter(whole.collect())
 
 
+def test_batches_share_one_read_of_the_backlog(spark, tmp_path, addresses, places, monkeypatch):
+    reads, read = [], backlog.addr.next_geocode_batch
+    monkeypatch.setattr(backlog, "BATCHES_AHEAD", 3, raising=False)
+    monkeypatch.setattr(backlog.addr, "next_geocode_batch", lambda *args: reads.append(args) or read(*args))
+    none = spark.createDataFrame([], GEOCODE_SCHEMA)
+    rows = backlog.geocode_in_batches(addresses, none, places, TableStore(spark, f"{tmp_path}/log"), NOW, size=7).collect()
+    assert sorted((r.batch, r.first_id, r.looked_up, r.stored) for r in rows) == [(1, -2, 7, 5), (2, 5, 7, 5), (3, 12, 7, 4), (4, 19, 4, 3)]
+    assert len(reads) == 3  # three batches, the last one, and nothing left
+
+
+def test_a_batch_that_names_no_known_place_is_saved(spark, tmp_path, places):
+    for n, unknown in enumerate([[(1, " , ", "")], [(1, "nowhere", "X"), (2, "", "")]]):
+        rows = backlog.geocode_in_batches(spark.createDataFrame(unknown, ADDRESS_SCHEMA), spark.createDataFrame([], GEOCODE_SCHEMA),
+                                          places, TableStore(spark, f"{tmp_path}/{n}"), NOW).select(backlog.SUMMARY).collect()
+        assert [tuple(r) for r in rows] == [(1, 1, len(unknown), len(unknown), 0)]
+
+
 def test_no_backlog_has_no_batches(spark, tmp_path, places):
     none = spark.createDataFrame([], ADDRESS_SCHEMA), spark.createDataFrame([], GEOCODE_SCHEMA)
     assert backlog.geocode_in_batches(*none, places, TableStore(spark, f"{tmp_path}/log")).count() == 0
