@@ -31,6 +31,7 @@ RATE = 0.1
 ROUNDS = 4  # each trains on its part of the texts, from the averaged results of the one before
 SHARE = 4_000_000  # windows that one task trains on in a round, if the input's splits are no larger
 TOP = 64  # turns that so many windows take that all windows are multiplied with them at once
+FEW = 16  # steps of one row of the table that are added one by one, for all rows at once
 LARGEST = 20  # the surprise of a single turn is not taken beyond this
 BLOCK = 512  # rows of the table sent together
 END, RARE = 0, 1  # beyond a text's ends; all words outside the vocabulary
@@ -95,9 +96,13 @@ class WordNetwork:
         # Turns are made from the rarest to the root, so those at the top have the last rows.
         self.top = slice(max(size, 2 * size - 1 - TOP), 2 * size - 1)
         above = node >= self.top.start
-        self.top_turns = np.zeros((size, self.top.stop - self.top.start), np.int8)
-        self.top_turns[leaf[above], node[above] - self.top.start] = turn[above]
-        self.top_missed = (self.top_turns == 0).sum(axis=1) * math.log(2)
+        top_turns = np.zeros((size, self.top.stop - self.top.start), np.int8)
+        top_turns[leaf[above], node[above] - self.top.start] = turn[above]
+        # By token the turns it takes at the top, filled up to the same number by some that it doesn't take.
+        most = np.count_nonzero(top_turns, axis=1).max()
+        self.top_ways = np.argsort(top_turns == 0, axis=1, kind="stable")[:, :most]
+        self.top_turns = np.take_along_axis(top_turns, self.top_ways, axis=1)
+        self.top_ways = self.top_ways.astype(np.int8)
         leaf, node, turn = leaf[~above], node[~above], turn[~above]
         order = np.argsort(leaf, kind="stable")
         self.nodes, self.turns = node[order].astype(np.int32), turn[order].astype(np.int8)  # a turn's row follows those of all tokens
@@ -127,72 +132,101 @@ class WordNetwork:
         return ids, place, at
 
     def _forward(self, runs: np.ndarray) -> tuple:
-        """Of rows of ``RUN`` token ids with two neighbours at each end: scores of all turns on the way to each token."""
-        inputs, positions = self.table.take(runs, axis=0), self.table[-4:]
-        hidden = sum(inputs[:, shift:shift + RUN] * positions[side] for side, shift in enumerate(_SHIFTS))
+        """Of rows of ``RUN`` token ids with two neighbours at each end: what each token's neighbours give, and scores of its top turns."""
+        # A run's numbers lie in one row, as numpy is much faster on few long rows than on many short ones.
+        inputs, positions = self.table.take(runs, axis=0).reshape(len(runs), -1), np.tile(self.table[-4:], RUN)
+        hidden = inputs[:, _SIDES[0]] * positions[0]
+        for side in range(1, 4):
+            hidden += inputs[:, _SIDES[side]] * positions[side]
         token = runs[:, 2:-2].ravel()
-        depth = self.depth.take(token)
         # Those with the most turns come first, so that each turn is taken by the first so many.
-        real = np.argsort(np.where(token == END, 1, -depth).astype(np.int16), kind="stable")[:np.count_nonzero(token != END)]
-        token, depth, hidden = token[real], depth[real], hidden.reshape(-1, WIDTH).take(real, axis=0)
+        order = np.where(token == END, 1, -self.depth.take(token)).astype(np.int16)
+        real = np.argsort(order, kind="stable")[:np.count_nonzero(token != END)]
+        token, hidden = token[real], hidden.reshape(-1, WIDTH).take(real, axis=0)
         hidden[:, -1] = 1
-        top_turns = self.top_turns.take(token, axis=0).astype(np.float32)
-        top_scores = hidden @ self.table[self.top].T * top_turns
-        taking = np.searchsorted(-depth, -np.arange(depth[0] if len(depth) else 0))
-        starts = self.ends[token] - depth
-        way = np.concatenate([starts[:n] + turn for turn, n in enumerate(taking)] or [starts[:0]])
-        nodes, turns = self.nodes.take(way), self.turns.take(way).astype(np.float32)
-        outputs = self.table.take(nodes, axis=0)
-        before = np.concatenate([hidden[:n] for n in taking] or [hidden[:0]])
-        scores = np.einsum("tw,tw->t", before, outputs) * turns
-        return inputs, real, token, hidden, top_turns, top_scores, taking, nodes, turns, outputs, before, scores
+        top_scores = hidden @ self.table[self.top].T
+        top_ways, top_turns = self.top_ways.take(token, axis=0), self.top_turns.take(token, axis=0)
+        at = top_ways + np.arange(0, top_scores.size, top_scores.shape[1])[:, None]
+        return inputs, positions, real, token, hidden, top_ways, top_turns, at, top_scores.take(at) * top_turns
+
+    def _below(self, token: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """Turn by turn below the top: rows of the table, ways and scores of the first so many tokens, which take one more."""
+        depth = self.depth.take(token)
+        starts = self.ends.take(token) - depth
+        for turn, n in enumerate(np.searchsorted(-depth, -np.arange(depth[0] if len(depth) else 0))):
+            way = starts[:n] + turn
+            nodes, turns = self.nodes.take(way), self.turns.take(way)
+            outputs = self.table.take(nodes, axis=0)
+            yield nodes, turns, outputs, np.einsum("tw,tw->t", hidden[:n], outputs) * turns
 
     def log_probability(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Of each token at ``place``, given those around it."""
         runs, out = _runs(ids), np.zeros(-(-len(ids) // RUN) * RUN)
         for i in range(0, len(runs), BATCH):
-            _, real, token, _, top_turns, top_scores, taking, _, _, _, _, scores = self._forward(runs[i:i + BATCH])
-            # One logarithm per token: of the product of 1 + exp(-score) over its turns at the top, 2 where it takes none.
-            odds = np.exp(-np.maximum(top_scores, -LARGEST)) + 1
-            surprise = np.log(np.multiply.reduce(odds, axis=1, dtype=np.float64)) - self.top_missed[token]
-            below = np.log1p(np.exp(-np.maximum(scores, -LARGEST)))
-            for n, end in zip(taking, np.cumsum(taking)):
-                surprise[:n] += below[end - n:end]
+            _, _, real, token, hidden, _, top_turns, _, top_scores = self._forward(runs[i:i + BATCH])
+            surprise = np.einsum("tn,tn->t", np.log1p(np.exp(-np.maximum(top_scores, -LARGEST))), top_turns != 0, dtype=np.float64)
+            for nodes, _, _, scores in self._below(token, hidden):
+                surprise[:len(nodes)] += np.log1p(np.exp(-np.maximum(scores, -LARGEST)))
             out[i * RUN + real] = np.where(token == RARE, self.rare_log, 0) - surprise
         return out[place - 2]
 
     def train(self, runs: np.ndarray, rate: float, used: np.ndarray, squares: np.ndarray) -> None:
         """Take every window of the runs once; adds to how often each row of the table was used, and to its squared steps."""
+        top_rows, position_rows = np.arange(self.top.start, self.top.stop), np.arange(len(self.table) - 4, len(self.table))
         for i in range(0, len(runs), BATCH):
             ids = runs[i:i + BATCH]
-            inputs, real, _, hidden, top_turns, top_scores, taking, nodes, turns, outputs, before, scores = self._forward(ids)
-            error = (turns / (1 + np.exp(np.minimum(scores, LARGEST))))[:, None]
-            top_error = top_turns / (1 + np.exp(np.minimum(top_scores, LARGEST)))
+            inputs, positions, real, token, hidden, top_ways, top_turns, at, top_scores = self._forward(ids)
+            top_error = np.zeros((len(hidden), len(top_rows)), np.float32)
+            top_error.reshape(-1)[at] = top_turns / (1 + np.exp(np.minimum(top_scores, LARGEST)))
             back = top_error @ self.table[self.top]
-            outputs *= error
-            for n, end in zip(taking, np.cumsum(taking)):
-                back[:n] += outputs[end - n:end]
+            rows, done = [ids.ravel()], ids.size
+            steps = np.empty((done + self.depth.take(token).sum(), WIDTH), np.float32)
+            steps[:done] = 0
+            for nodes, turns, outputs, scores in self._below(token, hidden):
+                n, error = len(nodes), turns / (1 + np.exp(np.minimum(scores, LARGEST)))
+                back[:n] += np.einsum("tw,t->tw", outputs, error)
+                np.einsum("tw,t->tw", hidden[:n], error, out=steps[done:done + n])
+                rows.append(nodes)
+                done += n
             back[:, -1] = 0
             whole = np.zeros((len(ids) * RUN, WIDTH), np.float32)
             whole[real] = back
-            whole = whole.reshape(len(ids), RUN, WIDTH)
-            input_steps, position_steps = np.zeros_like(inputs), np.empty((4, WIDTH), np.float32)
-            for side, shift in enumerate(_SHIFTS):
-                input_steps[:, shift:shift + RUN] += whole * self.table[side - 4]
-                position_steps[side] = np.einsum("rtw,rtw->w", inputs[:, shift:shift + RUN], whole)
-            before *= error
-            rows = np.concatenate([nodes, ids.ravel()])
-            order = np.argsort(rows)
-            start = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            steps = np.concatenate([before, input_steps.reshape(-1, WIDTH)]).take(order, axis=0)
-            steps = np.concatenate([np.add.reduceat(steps, start), top_error.T @ hidden, position_steps])
-            rows = np.r_[rows[order[start]], self.top, len(self.table) - 4:len(self.table)]
-            used[rows] += np.r_[np.diff(start, append=len(order)), np.abs(top_turns).sum(axis=0), [len(hidden)] * 4]
-            squares[rows] += np.einsum("rw,rw->r", steps, steps) / WIDTH
-            self.table[rows] += rate * steps / np.sqrt(squares[rows])[:, None]
-
-
-_SHIFTS = (0, 1, 3, 4)  # where the neighbours of a run's first token are
+            whole = whole.reshape(len(ids), -1)
+            input_steps, position_steps = steps[:ids.size].reshape(len(ids), -1), np.empty((4, WIDTH), np.float32)
+            for side, numbers in enumerate(_SIDES):
+                input_steps[:, numbers] += whole * positions[side]
+                position_steps[side] = np.einsum("rn,rn->n", inputs[:, numbers], whole).reshape(RUN, WIDTH).sum(axis=0)
+            top_times = np.bincount(top_ways.ravel(), np.abs(top_turns).ravel(), top_error.shape[1])
+            for changed, times, step in (_sums(np.concatenate(rows), steps), (top_rows, top_times, top_error.T @ hidden),
+                                         (position_rows, len(hidden), position_steps)):
+                used[changed] += times
+                total = squares.take(changed) + np.einsum("rw,rw->r", step, step) / WIDTH
+                squares[changed] = total
+                self.table[changed] = self.table.take(changed, axis=0) + np.einsum("rw,r->rw", step, rate / np.sqrt(total))
+
+
+def _sums(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``rows``, how often each occurs, and the sum of its steps."""
+    keys = np.sort((rows.astype(np.int64) << 32) + np.arange(len(rows)))
+    rows, order = keys >> 32, keys & 0xFFFFFFFF
+    start = np.flatnonzero(np.diff(rows, prepend=-1))
+    times = np.diff(start, append=len(order))
+    # Most rows occur once or a few times: the first step of all is taken at once, then the second of those with two, and so on.
+    most = np.argsort(-times, kind="stable")
+    start, times = start[most], times[most]
+    sums = steps.take(order[start], axis=0)
+    more = np.searchsorted(-times, -np.arange(1, FEW + 1))
+    for i, n in enumerate(more[:-1], 1):
+        sums[:n] += steps.take(order[start[:n] + i], axis=0)
+    n = more[-1]
+    if n:
+        begin = np.cumsum(times[:n] - FEW) - (times[:n] - FEW)
+        rest = np.arange(begin[-1] + times[n - 1] - FEW) + np.repeat(start[:n] + FEW - begin, times[:n] - FEW)
+        sums[:n] += np.add.reduceat(steps.take(order[rest], axis=0), begin)
+    return rows[start], times, sums
+
+
+_SIDES = [slice(shift * WIDTH, (shift + RUN) * WIDTH) for shift in (0, 1, 3, 4)]  # numbers of all tokens' neighbours on each side
 
 
 def _runs(ids: np.ndarray) -> np.ndarray:

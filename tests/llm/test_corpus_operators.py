@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -343,6 +344,58 @@ def test_likelihoods_of_all_words_in_a_place_sum_to_one(spark):
         assert np.exp(likely).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_training_step_equals_one_taken_window_by_window():
+    rng = np.random.default_rng(6)
+    network = masked_lm.WordNetwork(np.arange(300, dtype=np.uint64), 3000 // np.arange(1, 301), rare=20, rare_words=9)
+    text = np.minimum(rng.zipf(1.3, 900), network.size - 1)
+    text[::50] = masked_lm.END
+    ids = np.r_[0, 0, text, 0, 0].astype(np.int32)
+    table, width = network.table.astype(np.float64), masked_lm.WIDTH
+    steps, times = np.zeros_like(table), np.zeros(len(table))
+    for i in np.flatnonzero(ids):
+        near = ids[[i - 2, i - 1, i + 1, i + 2]]
+        seen = (table[near] * table[-4:]).sum(axis=0)
+        seen[-1] = 1
+        below, top = slice(network.ends[ids[i]] - network.depth[ids[i]], network.ends[ids[i]]), network.top_turns[ids[i]] != 0
+        nodes = np.r_[network.nodes[below], network.top.start + network.top_ways[ids[i]][top].astype(int)]
+        turns = np.r_[network.turns[below], network.top_turns[ids[i]][top]]
+        error = turns / (1 + np.exp(turns * (table[nodes] @ seen)))
+        back = error @ table[nodes]
+        back[-1] = 0
+        steps[nodes] += error[:, None] * seen
+        times[nodes] += 1
+        np.add.at(steps, near, back * table[-4:])
+        steps[-4:] += back * table[near]
+    squares = 1 + (steps ** 2).sum(axis=1) / width
+    used, taken = np.zeros(len(table), np.float32), np.ones(len(table), np.float32)
+    network.train(masked_lm._runs(ids), 0.1, used, taken)
+    assert np.allclose(network.table, table + 0.1 * steps / np.sqrt(squares)[:, None], atol=1e-5)
+    assert np.allclose(taken, squares, rtol=1e-4)
+    assert (used[network.size:-4] == times[network.size:-4]).all()
+
+
+def test_steps_of_many_rows_are_summed_together():
+    rng = np.random.default_rng(2)
+    rows = np.r_[rng.permutation(20_000)[:15_000], rng.integers(0, 40, 3000), np.full(500, 7)].astype(np.int32)
+    steps = rng.normal(size=(len(rows), masked_lm.WIDTH)).astype(np.float32)
+    expected = np.zeros((20_000, masked_lm.WIDTH))
+    np.add.at(expected, rows, steps)
+    found, times, sums = masked_lm._sums(rows, steps)
+    assert (np.sort(found) == np.unique(rows)).all() and (times == np.bincount(rows)[found]).all()
+    assert np.allclose(sums, expected[found], atol=1e-3)
+
+    def row_by_row() -> None:
+        order = np.argsort(rows)
+        np.add.reduceat(steps.take(order, axis=0), np.flatnonzero(np.diff(rows[order], prepend=-1)))
+
+    def seconds(task) -> float:
+        begin = time.process_time()
+        task()
+        return time.process_time() - begin
+
+    assert min(seconds(lambda: masked_lm._sums(rows, steps)) for _ in range(9)) < min(seconds(row_by_row) for _ in range(9)) / 1.5
+
+
 def test_licences_are_told_apart_by_their_usual_headers(spark):
     texts = {
         "This project is licensed under the MIT License - see the file": ["MIT"],
